@@ -16,8 +16,10 @@ from .functions.encoding import encode, float_vector
 from .functions.timefmt import format_log_ts
 from .operators import evaluation, features, labels, profile, sampling
 from .operators.ordering import click_annotations
+from .plans import feature_store, jobs, models
 from .schemas import SESSION_FEATURES
-from .sources import tables
+from .session import checkpoint_root, work_dir
+from .sources import exports, ingest, store, tables
 
 # ---------------------------------------------------------------- ordering
 
@@ -271,3 +273,174 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC of each model run's scores."""
     return evaluation.roc_auc(_scored_runs(spark, data_dir, "score"), ["run_id"])
 
+
+
+# ------------------------------------------------------------ exports, I/O
+
+
+def _run_root(spark: SparkSession, data_dir: str) -> str:
+    """A folder below the checkpoint root that is stable for one input folder,
+    where fitted models and tuning results are kept for reuse."""
+    import hashlib
+    import os
+
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/sessionlens/runs/{digest}"
+
+
+def write_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the click log back as headerless CSV and return its lines."""
+    return exports.write_event_log(tables.click_log(spark, data_dir),
+                                   work_dir(spark, "event_log"))
+
+
+def write_item_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export item features as one CSV with a header; return its numbered lines."""
+    return exports.write_item_features(item_features(spark, data_dir),
+                                       work_dir(spark, "item_features"))
+
+
+def read_item_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export item features, then read the CSV back into a typed table."""
+    path = work_dir(spark, "item_features")
+    exports.write_item_features(item_features(spark, data_dir), path)
+    return exports.read_item_features(spark, path)
+
+
+def merge_item_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join separately computed f3, f6 and f7 tables on both keys."""
+    keys = ["session_id", "item_id"]
+    f3 = f3_item_clicks(spark, data_dir)
+    f6 = f6_sequent_clicks(spark, data_dir).repartition(7, "item_id")
+    f7 = f7_max_repeat_gap(spark, data_dir).repartition(5, "session_id")
+    return f3.join(f6, keys, "left").join(f7, keys, "left").select(*keys, "f3", "f6", "f7")
+
+
+def session_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store session features keyed by session and return what is read back."""
+    root = work_dir(spark, "session_store")
+    return store.store_table(session_features(spark, data_dir), root)
+
+
+def load_or_compute_features(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
+    """Session features from the store if a completed write exists, else computed and stored."""
+    root = f"{_run_root(spark, data_dir)}/session_features"
+    return feature_store.load_or_compute_features(tables.click_log(spark, data_dir), root, refresh)
+
+
+def session_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the store from the first half of the log by line number, then merge the rest."""
+    clicks = tables.click_log(spark, data_dir)
+    median = clicks.agg(F.percentile("line_no", 0.5)).scalar()
+    first, later = clicks.where(F.col("line_no") <= median), clicks.where(F.col("line_no") > median)
+    fs = feature_store.FeatureStore(spark, work_dir(spark, "feature_upsert"))
+    fs.merge(first)
+    fs.merge(later)
+    return fs.features()
+
+
+def write_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each run's four-line metric report; return the lines."""
+    return exports.write_metrics(binary_metrics(spark, data_dir), work_dir(spark, "metrics"))
+
+
+def write_predictions(spark: SparkSession, data_dir: str, run_id: str = "gbt-500-d4-0915") -> DataFrame:
+    """Write one run's predictions, unkeyed and keyed; return the numbered lines."""
+    scores = tables.session_scores(spark, data_dir).where(F.col("run_id") == run_id)
+    return exports.write_predictions(scores, work_dir(spark, "predictions"))
+
+
+def click_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse raw click and test lines; write typed rows, quarantine and counts."""
+    lines = tables.log_lines(spark, data_dir)
+    parsed = ingest.parse_click_lines(lines)
+    out = work_dir(spark, "click_ingest")
+    ingest.write_ingest(parsed, out)
+    ingest.ingest_counts(lines, ingest.Parsed(spark.read.parquet(f"{out}/valid"),
+                                              spark.read.parquet(f"{out}/quarantine"))) \
+        .write.mode("errorifexists").json(f"{out}/counts")
+    return spark.read.parquet(f"{out}/valid")
+
+
+def buy_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse raw buy lines; write typed rows and the quarantine."""
+    parsed = ingest.parse_buy_lines(tables.log_lines(spark, data_dir))
+    out = work_dir(spark, "buy_ingest")
+    ingest.write_ingest(parsed, out)
+    return spark.read.parquet(f"{out}/valid")
+
+
+# ------------------------------------------------------------------ models
+
+
+def _training(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training_table(spark, data_dir)
+
+
+def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout precision, recall, F1, accuracy and AUC of the boosted-tree model."""
+    _, report = jobs.fitted_boosted_trees(_training(spark, data_dir), _run_root(spark, data_dir))
+    return report.select("precision", "recall", "f1", "accuracy", "auc")
+
+
+def predict_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability and 0/1 prediction of every validation session, with its label."""
+    table = _training(spark, data_dir)
+    model, _ = jobs.fitted_boosted_trees(table, _run_root(spark, data_dir))
+    validation = models.with_split(table).where(F.col("split") == "validation").drop("split")
+    return models.score(model, validation).select("session_id", "label", "probability", "prediction")
+
+
+def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout metrics of the class-weighted random forest."""
+    _, report, _ = models.train_random_forest(_training(spark, data_dir))
+    return report.select("precision", "recall", "f1", "accuracy", "auc")
+
+
+def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean 4-fold AUC of each of the 77 forest candidates."""
+    return jobs.tuned_random_forest(_training(spark, data_dir), _run_root(spark, data_dir))
+
+
+def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean 4-fold AUC of each of the 9 boosted-tree candidates."""
+    return jobs.tuned_boosted_trees(_training(spark, data_dir), _run_root(spark, data_dir))
+
+
+def best_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best candidate of each model family."""
+    return jobs.best_parameters(tune_random_forest(spark, data_dir), tune_boosted_trees(spark, data_dir))
+
+
+def purchase_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The end-to-end job; returns one 0/1 prediction per unseen test session."""
+    return jobs.purchase_prediction_job(
+        tables.click_log(spark, data_dir), tables.buy_log(spark, data_dir),
+        tables.test_click_log(spark, data_dir), work_dir(spark, "purchase_job"),
+        _run_root(spark, data_dir))
+
+
+def score_unseen_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the fitted model to the test log and write its predictions."""
+    model, _ = jobs.fitted_boosted_trees(_training(spark, data_dir), _run_root(spark, data_dir))
+    return jobs.score_unseen_sessions(model, tables.test_click_log(spark, data_dir),
+                                      work_dir(spark, "scores"))
+
+
+def subset_sessions_job(spark: SparkSession, data_dir: str, frac: float = 0.25,
+                        seed: int = sampling.SAMPLE_SEED) -> DataFrame:
+    """Write a matching subset of both logs; return the rows written."""
+    return jobs.subset_sessions_job(tables.click_log(spark, data_dir), tables.buy_log(spark, data_dir),
+                                    frac, work_dir(spark, "subset"), seed)
+
+
+def head_partition_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut each log to the sessions of its first quarter of rows; return the cut rows."""
+    return jobs.head_partition_job(tables.click_log(spark, data_dir), tables.buy_log(spark, data_dir),
+                                   work_dir(spark, "head_partition"))
+
+
+def model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best forest and boosted-tree candidates on a 25% session subset."""
+    return jobs.model_selection_job(tables.click_log(spark, data_dir), tables.buy_log(spark, data_dir),
+                                    _run_root(spark, data_dir))

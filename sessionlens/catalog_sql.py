@@ -200,3 +200,91 @@ with r as (
 select line_no, session_id, ts, item_id, category from click_log
 where session_id in (select session_id from r where rn <= floor(0.25 * total))
 """
+
+# Store round trips and merges return exactly the features they hold.
+READ_ITEM_FEATURES_SQL = ITEM_FEATURES_SQL
+MERGE_ITEM_FEATURES_SQL = ITEM_FEATURES_SQL
+SESSION_FEATURE_STORE_SQL = SESSION_FEATURES_SQL
+LOAD_OR_COMPUTE_FEATURES_SQL = SESSION_FEATURES_SQL
+SESSION_FEATURE_UPSERT_SQL = SESSION_FEATURES_SQL
+
+WRITE_EVENT_LOG_SQL = """
+select line_no,
+       session_id::varchar || ',' || strftime(ts, '%Y-%m-%dT%H:%M:%S.%fZ') || ',' ||
+       item_id::varchar || ',' ||
+       case when category is null then 'NA'
+            when regexp_matches(category, '[,"\\r\\n]')
+                 then '"' || replace(category, '"', '""') || '"'
+            else category end as line
+from click_log
+"""
+
+WRITE_ITEM_FEATURES_SQL = _ORDERED.format(log="click_log") + """
+select 0::bigint as row_no, 'Session ID,Item ID,Counts,Sequent Clicks,Time Difference' as line
+union all
+select row_number() over (order by session_id, item_id) as row_no,
+       session_id::varchar || ',' || item_id::varchar || ',' || f3::varchar || ',' ||
+       f6::varchar || ',' || coalesce(f7::varchar, '3.4028234663852886e+38') as line
+from items
+"""
+
+WRITE_METRICS_SQL = BINARY_METRICS_SQL.replace(
+    "select run_id, precision, recall,\n       coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) as f1, accuracy\nfrom m",
+    """, f as (
+  select run_id, precision, recall,
+         coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) as f1, accuracy
+  from m
+)
+select run_id, 1 as line_no, 'Precision: ' || precision::varchar as line from f
+union all select run_id, 2, 'Recall: ' || recall::varchar from f
+union all select run_id, 3, 'F1-Score: ' || f1::varchar from f
+union all select run_id, 4, 'Accuracy: ' || accuracy::varchar from f""")
+
+WRITE_PREDICTIONS_SQL = """
+select row_number() over (order by session_id, prediction) as row_no, session_id,
+       prediction::varchar as line
+from (select distinct session_id, prediction from session_scores
+      where run_id = 'gbt-500-d4-0915' and prediction is not null)
+"""
+
+# One trailing carriage return dropped, empty lines skipped, fields split on commas.
+_LINES = """
+with l as (
+  select log, file_name, line_no, regexp_replace(line, '\\r$', '') as text
+  from log_lines where log in ({logs})
+), f as (
+  select *, string_split(text, ',') as parts from l where text <> ''
+)
+"""
+
+_TS = ("case when regexp_matches(parts[2], "
+       "'^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{1,6}}Z$') "
+       "then try_strptime(rtrim(parts[2], 'Z'), '%Y-%m-%dT%H:%M:%S.%f') end")
+
+CLICK_LOG_INGEST_SQL = _LINES.format(logs="'clicks', 'test'") + """
+, t as (
+  select log, file_name, line_no, parts,
+         case when regexp_matches(parts[1], '^[+-]?[0-9]+$') then try_cast(parts[1] as bigint) end as session_id,
+         """ + _TS.format() + """ as ts,
+         case when regexp_matches(parts[3], '^[+-]?[0-9]+$') then try_cast(parts[3] as bigint) end as item_id
+  from f where len(parts) = 4
+)
+select log, file_name, line_no, session_id, ts, item_id,
+       case when parts[4] in ('NA', '') then null else parts[4] end as category
+from t where session_id is not null and ts is not null and item_id is not null
+"""
+
+BUY_LOG_INGEST_SQL = _LINES.format(logs="'buys'") + """
+, t as (
+  select file_name, line_no, parts,
+         case when regexp_matches(parts[1], '^[+-]?[0-9]+$') then try_cast(parts[1] as bigint) end as session_id,
+         """ + _TS.format() + """ as ts,
+         case when regexp_matches(parts[3], '^[+-]?[0-9]+$') then try_cast(parts[3] as bigint) end as item_id,
+         case when regexp_matches(parts[4], '^[+-]?[0-9]+$') then try_cast(parts[4] as int) end as price,
+         case when regexp_matches(parts[5], '^[+-]?[0-9]+$') then try_cast(parts[5] as int) end as quantity
+  from f where len(parts) = 5 and not list_contains(parts, '')
+)
+select file_name, line_no, session_id, ts, item_id, price, quantity
+from t where session_id is not null and ts is not null and item_id is not null
+  and price is not null and quantity is not null
+"""

@@ -17,7 +17,10 @@ CHECKED = [
     "sentinel_encoding", "feature_vectors", "feature_distribution", "session_keys",
     "ranked_session_items", "session_labels", "unclicked_buy_sessions", "training_table",
     "balanced_class_weights", "binary_metrics", "roc_auc", "timestamp_roundtrip",
-    "head_partition",
+    "head_partition", "write_event_log", "write_item_features", "read_item_features",
+    "merge_item_features", "session_feature_store", "load_or_compute_features",
+    "session_feature_upsert", "write_metrics", "write_predictions", "click_log_ingest",
+    "buy_log_ingest",
 ]
 ORDERED = {"session_keys", "feature_distribution"}
 
