@@ -70,7 +70,9 @@ def with_neighbours(clicks: DataFrame, *, session: str = SESSION, item: str = IT
     Repeated rows are separate clicks.  ``rows_per_chunk=None`` disables
     the split of hot sessions.
     """
-    if rows_per_chunk is not None:
+    # No session can exceed rows_per_chunk when the whole input does not;
+    # counting rows of a Parquet scan reads only the file footers.
+    if rows_per_chunk is not None and clicks.count() > rows_per_chunk:
         hot = hot_session_stats(clicks, rows_per_chunk, session, ts)
         # Bounded: each hot session has more than rows_per_chunk rows.
         hot_rows = hot.limit(MAX_BROADCAST_ROWS + 1).collect()

@@ -32,7 +32,7 @@ def read_event_log(spark: SparkSession, path, schema: T.StructType,
     kept.  A NULL or unparsable key field raises when the row is read.
     """
     raw = (spark.read.schema(_text_schema(schema))
-           .options(header=False, nullValue=NULL_TEXT, mode="FAILFAST",
+           .options(header=False, nullValue=NULL_TEXT, mode="FAILFAST", quote='"', escape='"',
                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
            .csv(path))
     bad_ts = F.col("ts").isNotNull() & parse_log_ts("ts").isNull()
