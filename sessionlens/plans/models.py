@@ -151,7 +151,8 @@ def _cross_validate(table: DataFrame, estimator, grid, parallelism: int):
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability",
                                               metricName="areaUnderROC", numBins=0)
     cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="fold", parallelism=parallelism, collectSubModels=False, seed=42)
+                        foldCol="fold", numFolds=4, parallelism=parallelism,
+                        collectSubModels=False, seed=42)
     return cv.fit(data)
 
 
