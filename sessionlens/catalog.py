@@ -444,3 +444,14 @@ def model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best forest and boosted-tree candidates on a 25% session subset."""
     return jobs.model_selection_job(tables.click_log(spark, data_dir), tables.buy_log(spark, data_dir),
                                     _run_root(spark, data_dir))
+
+
+def item_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item features of every clicked (session, item) with ``bought`` = 1 when
+    the session bought that item: the training rows for predicting which
+    clicked items a buying session buys."""
+    items = item_features(spark, data_dir)
+    bought = (tables.buy_log(spark, data_dir).select("session_id", "item_id").distinct()
+              .withColumn("bought", F.lit(1)))
+    return (items.join(bought, ["session_id", "item_id"], "left")
+            .withColumn("bought", F.coalesce(F.col("bought"), F.lit(0)).cast("int")))

@@ -288,3 +288,9 @@ select file_name, line_no, session_id, ts, item_id, price, quantity
 from t where session_id is not null and ts is not null and item_id is not null
   and price is not null and quantity is not null
 """
+
+ITEM_TRAINING_TABLE_SQL = _ORDERED.format(log="click_log") + """
+select i.session_id, i.item_id, f3, f6, f7, (b.item_id is not null)::int as bought
+from items i
+left join (select distinct session_id, item_id from buy_log) b using (session_id, item_id)
+"""
