@@ -18,7 +18,7 @@ from .operators import evaluation, features, labels, profile, sampling
 from .operators.ordering import click_annotations
 from .plans import feature_store, jobs, models
 from .schemas import SESSION_FEATURES
-from .session import checkpoint_root, work_dir
+from .session import checkpoint_root, ensure_checkpoint_dir, work_dir
 from .sources import exports, ingest, store, tables
 
 # ---------------------------------------------------------------- ordering
@@ -330,9 +330,10 @@ def load_or_compute_features(spark: SparkSession, data_dir: str, refresh: bool =
 
 def session_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the store from the first half of the log by line number, then merge the rest."""
-    clicks = tables.click_log(spark, data_dir)
-    median = clicks.agg(F.percentile("line_no", 0.5)).scalar()
-    first, later = clicks.where(F.col("line_no") <= median), clicks.where(F.col("line_no") > median)
+    ensure_checkpoint_dir(spark)
+    cut = sampling.median_line_cut(tables.click_log(spark, data_dir)).checkpoint()
+    first = cut.where(F.col("first_half")).drop("first_half")
+    later = cut.where(~F.col("first_half")).drop("first_half")
     fs = feature_store.FeatureStore(spark, work_dir(spark, "feature_upsert"))
     fs.merge(first)
     fs.merge(later)

@@ -143,12 +143,37 @@ def line_ranked(log: DataFrame, seq: str = SEQ, rank_col: str = "rank",
 
 def head_sessions(log: DataFrame, frac: float = 0.25, session: str = SESSION,
                   seq: str = SEQ) -> DataFrame:
-    """Sessions among the first ``floor(frac * rows)`` rows in file order."""
+    """Sessions among the first ``floor(frac * rows)`` rows in file order.
+
+    Rows sharing a ``line_no`` are copies of one line, so they are first
+    collapsed into one weighted row (map-side, whatever their number); a
+    line is in the head when the rows before it number fewer than the cut.
+    """
     if not 0 < frac <= 1:
         raise ValueError("frac must lie in (0, 1]")
-    ranked = line_ranked(log.select(session, seq), seq)
-    return (ranked.where(F.col("rank") <= _floor_fraction(frac, F.col("_total")))
-            .select(session).distinct())
+    lines = log.groupBy(seq).agg(F.count(F.lit(1)).alias("_w"), F.min(session).alias(session))
+    total = log.agg(F.count(F.lit(1))).scalar()
+    bounds = lines.agg(F.struct(F.min(seq).alias("lo"), F.max(seq).alias("hi"))).scalar()
+    width = F.greatest(F.lit(1).cast("bigint"),
+                       F.ceil((bounds["hi"] - bounds["lo"] + 1) / F.lit(LINE_BUCKETS)).cast("bigint"))
+    b = lines.withColumn("_bucket", F.floor((F.col(seq) - bounds["lo"]) / width))
+    per_bucket = b.groupBy("_bucket").agg(F.sum("_w").alias("_bw"))
+    offsets = per_bucket.select(
+        "_bucket", F.coalesce(F.sum("_bw").over(Window.orderBy("_bucket").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    w = Window.partitionBy("_bucket").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_offset") + F.coalesce(F.sum("_w").over(w), F.lit(0))
+    ranked = b.join(F.broadcast(offsets), "_bucket").withColumn("_before", before)
+    cut = _floor_fraction(frac, total)
+    return ranked.where(F.col("_before") < cut).select(session).distinct()
+
+
+def median_line_cut(log: DataFrame, seq: str = SEQ) -> DataFrame:
+    """``log`` split at the median ``line_no``: adds ``first_half``, true for
+    the rows at or below the median (rank at most ceil(rows / 2))."""
+    ranked = line_ranked(log, seq, "_rank")
+    half = F.floor((F.col("_total") + 1) / 2)
+    return ranked.withColumn("first_half", F.col("_rank") <= half).drop("_rank", "_total")
 
 
 def head_partition(log: DataFrame, frac: float = 0.25, session: str = SESSION,
