@@ -68,3 +68,15 @@ def test_custom_features_one_pass(spark):
     by = {r["session_id"]: r for r in got.collect()}
     assert by[20]["items"] == 3 and by[20]["repeat_items"] == 0 and by[25]["repeat_items"] == 1
     assert by[25]["p1"] == 6 and by[30]["p11"] == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_split_hot_sessions_equal_plain_on_tables(spark, data_root, folder):
+    clicks = spark.read.parquet(f"{data_root}/{folder}/click_log.parquet")
+    cols = ["line_no", "position", "is_repeat", "in_run", "gap_ms"]
+    plain = click_annotations(clicks, rows_per_chunk=None).select(*cols)
+    split = click_annotations(clicks, rows_per_chunk=40).select(*cols)
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+    a = feat.session_features(clicks, rows_per_chunk=None)
+    b = feat.session_features(clicks, rows_per_chunk=40)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
