@@ -41,19 +41,26 @@ def session_window(session: str = SESSION, ts: str = TS, seq: str = SEQ, *extra_
 
 
 def hot_session_stats(clicks: DataFrame, rows_per_chunk: int, session: str = SESSION,
-                      ts: str = TS) -> DataFrame:
+                      ts: str = TS, seq: str = SEQ) -> DataFrame:
     """Sessions with more than ``rows_per_chunk`` rows, their span and chunk width.
 
     The aggregate is partial before the shuffle, so even a session holding
     a third of all rows costs one row per map task.
     """
     stats = (clicks.groupBy(session)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_t0"), F.max(ts).alias("_t1"))
+             .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_t0"), F.max(ts).alias("_t1"),
+                  F.min(seq).alias("_s0"), F.max(seq).alias("_s1"))
              .where(F.col("_n") > F.lit(rows_per_chunk)))
     span_us = (elapsed_seconds("_t0", "_t1") * 1000000).cast("bigint") + F.lit(1)
     width = F.greatest(F.lit(1).cast("bigint"),
                        F.ceil(span_us * F.lit(rows_per_chunk) / F.col("_n")).cast("bigint"))
-    return stats.select(session, "_n", "_t0", width.alias("_width"))
+    # A session whose clicks all share one time is ordered by line_no alone,
+    # so it is cut into line_no ranges instead.
+    seq_width = F.greatest(F.lit(1).cast("bigint"), F.ceil(
+        (F.col("_s1") - F.col("_s0") + 1) * F.lit(rows_per_chunk) / F.col("_n")).cast("bigint"))
+    one_instant = F.col("_t0") == F.col("_t1")
+    return stats.select(session, "_n", "_t0", "_s0", width.alias("_width"),
+                        F.when(one_instant, seq_width).alias("_seq_width"))
 
 
 def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
@@ -73,7 +80,7 @@ def with_neighbours(clicks: DataFrame, *, session: str = SESSION, item: str = IT
     # No session can exceed rows_per_chunk when the whole input does not;
     # counting rows of a Parquet scan reads only the file footers.
     if rows_per_chunk is not None and clicks.count() > rows_per_chunk:
-        hot = hot_session_stats(clicks, rows_per_chunk, session, ts)
+        hot = hot_session_stats(clicks, rows_per_chunk, session, ts, seq)
         # Bounded: each hot session has more than rows_per_chunk rows.
         hot_rows = hot.limit(MAX_BROADCAST_ROWS + 1).collect()
         if hot_rows:
@@ -96,12 +103,14 @@ def _with_neighbours_chunked(clicks: DataFrame, hot: DataFrame, hot_rows: list,
         hot = F.broadcast(spark.createDataFrame(hot_rows, hot.schema))
     cols = clicks.columns
     offset_us = (elapsed_seconds("_t0", ts) * 1000000).cast("bigint")
-    tagged = (clicks.join(hot.select(session, "_t0", "_width"), session, "left")
-              .withColumn("_chunk", F.when(F.col("_width").isNotNull(),
-                                           F.floor(offset_us / F.col("_width")).cast("bigint"))
+    by_seq = F.floor((F.col(seq) - F.col("_s0")) / F.col("_seq_width")).cast("bigint")
+    by_time = F.floor(offset_us / F.col("_width")).cast("bigint")
+    tagged = (clicks.join(hot.select(session, "_t0", "_s0", "_width", "_seq_width"), session, "left")
+              .withColumn("_chunk", F.when(F.col("_seq_width").isNotNull(), by_seq)
+                          .when(F.col("_width").isNotNull(), by_time)
                           .otherwise(F.lit(0).cast("bigint")))
               .withColumn("_hot", F.col("_width").isNotNull())
-              .drop("_t0", "_width"))
+              .drop("_t0", "_s0", "_width", "_seq_width"))
 
     edge = F.struct(F.col(ts).alias("ts"), F.col(seq).alias("seq"), F.col(item).alias("item"))
     summary = (tagged.where("_hot").groupBy(session, "_chunk")

@@ -66,10 +66,25 @@ def approx_distinct_sessions(logs: dict[str, DataFrame], session: str = SESSION,
 
 
 def ranked_session_items(clicks: DataFrame, session: str = SESSION, item: str = ITEM) -> DataFrame:
-    """Each session's items ranked by clicks descending, then item id."""
+    """Each session's items ranked by clicks descending, then item id.
+
+    Items are ranked within groups of equal click count, and each group is
+    offset by the items of the session's higher counts.  A session with k
+    distinct counts has at least k(k+1)/2 clicks, so the offset table is
+    small per session, and no single task has to order all items of a
+    session that clicked on millions of them.
+    """
     f3 = item_click_counts(clicks, session, item).withColumnRenamed("f3", "clicks")
-    w = Window.partitionBy(session).orderBy(F.col("clicks").desc(), F.col(item).asc())
-    return f3.withColumn("item_rank", F.row_number().over(w))
+    groups = f3.groupBy(session, "clicks").agg(F.count(F.lit(1)).alias("_items"))
+    gw = (Window.partitionBy(session).orderBy(F.col("clicks").desc())
+          .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = groups.select(session, "clicks",
+                            F.coalesce(F.sum("_items").over(gw), F.lit(0)).alias("_above"))
+    w = Window.partitionBy(session, "clicks").orderBy(F.col(item).asc())
+    ranked = f3.withColumn("_r", F.row_number().over(w))
+    return (ranked.join(offsets, [session, "clicks"])
+            .select(session, item, "clicks",
+                    (F.col("_above") + F.col("_r")).cast("int").alias("item_rank")))
 
 
 def session_keys(clicks: DataFrame, session: str = SESSION) -> DataFrame:

@@ -80,3 +80,15 @@ def test_split_hot_sessions_equal_plain_on_tables(spark, data_root, folder):
     a = feat.session_features(clicks, rows_per_chunk=None)
     b = feat.session_features(clicks, rows_per_chunk=40)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_split_session_clicked_at_one_instant(spark):
+    from datetime import datetime
+
+    from .fixtures import CLICK_ROWS_SCHEMA
+    t = datetime(2025, 1, 1)
+    rows = [(7, t, [1, 1, 2, 1, 3, 3, 1, 2, 2, 2][i], None, i + 1) for i in range(10)]
+    clicks = spark.createDataFrame(rows, CLICK_ROWS_SCHEMA)
+    cols = ["line_no", "position", "is_repeat", "in_run", "gap_ms"]
+    plain = _rows(click_annotations(clicks, rows_per_chunk=None), cols)
+    assert _rows(click_annotations(clicks, rows_per_chunk=3), cols) == plain
