@@ -9,6 +9,9 @@ root (see :func:`sessionlens.session.work_dir`) and return what they wrote.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,34 +98,42 @@ def test_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """p1: clicks per session."""
     return features.session_click_counts(tables.click_log(spark, data_dir))
 
 
 def session_mean_item_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """p2: clicks per distinct item of each session."""
     return features.session_item_stats(tables.click_log(spark, data_dir)).select("session_id", "p2")
 
 
 def session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """p3: first-to-last duration of each session in whole milliseconds."""
     return features.session_durations(tables.click_log(spark, data_dir))
 
 
 def session_max_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """p4: largest gap between consecutive clicks; 0 for one click."""
     return features.session_features(tables.click_log(spark, data_dir), names=["p4"])
 
 
 def session_mean_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """p5: mean gap, duration over clicks minus one; NULL for one click."""
     return features.session_mean_gaps(tables.click_log(spark, data_dir))
 
 
 def session_max_item_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """p6: clicks on the session's most-clicked item."""
     return features.session_item_stats(tables.click_log(spark, data_dir)).select("session_id", "p6")
 
 
 def session_max_sequent_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """p10: largest per-item count of clicks inside back-to-back runs."""
     return features.session_features(tables.click_log(spark, data_dir), names=["p10"])
 
 
 def session_max_repeat_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """p11: largest gap between back-to-back clicks on one item; NULL if none."""
     return features.session_features(tables.click_log(spark, data_dir), names=["p11"])
 
 
@@ -184,10 +195,12 @@ def timestamp_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1 for each click session with a buy, else 0."""
     return labels.session_labels(tables.click_log(spark, data_dir), tables.buy_log(spark, data_dir))
 
 
 def unclicked_buy_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that bought without a recorded click, with their buy lines."""
     return labels.unclicked_buy_sessions(tables.click_log(spark, data_dir),
                                          tables.buy_log(spark, data_dir))
 
@@ -198,6 +211,7 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label and class weight n / (2 n_c) of each click session."""
     return evaluation.balanced_class_weights(session_labels(spark, data_dir))
 
 
@@ -206,6 +220,7 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_sessions_fraction(spark: SparkSession, data_dir: str, frac: float = 0.25,
                              seed: int = sampling.SAMPLE_SEED) -> DataFrame:
+    """All rows of an exact, seeded fraction of whole click sessions."""
     clicks = tables.click_log(spark, data_dir)
     return sampling.sample_sessions_fraction(clicks, frac, seed).select(
         "line_no", "session_id", "ts", "item_id", "category")
@@ -213,6 +228,7 @@ def sample_sessions_fraction(spark: SparkSession, data_dir: str, frac: float = 0
 
 def sample_sessions_count(spark: SparkSession, data_dir: str, n: int = 1000,
                           seed: int = sampling.SAMPLE_SEED) -> DataFrame:
+    """All rows of an exact, seeded number of whole click sessions."""
     clicks = tables.click_log(spark, data_dir)
     return sampling.sample_sessions_count(clicks, n, seed).select(
         "line_no", "session_id", "ts", "item_id", "category")
@@ -220,6 +236,7 @@ def sample_sessions_count(spark: SparkSession, data_dir: str, n: int = 1000,
 
 def bernoulli_session_sample(spark: SparkSession, data_dir: str, frac: float = 0.25,
                              seed: int = sampling.SAMPLE_SEED) -> DataFrame:
+    """Whole click sessions kept independently at a rate, in one pass."""
     clicks = tables.click_log(spark, data_dir)
     return sampling.bernoulli_sessions(clicks, frac, seed).select(
         "line_no", "session_id", "ts", "item_id", "category")
@@ -227,6 +244,7 @@ def bernoulli_session_sample(spark: SparkSession, data_dir: str, frac: float = 0
 
 def sampled_buys(spark: SparkSession, data_dir: str, frac: float = 0.25,
                  seed: int = sampling.SAMPLE_SEED) -> DataFrame:
+    """Buy rows of the sessions of a click sample."""
     out = sampling.sampled_buys(tables.click_log(spark, data_dir), tables.buy_log(spark, data_dir),
                                 frac, seed)
     return out.select("line_no", "session_id", "ts", "item_id", "price", "quantity")
@@ -234,21 +252,25 @@ def sampled_buys(spark: SparkSession, data_dir: str, frac: float = 0.25,
 
 def sampled_buying_sessions(spark: SparkSession, data_dir: str, frac: float = 0.25,
                             seed: int = sampling.SAMPLE_SEED) -> DataFrame:
+    """Sampled click sessions that also bought."""
     return sampling.sampled_buying_sessions(tables.click_log(spark, data_dir),
                                             tables.buy_log(spark, data_dir), frac, seed)
 
 
 def head_partition(spark: SparkSession, data_dir: str, frac: float = 0.25) -> DataFrame:
+    """Rows of the sessions seen in the first quarter of the click log."""
     clicks = tables.click_log(spark, data_dir)
     return sampling.head_partition(clicks, frac).select(
         "line_no", "session_id", "ts", "item_id", "category")
 
 
 def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 80/20 split of the click sessions."""
     return sampling.train_validation_split(tables.click_log(spark, data_dir))
 
 
 def kfold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four shuffled folds of near-equal size over the click sessions."""
     return sampling.kfold_assignment(tables.click_log(spark, data_dir))
 
 
@@ -281,9 +303,6 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_root(spark: SparkSession, data_dir: str) -> str:
     """A folder below the checkpoint root that is stable for one input folder,
     where fitted models and tuning results are kept for reuse."""
-    import hashlib
-    import os
-
     digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/sessionlens/runs/{digest}"
 
