@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .. import __version__
 from ..operators import labels, sampling
 from ..operators.features import item_features, session_features
 from ..schemas import SESSION
@@ -27,7 +28,9 @@ from .feature_store import load_or_compute_features
 
 
 def _key(*parts) -> str:
-    return hashlib.sha1(json.dumps(parts, sort_keys=True, default=str).encode()).hexdigest()[:16]
+    """Key of a stored result: its parameters and the library version that made it."""
+    payload = json.dumps([__version__, *parts], sort_keys=True, default=str)
+    return hashlib.sha1(payload.encode()).hexdigest()[:16]
 
 
 def fitted_boosted_trees(table: DataFrame, root: str,
