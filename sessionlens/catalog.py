@@ -428,8 +428,10 @@ def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best candidate of each model family."""
-    return jobs.best_parameters(tune_random_forest(spark, data_dir), tune_boosted_trees(spark, data_dir))
+    """Best candidate of each model family; each is refitted on all sessions and kept."""
+    best = jobs.best_parameters(tune_random_forest(spark, data_dir), tune_boosted_trees(spark, data_dir))
+    jobs.keep_best_models(best, _training(spark, data_dir), _run_root(spark, data_dir))
+    return best
 
 
 def purchase_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:

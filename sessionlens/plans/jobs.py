@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import __version__
-from ..operators import labels, sampling
+from ..operators import evaluation, labels, sampling
 from ..operators.features import item_features, session_features
 from ..schemas import SESSION
 from ..sources import csv_logs, exports, store
@@ -70,7 +70,7 @@ def tuned_random_forest(table: DataFrame, root: str, parallelism: int = 8, key=N
     """Mean cross-validated AUC of every forest candidate, computed once per ``key``."""
     tag = "tune-rf-" + _key(key, models.RF_NUM_TREES_GRID, models.RF_MIN_SPLIT_GRID)
     return cached_rows(table.sparkSession, root, tag, RF_ROWS,
-                       lambda: models.tune_random_forest(table, parallelism=parallelism)[0])
+                       lambda: models.tune_random_forest(table, parallelism=parallelism))
 
 
 def tuned_boosted_trees(table: DataFrame, root: str, parallelism: int = 8, key=None) -> DataFrame:
@@ -78,7 +78,7 @@ def tuned_boosted_trees(table: DataFrame, root: str, parallelism: int = 8, key=N
     tag = "tune-gbt-" + _key(key, models.GBT_DEPTH_GRID, models.GBT_MIN_CHILD_WEIGHT_GRID,
                              asdict(models.BoostedTreesParams()))
     return cached_rows(table.sparkSession, root, tag, GBT_ROWS,
-                       lambda: models.tune_boosted_trees(table, parallelism=parallelism)[0])
+                       lambda: models.tune_boosted_trees(table, parallelism=parallelism))
 
 
 def best_parameters(rf_rows: DataFrame, gbt_rows: DataFrame) -> DataFrame:
@@ -91,6 +91,35 @@ def best_parameters(rf_rows: DataFrame, gbt_rows: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "model string, params string, mean_auc double")
 
 
+def _params_of(text: str) -> dict[str, int]:
+    return {k: int(v) for k, v in (p.split("=") for p in text.split(","))}
+
+
+def keep_best_models(best: DataFrame, table: DataFrame, root: str) -> dict[str, str]:
+    """Fit each family's best candidate on the whole table and keep it under
+    ``root``; returns the model folder of each family."""
+    spark = table.sparkSession
+    out = {}
+    for r in best.collect():
+        p = _params_of(r["params"])
+        tag = f"best-{r['model']}-" + _key(r["params"])
+        path = store.latest_version(spark, root, tag)
+        if path is None:
+            if r["model"] == "random_forest":
+                model = models.fit_random_forest(
+                    evaluation.balanced_class_weights(table),
+                    models.RandomForestParams(num_trees=p["num_trees"], min_split=p["min_split"]))
+            else:
+                model = models.fit_boosted_trees(
+                    table, models.BoostedTreesParams(max_depth=p["max_depth"],
+                                                     min_child_weight=p["min_child_weight"]))
+            version, path = store.new_version_path(root)
+            model.write().save(f"{path}/model")
+            store.commit(spark, root, version, tag=tag)
+        out[r["model"]] = f"{path}/model"
+    return out
+
+
 def purchase_prediction_job(clicks: DataFrame, buys: DataFrame, test_clicks: DataFrame, out: str,
                             model_root: str, refresh: bool = False,
                             params: models.BoostedTreesParams | None = None) -> DataFrame:

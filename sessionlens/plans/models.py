@@ -20,7 +20,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,30 +145,49 @@ def train_random_forest(table: DataFrame, params: RandomForestParams | None = No
     return model, holdout_report(scored), scored
 
 
-def _cross_validate(table: DataFrame, estimator, grid, parallelism: int):
+def _cross_validate(table: DataFrame, estimator, grid, parallelism: int) -> list[float]:
+    """Mean fold AUC of every candidate in ``grid``, over the four seeded folds.
+
+    Each (candidate, fold) fit is an independent Spark job; up to
+    ``parallelism`` of them run at once.  Unlike ``CrossValidator`` no model
+    is refitted on all rows afterwards, since only the means are reported.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     folds = table.join(kfold_assignment(table), SESSION)
     data = model_input(folds).cache()
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability",
                                               metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="fold", numFolds=4, parallelism=parallelism,
-                        collectSubModels=False, seed=42)
-    return cv.fit(data)
+    k = 4
+
+    def one(task):
+        i, f = task
+        train = data.where(F.col("fold") != f)
+        test = data.where(F.col("fold") == f)
+        model = estimator.copy(grid[i]).fit(train)
+        return i, evaluator.evaluate(model.transform(test))
+
+    tasks = [(i, f) for i in range(len(grid)) for f in range(k)]
+    sums = [0.0] * len(grid)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for i, auc in pool.map(one, tasks):
+            sums[i] += auc
+    data.unpersist()
+    return [x / k for x in sums]
 
 
 def tune_random_forest(table: DataFrame, num_trees=RF_NUM_TREES_GRID, min_split=RF_MIN_SPLIT_GRID,
                        parallelism: int = 4, base: RandomForestParams | None = None):
-    """Mean 4-fold AUC of every (num_trees, min_split) candidate; returns (rows, cv_model)."""
+    """Mean 4-fold AUC of every (num_trees, min_split) candidate, in grid order."""
     ensure_checkpoint_dir(table.sparkSession)
     base = base or RandomForestParams()
     rf = base.estimator()
     grid = (ParamGridBuilder().addGrid(rf.numTrees, list(num_trees))
             .addGrid(rf.minInstancesPerNode, [max(1, s // 2) for s in min_split]).build())
     weighted = evaluation.balanced_class_weights(table)
-    cv = _cross_validate(weighted, rf, grid, parallelism)
+    means = _cross_validate(weighted, rf, grid, parallelism)
     pairs = [(t, s) for t in num_trees for s in min_split]
-    rows = [(int(t), int(s), float(m)) for (t, s), m in zip(pairs, cv.avgMetrics)]
-    return rows, cv
+    return [(int(t), int(s), float(m)) for (t, s), m in zip(pairs, means)]
 
 
 def tune_boosted_trees(table: DataFrame, depths=GBT_DEPTH_GRID,
@@ -181,10 +200,9 @@ def tune_boosted_trees(table: DataFrame, depths=GBT_DEPTH_GRID,
     grid = (ParamGridBuilder().addGrid(gbt.maxDepth, list(depths))
             .addGrid(gbt.minInstancesPerNode, [max(1, int(round(4 * w))) for w in min_child_weights])
             .build())
-    cv = _cross_validate(table, gbt, grid, parallelism)
+    means = _cross_validate(table, gbt, grid, parallelism)
     pairs = [(d, w) for d in depths for w in min_child_weights]
-    rows = [(int(d), int(w), float(m)) for (d, w), m in zip(pairs, cv.avgMetrics)]
-    return rows, cv
+    return [(int(d), int(w), float(m)) for (d, w), m in zip(pairs, means)]
 
 
 def best_candidate(rows: list[tuple], names: tuple[str, str]) -> tuple[str, float]:
