@@ -58,6 +58,44 @@ def global_rank(df: DataFrame, bucket: Column, order: list[Column | str],
             .drop("_bucket", "_rn", "_offset"))
 
 
+def smallest_k(df: DataFrame, bucket: Column, order: list[Column | str], k_of_total,
+               weight: str | None = None) -> DataFrame:
+    """The first ``k`` rows of ``df`` in ``order``, with ``k = k_of_total(rows)``.
+
+    ``bucket`` must be non-decreasing in ``order``.  Bucket counts (a few
+    thousand rows) are gathered first; whole buckets before the cut are kept
+    as they are and only the bucket holding the cut is ordered, so the work
+    beyond one aggregate is a filter.  With ``weight``, each row stands for
+    that many rows (collapsed copies), and a row is kept when fewer than
+    ``k`` rows come before it.
+    """
+    b = df.withColumn("_bucket", bucket)
+    size = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = sorted((r[0], r[1]) for r in b.groupBy("_bucket").agg(size.alias("_n")).collect())
+    total = sum(n for _, n in counts)
+    k = int(k_of_total(total))
+    if k <= 0:
+        return b.limit(0).drop("_bucket")
+    before, boundary = 0, None
+    for bk, n in counts:
+        if before + n >= k:
+            boundary = bk
+            break
+        before += n
+    if boundary is None:
+        return b.drop("_bucket")
+    inside = b.where(F.col("_bucket") < F.lit(boundary))
+    edge = b.where(F.col("_bucket") == F.lit(boundary))
+    # One bucket: about rows / buckets rows, ordered by a single task.
+    w = Window.partitionBy("_bucket").orderBy(*order)
+    if weight:
+        ahead = F.coalesce(F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        edge = edge.withColumn("_ahead", ahead).where(F.col("_ahead") < F.lit(k - before))
+    else:
+        edge = edge.withColumn("_ahead", F.row_number().over(w)).where(F.col("_ahead") <= F.lit(k - before))
+    return inside.unionByName(edge.drop("_ahead")).drop("_bucket")
+
+
 def hash_ranked_sessions(clicks: DataFrame, seed: int, session: str = SESSION,
                          bits: int = RANK_BITS) -> DataFrame:
     """Distinct sessions with ``rank`` 1..S by seeded hash, and ``_total`` = S."""
@@ -70,13 +108,24 @@ def _floor_fraction(frac: float, total: Column) -> Column:
     return F.floor(F.lit(Decimal(repr(float(frac)))) * total)
 
 
+def _session_keys(clicks: DataFrame, seed: int, session: str) -> DataFrame:
+    return clicks.select(session).distinct().withColumn("_h", seeded_hash(session, seed))
+
+
+def _fraction(frac: float):
+    f = Decimal(repr(float(frac)))
+    return lambda total: int((f * total).to_integral_value(rounding="ROUND_FLOOR"))
+
+
 def draw_sessions_fraction(clicks: DataFrame, frac: float, seed: int = SAMPLE_SEED,
                            session: str = SESSION) -> DataFrame:
-    """Exactly ``floor(frac * S)`` distinct sessions, without replacement."""
+    """Exactly ``floor(frac * S)`` distinct sessions, without replacement:
+    the sessions with the smallest seeded hashes."""
     if not 0 < frac <= 1:
         raise ValueError("frac must lie in (0, 1]")
-    r = hash_ranked_sessions(clicks, seed, session)
-    return r.where(F.col("rank") <= _floor_fraction(frac, F.col("_total"))).select(session)
+    keys = _session_keys(clicks, seed, session)
+    return smallest_k(keys, hash_bucket(F.col("_h"), RANK_BITS), ["_h", session],
+                      _fraction(frac)).select(session)
 
 
 def draw_sessions_count(clicks: DataFrame, n: int, seed: int = SAMPLE_SEED,
@@ -84,10 +133,13 @@ def draw_sessions_count(clicks: DataFrame, n: int, seed: int = SAMPLE_SEED,
     """Exactly ``n`` distinct sessions; fails when the log has fewer."""
     if n < 1:
         raise ValueError("n must be positive")
-    r = hash_ranked_sessions(clicks, seed, session)
-    too_many = F.col("_total") < F.lit(n)
-    keep = F.when(too_many, F.raise_error(F.lit(f"cannot draw {n} sessions: the log has fewer")))
-    return r.where(F.coalesce(keep.cast("boolean"), F.col("rank") <= F.lit(n))).select(session)
+
+    def k_of(total):
+        if total < n:
+            raise ValueError(f"cannot draw {n} sessions: the log has {total}")
+        return n
+    keys = _session_keys(clicks, seed, session)
+    return smallest_k(keys, hash_bucket(F.col("_h"), RANK_BITS), ["_h", session], k_of).select(session)
 
 
 def rows_of_sessions(log: DataFrame, sessions: DataFrame, session: str = SESSION) -> DataFrame:
@@ -141,31 +193,43 @@ def line_ranked(log: DataFrame, seq: str = SEQ, rank_col: str = "rank",
     return global_rank(log, bucket, [seq], rank_col)
 
 
+def _line_bucket(log: DataFrame, seq: str, buckets: int = LINE_BUCKETS) -> Column:
+    bounds = log.agg(F.struct(F.min(seq).alias("lo"), F.max(seq).alias("hi"))).scalar()
+    width = F.greatest(F.lit(1).cast("bigint"),
+                       F.ceil((bounds["hi"] - bounds["lo"] + 1) / F.lit(buckets)).cast("bigint"))
+    return F.floor((F.col(seq) - bounds["lo"]) / width)
+
+
 def head_sessions(log: DataFrame, frac: float = 0.25, session: str = SESSION,
                   seq: str = SEQ) -> DataFrame:
     """Sessions among the first ``floor(frac * rows)`` rows in file order.
 
-    Rows sharing a ``line_no`` are copies of one line, so they are first
-    collapsed into one weighted row (map-side, whatever their number); a
-    line is in the head when the rows before it number fewer than the cut.
+    Rows are counted per ``line_no`` bucket (a map-side aggregate); buckets
+    wholly before the cut contribute their sessions directly, and only the
+    bucket holding the cut is ordered.  There, rows sharing a ``line_no``
+    (copies of one line) are first collapsed into one weighted row, so
+    however many copies a line has, the ordering task sees it once.
     """
     if not 0 < frac <= 1:
         raise ValueError("frac must lie in (0, 1]")
-    lines = log.groupBy(seq).agg(F.count(F.lit(1)).alias("_w"), F.min(session).alias(session))
-    total = log.agg(F.count(F.lit(1))).scalar()
-    bounds = lines.agg(F.struct(F.min(seq).alias("lo"), F.max(seq).alias("hi"))).scalar()
-    width = F.greatest(F.lit(1).cast("bigint"),
-                       F.ceil((bounds["hi"] - bounds["lo"] + 1) / F.lit(LINE_BUCKETS)).cast("bigint"))
-    b = lines.withColumn("_bucket", F.floor((F.col(seq) - bounds["lo"]) / width))
-    per_bucket = b.groupBy("_bucket").agg(F.sum("_w").alias("_bw"))
-    offsets = per_bucket.select(
-        "_bucket", F.coalesce(F.sum("_bw").over(Window.orderBy("_bucket").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    w = Window.partitionBy("_bucket").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.col("_offset") + F.coalesce(F.sum("_w").over(w), F.lit(0))
-    ranked = b.join(F.broadcast(offsets), "_bucket").withColumn("_before", before)
-    cut = _floor_fraction(frac, total)
-    return ranked.where(F.col("_before") < cut).select(session).distinct()
+    b = log.select(session, seq).withColumn("_lb", _line_bucket(log, seq))
+    counts = sorted((r[0], r[1]) for r in b.groupBy("_lb").agg(F.count(F.lit(1))).collect())
+    k = _fraction(frac)(sum(n for _, n in counts))
+    if k <= 0:
+        return log.select(session).limit(0)
+    before, boundary = 0, None
+    for bk, n in counts:
+        if before + n >= k:
+            boundary = bk
+            break
+        before += n
+    inside = b.where(F.col("_lb") < F.lit(boundary)).select(session)
+    lines = (b.where(F.col("_lb") == F.lit(boundary)).groupBy("_lb", seq)
+             .agg(F.count(F.lit(1)).alias("_w"), F.min(session).alias(session)))
+    w = Window.partitionBy("_lb").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    edge = (lines.withColumn("_ahead", F.coalesce(F.sum("_w").over(w), F.lit(0)))
+            .where(F.col("_ahead") < F.lit(k - before)).select(session))
+    return inside.unionByName(edge).distinct()
 
 
 def median_line_cut(log: DataFrame, seq: str = SEQ) -> DataFrame:
@@ -199,10 +263,12 @@ def train_validation_split(keys: DataFrame, seed: int = SPLIT_SEED, session: str
 
     The default share of 5 holds out ``ceil(0.2 n)`` sessions.
     """
-    r = hash_ranked_sessions(keys, seed, session)
-    cut = F.floor((F.col("_total") + F.lit(validation_share - 1)) / F.lit(validation_share))
-    return r.select(session, F.when(F.col("rank") <= cut, F.lit("validation"))
-                    .otherwise(F.lit("train")).alias("split"))
+    k = _session_keys(keys, seed, session)
+    held = smallest_k(k, hash_bucket(F.col("_h"), RANK_BITS), ["_h", session],
+                      lambda total: -(-total // validation_share))
+    held = held.select(session, F.lit("validation").alias("split"))
+    return (k.select(session).join(held, session, "left")
+            .select(session, F.coalesce(F.col("split"), F.lit("train")).alias("split")))
 
 
 def kfold_assignment(keys: DataFrame, k: int = 4, seed: int = FOLD_SEED,
