@@ -4,9 +4,11 @@ Both streams are reduced to ``(session_id, clicked, bought)`` flags and
 merged by a streaming aggregation of ``max`` per session, whose state
 store remembers a buy whose session has not clicked yet.  In update mode
 each micro-batch emits the sessions whose flags changed, and
-``foreachBatch`` upserts them into a committed label table; a replayed
-batch id is skipped.  ``max`` never decreases, so a label never goes back
-from 1 to 0.
+``foreachBatch`` commits just those rows as a new part of the label table,
+so a batch costs what it changed, not the size of the table.  Readers take
+the ``max`` of each session's flags over all committed parts; ``max``
+never decreases, so a label never goes back from 1 to 0, and a replayed
+batch (whose id is already committed) is skipped.
 """
 
 from __future__ import annotations
@@ -32,12 +34,8 @@ def upsert_flags(root: str):
         last = store.latest_batch(spark, root, TAG)
         if last is not None and batch_id <= last:
             return
-        current = store.read_latest(spark, root, TAG)
-        if current is None:
-            current = spark.createDataFrame([], FLAGS_SCHEMA)
-        merged = (current.join(batch.select(SESSION), SESSION, "left_anti")
-                  .unionByName(batch.select(SESSION, "clicked", "bought")))
-        store.write_version(merged, root, SESSION, batch=batch_id, tag=TAG)
+        store.write_version(batch.select(SESSION, "clicked", "bought"), root, SESSION,
+                            batch=batch_id, tag=TAG)
     return upsert
 
 
@@ -60,9 +58,16 @@ def start_session_labels(spark: SparkSession, click_source: str, buy_source: str
     return writer.start()
 
 
+def current_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Each session's flags: the ``max`` over all committed parts."""
+    parts = store.committed_versions(spark, root, TAG)
+    if not parts:
+        return spark.createDataFrame([], FLAGS_SCHEMA)
+    return (spark.read.parquet(*parts).groupBy(SESSION)
+            .agg(F.max("clicked").alias("clicked"), F.max("bought").alias("bought")))
+
+
 def current_labels(spark: SparkSession, root: str) -> DataFrame:
     """Labels of sessions with a click: 1 if they bought, else 0."""
-    flags = store.read_latest(spark, root, TAG)
-    if flags is None:
-        flags = spark.createDataFrame([], FLAGS_SCHEMA)
+    flags = current_flags(spark, root)
     return flags.where("clicked").select(SESSION, F.col("bought").cast("int").alias("label"))
