@@ -5,15 +5,18 @@ write exists and otherwise computes, stores and returns them.
 
 ``FeatureStore`` keeps session features together with the clicks needed
 to recompute them.  Merging a batch of clicks recomputes only the
-sessions the batch touches, from their stored and new clicks, and writes
-the new feature table and the batch's new clicks as one committed version;
-a batch merged twice adds nothing the second time, because clicks already
+sessions the batch touches, from their stored and new clicks, and commits
+the batch's new clicks and the recomputed sessions' features as one
+version, so a merge costs what the batch touches, not the size of the
+table.  Readers take each session's features from its newest version.  A
+batch merged twice adds nothing the second time, because clicks already
 stored (same ``line_no``) are left out.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.features import session_features
 from ..schemas import SEQ, SESSION, SESSION_FEATURE_SCHEMA
@@ -51,10 +54,17 @@ class FeatureStore:
         return self.spark.read.parquet(*parts) if parts else None
 
     def features(self) -> DataFrame:
+        """Each session's features from the newest version that holds it."""
         versions = self._versions()
         if not versions:
             return self.spark.createDataFrame([], SESSION_FEATURE_SCHEMA)
-        return self.spark.read.parquet(f"{versions[-1]}/features")
+        parts = None
+        for i, v in enumerate(versions):
+            part = self.spark.read.parquet(f"{v}/features").withColumn("_part", F.lit(i))
+            parts = part if parts is None else parts.unionByName(part)
+        names = [c for c in SESSION_FEATURE_SCHEMA.fieldNames() if c != SESSION]
+        newest = F.max_by(F.struct(*names), F.col("_part")).alias("_f")
+        return parts.groupBy(SESSION).agg(newest).select(SESSION, *[F.col(f"_f.{c}").alias(c) for c in names])
 
     def last_batch(self) -> int | None:
         return store.latest_batch(self.spark, self.root, MERGE_TAG)
@@ -72,8 +82,6 @@ class FeatureStore:
         touched_clicks = new if stored is None else \
             stored.join(touched, SESSION, "left_semi").select(*cols).unionByName(new)
         refreshed = session_features(touched_clicks)
-        kept = self.features().join(touched, SESSION, "left_anti")
-        table = kept.unionByName(refreshed)
-        (table.repartition(SESSION).sortWithinPartitions(SESSION)
+        (refreshed.repartition(SESSION).sortWithinPartitions(SESSION)
          .write.mode("errorifexists").parquet(f"{path}/features"))
         store.commit(self.spark, self.root, version, batch_id, MERGE_TAG)
