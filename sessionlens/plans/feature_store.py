@@ -24,6 +24,7 @@ from ..sources import store
 
 FEATURES_TAG = "session_features"
 MERGE_TAG = "merge"
+BASE_TAG = "base"
 
 
 def load_or_compute_features(clicks: DataFrame, root: str, refresh: bool = False) -> DataFrame:
@@ -47,7 +48,10 @@ class FeatureStore:
         self.click_schema = click_schema
 
     def _versions(self) -> list[str]:
-        return store.committed_versions(self.spark, self.root, MERGE_TAG)
+        """Versions to read: the newest compacted base, then every merge after it."""
+        records = store.committed_records(self.spark, self.root, (MERGE_TAG, BASE_TAG))
+        start = max((i for i, r in enumerate(records) if r["tag"] == BASE_TAG), default=0)
+        return [f"{self.root}/versions/{r['version']}" for r in records[start:]]
 
     def clicks(self) -> DataFrame | None:
         parts = [f"{v}/clicks" for v in self._versions()]
@@ -67,7 +71,21 @@ class FeatureStore:
         return parts.groupBy(SESSION).agg(newest).select(SESSION, *[F.col(f"_f.{c}").alias(c) for c in names])
 
     def last_batch(self) -> int | None:
-        return store.latest_batch(self.spark, self.root, MERGE_TAG)
+        records = store.committed_records(self.spark, self.root, (MERGE_TAG, BASE_TAG))
+        batches = [r["batch"] for r in records if r["batch"] is not None]
+        return max(batches) if batches else None
+
+    def compact(self) -> None:
+        """Fold every part into one base version (all clicks, newest features);
+        later reads start from it.  Earlier parts stay on disk untouched."""
+        clicks, features = self.clicks(), self.features()
+        if clicks is None:
+            return
+        version, path = store.new_version_path(self.root)
+        clicks.write.mode("errorifexists").parquet(f"{path}/clicks")
+        (features.repartition(SESSION).sortWithinPartitions(SESSION)
+         .write.mode("errorifexists").parquet(f"{path}/features"))
+        store.commit(self.spark, self.root, version, self.last_batch(), BASE_TAG)
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Merge a batch of clicks: touched sessions are recomputed from all

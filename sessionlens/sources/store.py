@@ -95,3 +95,13 @@ def new_version_path(root: str) -> tuple[str, str]:
     """A fresh version id and its folder, for writers that fill it themselves."""
     version = uuid.uuid4().hex
     return version, f"{root}/versions/{version}"
+
+
+def committed_records(spark: SparkSession, root: str, tags: tuple[str, ...]) -> list:
+    """Commit records with one of ``tags``, oldest first: (seq, version, batch, tag)."""
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/commits")
+    except AnalysisException:
+        return []
+    return (commits.where(F.col("tag").isin(*tags)).distinct()
+            .orderBy("seq", "version").collect())

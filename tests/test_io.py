@@ -120,6 +120,7 @@ def test_feature_upsert_equals_full(spark, scratch):
     fs = FeatureStore(spark, os.path.join(scratch, "up"))
     first, later = clicks.where("line_no <= 10"), clicks.where("line_no > 10")
     fs.merge(first)
+    fs.compact()
     fs.merge(later)
     fs.merge(later)
     cols = ["session_id", "p1", "p2", "p3", "p4", "p5", "p6", "p10", "p11"]
@@ -163,3 +164,16 @@ def test_read_inferred_keeps_ts_text(spark, scratch):
     types = dict(df.dtypes)
     assert types["ts"] == "string" and types["session_id"] in ("int", "bigint")
     assert df.where(F.col("category") == "S").count() == 1
+
+
+def test_compacted_store_reads_the_same(spark, scratch):
+    clicks = golden_clicks(spark)
+    fs = FeatureStore(spark, os.path.join(scratch, "compact"))
+    fs.merge(clicks.where("line_no <= 7"), batch_id=0)
+    fs.merge(clicks.where("line_no > 7 and line_no <= 14"), batch_id=1)
+    before = fs.features()
+    fs.compact()
+    assert before.exceptAll(fs.features()).count() == 0 and fs.features().count() == before.count()
+    assert fs.last_batch() == 1 and fs.clicks().count() == 14
+    fs.merge(clicks.where("line_no > 14"), batch_id=2)
+    assert fs.features().exceptAll(session_features(clicks)).count() == 0
