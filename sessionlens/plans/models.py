@@ -5,7 +5,7 @@ as the largest float32 value, assembled into one vector per session.
 Training, scoring and cross-validation are ``pyspark.ml`` jobs; only the
 fitted models and the metric rows reach the driver.
 
-Parameters follow the reference model: 500 boosting rounds of depth 4,
+Default parameters: 500 boosting rounds of depth 4,
 row subsample 0.8 and half the features per tree.  A minimum child weight
 ``k`` (the sum of hessians in a leaf) is mapped to at least ``4 * k`` rows
 per node, since one row adds at most 0.25 of logistic-loss hessian.
