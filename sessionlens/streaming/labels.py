@@ -22,6 +22,7 @@ from ..sources import store
 
 FLAGS_SCHEMA = "session_id bigint, clicked boolean, bought boolean"
 TAG = "labels"
+BASE_TAG = "labels-base"
 
 
 def _flags(df: DataFrame, clicked: bool) -> DataFrame:
@@ -31,8 +32,9 @@ def _flags(df: DataFrame, clicked: bool) -> DataFrame:
 def upsert_flags(root: str):
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        last = store.latest_batch(spark, root, TAG)
-        if last is not None and batch_id <= last:
+        done = [r["batch"] for r in store.committed_records(spark, root, (TAG, BASE_TAG))
+                if r["batch"] is not None]
+        if done and batch_id <= max(done):
             return
         store.write_version(batch.select(SESSION, "clicked", "bought"), root, SESSION,
                             batch=batch_id, tag=TAG)
@@ -58,15 +60,35 @@ def start_session_labels(spark: SparkSession, click_source: str, buy_source: str
     return writer.start()
 
 
+def _parts(spark: SparkSession, root: str) -> list[str]:
+    records = store.committed_records(spark, root, (TAG, BASE_TAG))
+    start = max((i for i, r in enumerate(records) if r["tag"] == BASE_TAG), default=0)
+    return [f"{root}/versions/{r['version']}" for r in records[start:]]
+
+
 def current_flags(spark: SparkSession, root: str) -> DataFrame:
-    """Each session's flags: the ``max`` over all committed parts."""
-    parts = store.committed_versions(spark, root, TAG)
+    """Each session's flags: the ``max`` over the newest base and later parts."""
+    parts = _parts(spark, root)
     if not parts:
         return spark.createDataFrame([], FLAGS_SCHEMA)
     return (spark.read.parquet(*parts).groupBy(SESSION)
             .agg(F.max("clicked").alias("clicked"), F.max("bought").alias("bought")))
 
 
+def compact_labels(spark: SparkSession, root: str) -> None:
+    """Fold the label table's parts into one base version; later reads start there.
+
+    The base keeps the newest committed batch number, so a replayed batch is
+    still recognised.  Run it between micro-batches (earlier parts stay on disk).
+    """
+    if not _parts(spark, root):
+        return
+    records = store.committed_records(spark, root, (TAG, BASE_TAG))
+    batches = [r["batch"] for r in records if r["batch"] is not None]
+    store.write_version(current_flags(spark, root), root, SESSION,
+                        batch=max(batches) if batches else None, tag=BASE_TAG)
+
+
 def current_labels(spark: SparkSession, root: str) -> DataFrame:
     """Labels of sessions with a click: 1 if they bought, else 0."""
     flags = current_flags(spark, root)
