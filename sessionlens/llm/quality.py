@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.llm.texts import map_texts
+from sessionlens.llm.texts import map_texts, put_back, set_aside
 from sessionlens.session import work_dir
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -167,3 +167,14 @@ def judged(measures: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Da
     rejected = reduce(or_, [F.coalesce(step(rule) >= F.col(f"_{rule}"), F.lit(False)) for rule in RULES])
     joined = measures.join(cuts, measures[stratum].eqNullSafe(cuts["_stratum"]), "left")
     return joined.withColumn("kept", ~F.col("base_failed") & ~rejected).select(*measures.columns, "kept")
+
+
+def accepted(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", stratum: str = "lang") -> DataFrame:
+    """The documents that the base rules and the calibrated rules keep.
+
+    Texts are measured twice, once to calibrate and once to judge, which costs
+    less than shuffling them.
+    """
+    cutoffs = stored_cutoffs(calibrate(measured(docs, text, [id, stratum]), labels, stratum, id))
+    own, given = set_aside(docs)
+    return put_back(judged(measured(own, given[text]), cutoffs, given[stratum]).where("kept"), given)

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 #: Text bytes handled at a time; one longer text makes a batch of its own.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 #: ASCII upper-case letters to lower case; all other bytes stay.
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
-LETTER = re.compile(r"[^\W\d_]")
-
 
 def bounded(batch: pa.RecordBatch, text: str, max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into slices of at most ``max_bytes`` of text each."""
@@ -63,12 +61,33 @@ def map_texts(df: DataFrame, text: str, fields: str, work: Callable[[list], list
     return source.mapInArrow(run, schema)
 
 
-def explode_texts(df: DataFrame, columns: list[str], schema: str,
-                  work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], text: str = "text") -> DataFrame:
-    """Turn each bounded batch of ``columns`` into any number of rows of ``schema``."""
+def explode_texts(df: DataFrame, id: str, text: str, fields: str, work: Callable[[list], list]) -> DataFrame:
+    """Any number of rows per text: its id and ``fields``.
+
+    ``work`` takes the texts of a batch and returns, for each output row, the
+    text's position in the batch, and then one sequence per field.
+    """
+    new = StructType.fromDDL(fields)
+    schema = StructType([df.schema[id]] + new.fields)
+    kinds = [to_arrow_type(f.dataType) for f in new.fields]
+
     def run(batches):
         for batch in batches:
             for part in bounded(batch, text):
-                yield from work(part)
+                rows, *made = work(as_bytes(part.column(text)))
+                ids = part.column(id).take(pa.array(rows, pa.int64()))
+                yield pa.RecordBatch.from_arrays([ids] + [pa.array(v, t) for v, t in zip(made, kinds)],
+                                                 names=schema.names)
+
+    return df.select(id, text).mapInArrow(run, schema)
+
+
+def set_aside(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Rename all columns, so that none clashes with columns to be added."""
+    given = {c: f"given_{c}" for c in df.columns}
+    return df.withColumnsRenamed(given), given
+
 
-    return df.select(*columns).mapInArrow(run, schema)
+def put_back(df: DataFrame, given: dict[str, str]) -> DataFrame:
+    """Only the columns that were set aside, under their own names."""
+    return df.select(*[F.col(new).alias(old) for old, new in given.items()])
