@@ -21,8 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.llm.texts import map_texts, put_back, set_aside
-from sessionlens.session import work_dir
+from sessionlens.llm.texts import map_texts, put_back, set_aside, stored
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
             "n_lines long, n_capitals long, n_exclamations long")
@@ -151,13 +150,6 @@ def calibrate(measures: DataFrame, labels: DataFrame, stratum: str = "lang", id:
     return counts.groupBy("stratum").applyInPandas(choose, f"stratum {kind}, " + ", ".join(f"{r} int" for r in RULES))
 
 
-def stored_cutoffs(cutoffs: DataFrame) -> DataFrame:
-    """Write the cutoffs, so that Spark knows their size when it joins them."""
-    path = work_dir(cutoffs.sparkSession, "quality-cutoffs")
-    cutoffs.coalesce(1).write.parquet(path)
-    return cutoffs.sparkSession.read.parquet(path)
-
-
 def judged(measures: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
     """Add ``kept``: false where a base rule or a rule of the text's stratum rejects it.
 
@@ -175,6 +167,6 @@ def accepted(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str =
     Texts are measured twice, once to calibrate and once to judge, which costs
     less than shuffling them.
     """
-    cutoffs = stored_cutoffs(calibrate(measured(docs, text, [id, stratum]), labels, stratum, id))
+    cutoffs = stored(calibrate(measured(docs, text, [id, stratum]), labels, stratum, id), "quality-cutoffs")
     own, given = set_aside(docs)
     return put_back(judged(measured(own, given[text]), cutoffs, given[stratum]).where("kept"), given)

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm import bpe, chunks, decontamination, quality, simhash
+from sessionlens.llm import bpe, chunks, decontamination, language_model, quality, simhash
+from sessionlens.llm.texts import stored
 from sessionlens.session import ensure_checkpoint_dir
 from sessionlens.sources.tables import read_table
 
@@ -60,6 +61,18 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     docs = read_table(spark, data_dir, "documents")
     measures = quality.measured(docs, keep=["doc_id", "lang"]).checkpoint()
-    cutoffs = quality.stored_cutoffs(quality.calibrate(measures, read_table(spark, data_dir, "labels")))
+    cutoffs = stored(quality.calibrate(measures, read_table(spark, data_dir, "labels")), "quality-cutoffs")
     return quality.judged(measures, cutoffs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def fold(parts: int) -> F.Column:
+    """A document's fold: the CRC-32 of its id as text, modulo ``parts``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: log10 probability under a language model that every seventh document is held out of."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scores = language_model.score(docs, docs.where(fold(7) != 2))
+    return scores.select("doc_id", (fold(7) == 2).alias("held_out"), *scores.columns[1:])

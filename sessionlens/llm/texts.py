@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from sessionlens.session import work_dir
+
 #: Text bytes handled at a time; one longer text makes a batch of its own.
 BATCH_BYTES = 4 << 20
 
@@ -91,3 +93,11 @@ def set_aside(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
 def put_back(df: DataFrame, given: dict[str, str]) -> DataFrame:
     """Only the columns that were set aside, under their own names."""
     return df.select(*[F.col(new).alias(old) for old, new in given.items()])
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared working folder and read it from there: later
+    steps don't repeat its work, and Spark knows its size."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

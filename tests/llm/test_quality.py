@@ -3,6 +3,7 @@ import random
 import re
 
 from sessionlens.llm import quality
+from sessionlens.llm.texts import stored
 
 
 def plain(text):
@@ -47,7 +48,7 @@ def test_rules_keep_good_texts_and_reject_symbols(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_words string")
     labels = spark.createDataFrame(marks + [(None, 1), (5, None), (7, 9)], "doc_id long, quality int")
     measures = quality.measured(docs, keep=["doc_id", "lang"])
-    cutoffs = quality.stored_cutoffs(quality.calibrate(measures, labels))
+    cutoffs = stored(quality.calibrate(measures, labels), "cutoffs")
     assert cutoffs.count() == 3
     kept = {r.doc_id: r.kept for r in quality.judged(measures, cutoffs).collect()}
     assert len(kept) == len(rows)
@@ -61,7 +62,7 @@ def test_without_labels_only_base_rules_reject(spark):
         (i, " ".join(map(str, range(60))), None) for i in (3, 3)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
     measures = quality.measured(docs)
-    out = quality.judged(measures, quality.stored_cutoffs(quality.calibrate(measures, labels)))
+    out = quality.judged(measures, stored(quality.calibrate(measures, labels), "cutoffs"))
     assert sorted((str(r.doc_id), r.kept) for r in out.collect()) == [
         ("1", False), ("2", False), ("3", True), ("3", True), ("None", False)]
-    assert quality.judged(measures.limit(0), quality.stored_cutoffs(quality.calibrate(measures.limit(0), labels))).count() == 0
+    assert quality.judged(measures.limit(0), stored(quality.calibrate(measures.limit(0), labels), "cutoffs")).count() == 0
