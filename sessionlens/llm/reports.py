@@ -11,12 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm import bpe, chunks, decontamination, language_model, quality, simhash
+from sessionlens.llm import bpe, chunks, decontamination, language_id, language_model, quality, simhash, toxicity, url_filter
 from sessionlens.llm.texts import stored
 from sessionlens.session import ensure_checkpoint_dir
 from sessionlens.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+#: URL rules: a host with its subdomains, and what the path starts with.
+ALLOWED_URLS = ["org/", "com/fr/"]
+BLOCKED_URLS = ["example.org/es/", "example.org/en/1", "com/de/"]
+#: Probability from which a text counts as toxic.
+TOXIC_FROM = 0.3
 
 
 def rank_path(folder: str | None = None) -> str:
@@ -76,3 +81,23 @@ def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scores = language_model.score(docs, docs.where(fold(7) != 2))
     return scores.select("doc_id", (fold(7) == 2).alias("held_out"), *scores.columns[1:])
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: host, path, the URL rule that fits, and whether the page is allowed or blocked."""
+    return url_filter.judged(read_table(spark, data_dir, "pages"), ALLOWED_URLS, BLOCKED_URLS, keep=["page_id"])
+
+
+def text_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the language that most of its words are in, by a model that every fourth document is held out of."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    found = language_id.identify(docs, language_id.learn(docs.where(fold(4) != 2)), keep=["doc_id"])
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def text_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the probability that it is toxic, by a model that every fourth document is held out of."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.learn(docs.where(fold(4) != 2), read_table(spark, data_dir, "labels").where(fold(4) != 2))
+    return toxicity.rated(docs, model, keep=["doc_id"]).select(
+        "doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
