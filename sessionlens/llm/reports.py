@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm import bpe, chunks, decontamination, language_id, language_model, quality, simhash, toxicity, url_filter
+from sessionlens.llm import bpe, chunks, decontamination, language_id, language_model, quality, simhash, suffixes, toxicity, url_filter
 from sessionlens.llm.texts import stored
 from sessionlens.session import ensure_checkpoint_dir
 from sessionlens.sources.tables import read_table
@@ -101,3 +101,10 @@ def text_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.learn(docs.where(fold(4) != 2), read_table(spark, data_dir, "labels").where(fold(4) != 2))
     return toxicity.rated(docs, model, keep=["doc_id"]).select(
         "doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: bytes covered by 100-byte strings that also start earlier in the corpus, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents")
+    cut = suffixes.without_repeats(docs, suffixes.SuffixLevels(length=100).add(docs))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
