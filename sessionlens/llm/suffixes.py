@@ -29,6 +29,8 @@ from sessionlens.llm.texts import as_bytes, bounded, stored
 
 #: Bytes whose hash picks a string's anchor.
 ANCHOR = 32
+#: Runs with one anchor digest from which on they are compared string by string, in many tasks.
+LARGE = 5_000
 #: Bits that hold a place while the smallest hash is searched.
 PLACE_BITS = np.uint64(30)
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
@@ -132,37 +134,90 @@ def suffix_array(docs: DataFrame, length: int, id: str, text: str) -> DataFrame:
     return docs.select(id, text).mapInArrow(work, schema)
 
 
-def compared_strings(edges: DataFrame, length: int, id: str, text: str) -> DataFrame:
-    """Every string of the given runs: (id, batch, start, count, string).  Rows without
-    a ``string`` hash are copies of what stands earlier among the same few texts.
+PIECES = "batch int, start int, count int, key long, around binary"
 
-    ``edges`` has id, text, batch and ``runs``, an array of (start, count).
+
+def pieces(edges: DataFrame, length: int, id: str, text: str) -> DataFrame:
+    """The bytes around the given runs of strings: (id, batch, start, count, key, around).
+
+    Pieces that may hold equal strings share a key: the digest at the anchor or,
+    for a digest that very many runs share, the hash of each single string.  Of the
+    latter, copies of what stands earlier among the same few texts come without bytes.
+    ``edges`` has id, text, batch and ``runs``, an array of (start, count, digest, large).
     """
-    schema = StructType([edges.schema[id], edges.schema["batch"]] + StructType.fromDDL("start int, count int, string long").fields)
+    schema = StructType([edges.schema[id]] + StructType.fromDDL(PIECES).fields)
 
     def work(batches):
         for batch in batches:
             for part in bounded(batch, text):
                 texts = [t or b"" for t in as_bytes(part.column(text))]
-                begins = np.cumsum([0] + [len(t) for t in texts])
-                if begins[-1] < length:
-                    continue
                 runs = part.column("runs")
                 doc = np.repeat(np.arange(len(texts)), runs.value_lengths().to_numpy())
-                first, count = (runs.flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
-                order = np.lexsort([first, doc])
-                doc, first, count = doc[order], first[order], count[order]
-                start = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-                doc = np.repeat(doc, count)
-                hashes, = string_hashes(np.frombuffer(b"".join(texts), np.uint8), length)
-                string = hashes[np.minimum(begins[doc] + start, len(hashes) - 1)].view(np.int64)
-                rank = _rank(part.column(id)) + len(texts) * part.column("batch").to_numpy().astype(np.int64)
-                known = _later_copies([string], rank[doc], start)
-                yield _rows(part, doc, start, np.ones(len(doc), np.int64), known, [string], schema)
+                start, count, digest, large = (runs.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(4))
+                known = np.zeros(len(doc), bool)
+                if large.any():
+                    own, *single = _strings(texts, doc[large], start[large], count[large], length)
+                    order = _rank(part.column(id))[own] + len(texts) * part.column("batch").to_numpy().astype(np.int64)[own]
+                    known = np.append(known[~large], _later_copies([single[1]], order, single[0]))
+                    doc, start, digest = (np.append(x[~large], y) for x, y in zip((doc, start, digest), (own, *single)))
+                    count = np.append(count[~large], np.ones(len(own), np.int32))
+                    digest = np.where(known, digest ^ (doc * 2**40 + start), digest)  # known copies need no company
+                around = [None if k else texts[d][a:a + n + length - 1] for d, a, n, k in
+                          zip(doc.tolist(), start.tolist(), count.tolist(), known.tolist())]
+                given = [part.column(name).take(pa.array(doc)) for name in (id, "batch")]
+                yield pa.RecordBatch.from_arrays([*given, pa.array(start, pa.int32()), pa.array(count, pa.int32()), pa.array(digest, pa.int64()),
+                                                  pa.array(around, pa.binary())], names=schema.names)
 
     return edges.mapInArrow(work, schema)
 
 
+def _strings(texts: list[bytes], doc: np.ndarray, start: np.ndarray, count: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Text, start and hash of every string of some runs."""
+    begins = np.cumsum([0] + [len(t) for t in texts])
+    hashes, = string_hashes(np.frombuffer(b"".join(texts) + bytes(length), np.uint8), length)
+    starts = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+    doc = np.repeat(doc, count)
+    return doc, starts, hashes[np.minimum(begins[doc] + starts, len(hashes) - 1)].view(np.int64)
+
+
+def later_strings(found: DataFrame, length: int, id: str) -> DataFrame:
+    """Strings of the pieces that also start earlier: (id, batch, start, count)."""
+    schema = StructType([found.schema[c] for c in (id, "batch", "start", "count")])
+
+    def work(batches):
+        for part in _whole_keys(batches):
+            around = part.column("around")
+            bare = around.is_null().to_numpy(zero_copy_only=False)
+            row, offset, string = _strings([a or b"" for a in around.to_pylist()], np.arange(len(bare))[~bare], np.zeros((~bare).sum(), np.int64),
+                                           part.column("count").to_numpy()[~bare], length)
+            start = part.column("start").to_numpy()[row] + offset
+            order = _rank(part.column(id)) + part.num_rows * part.column("batch").to_numpy().astype(np.int64)
+            later = _later_copies([string], order[row], start) if len(row) else np.zeros(0, bool)
+            row, start = row[later], start[later]
+            heads = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(start, prepend=-2) != 1))
+            rows = np.append(np.flatnonzero(bare), row[heads])
+            starts = np.append(part.column("start").to_numpy()[bare], start[heads])
+            counts = np.append(part.column("count").to_numpy()[bare], np.diff(np.append(heads, len(row))))
+            given = [part.column(name).take(pa.array(rows)) for name in (id, "batch")]
+            yield pa.RecordBatch.from_arrays([*given, pa.array(starts, pa.int32()), pa.array(counts, pa.int32())], names=schema.names)
+
+    return found.repartition("key").sortWithinPartitions("key").mapInArrow(work, schema)
+
+
+def _whole_keys(batches):
+    """Arrow batches that end where a key ends."""
+    rest = None
+    for batch in batches:
+        now = batch if rest is None else pa.concat_batches([rest, batch])
+        keys = now.column("key").to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+        if cut:
+            yield now.slice(0, cut)
+        rest = now.slice(cut)
+    if rest is not None and rest.num_rows:
+        yield rest
+
+
 @dataclass
 class SuffixLevels:
     """The suffix arrays of all batches so far, in levels of geometric size.
@@ -195,10 +250,10 @@ class SuffixLevels:
         near, equal = Window.partitionBy("digest"), Window.partitionBy("digest", "run")
         scan = self._merged(self.levels).withColumns({
             "mixed": F.min("run").over(near) != F.max("run").over(near), "newest": F.max("batch").over(near),
-            "copy": place != F.min(place).over(equal)})
+            "large": F.count("*").over(near) > LARGE, "copy": place != F.min(place).over(equal)})
         found = stored(scan.where(f"newest = {batch} and if(copy, batch = {batch}, mixed)").select(
-            id, "batch", "start", "count", "copy"), "suffix-matches")
-        later = self._compared(found.where("not copy"), place).where(f"batch = {batch}")
+            id, "batch", "start", "count", "digest", "large", "copy"), "suffix-matches")
+        later = self._compared(found.where("not copy")).where(f"batch = {batch}")
         spans = (array.where("digest is null").select(id, "start", "count")
                  .union(found.where("copy").select(id, "start", "count")).union(later.select(id, "start", "count")))
         self._settle()
@@ -211,9 +266,9 @@ class SuffixLevels:
             rows = rows.unionByName(level)
         return rows.repartition("digest").sortWithinPartitions("digest", "run")
 
-    def _compared(self, edges: DataFrame, place) -> DataFrame:
+    def _compared(self, edges: DataFrame) -> DataFrame:
         """The strings of the given runs that also start earlier."""
-        runs = edges.groupBy(self.id, "batch").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+        runs = edges.groupBy(self.id, "batch").agg(F.collect_list(F.struct("start", "count", "digest", "large")).alias("runs"))
         last = len(self.batches) - 1
         texts = self.batches[-1].join(runs.where(F.col("batch") == last), self.id)
         if last:
@@ -221,12 +276,7 @@ class SuffixLevels:
             for i, docs in enumerate(self.batches[1:last], 1):
                 old = old.unionByName(docs.withColumn("batch", F.lit(i)))
             texts = texts.unionByName(old.join(runs, [self.id, "batch"]))
-        strings = compared_strings(texts, self.length, self.id, self.text)
-        alone = F.xxhash64(self.id, "start")  # known copies need no company
-        same = Window.partitionBy("key")
-        return strings.withColumn("key", F.coalesce("string", alone)).withColumn(
-            "first", F.min(F.when(F.col("string").isNotNull(), place)).over(same)).where(
-            F.col("string").isNull() | (place != F.col("first")))
+        return later_strings(pieces(texts, self.length, self.id, self.text), self.length, self.id)
 
     def _settle(self) -> None:
         """Merge the newest levels while they are of about equal size."""

@@ -39,8 +39,9 @@ def run(spark, batches, length=100):
     return out, levels
 
 
-@pytest.mark.parametrize("length", [100, 40])
-def test_equals_brute_force(spark, length):
+@pytest.mark.parametrize("length, large", [(100, 5_000), (40, 5_000), (100, 3)])
+def test_equals_brute_force(spark, monkeypatch, length, large):
+    monkeypatch.setattr(suffixes, "LARGE", large)
     rows = made_rows(length, 60)
     found, _ = run(spark, [rows], length)
     expected = plain([(0, *r) for r in rows], length)
