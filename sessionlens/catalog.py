@@ -9,9 +9,6 @@ root (see :func:`sessionlens.session.work_dir`) and return what they wrote.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -286,25 +283,31 @@ def _scored_runs(spark: SparkSession, data_dir: str, value: str) -> DataFrame:
     return labels.attach_labels(known, tables.buy_log(spark, data_dir))
 
 
+def _every_run(spark: SparkSession, data_dir: str, measured: DataFrame, counts: list[str]) -> DataFrame:
+    """Add the runs that have no usable row, with 0 in the columns ``counts``."""
+    runs = tables.session_scores(spark, data_dir).select("run_id").distinct()
+    return runs.join(measured, "run_id", "left").fillna(0, counts)
+
+
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and accuracy of each model run's predictions."""
-    return evaluation.binary_metrics(_scored_runs(spark, data_dir, "prediction"), ["run_id"])
+    measured = evaluation.binary_metrics(_scored_runs(spark, data_dir, "prediction"), ["run_id"])
+    return _every_run(spark, data_dir, measured, ["precision", "recall", "f1", "accuracy"])
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC of each model run's scores."""
-    return evaluation.roc_auc(_scored_runs(spark, data_dir, "score"), ["run_id"])
-
+    measured = evaluation.roc_auc(_scored_runs(spark, data_dir, "score"), ["run_id"])
+    return _every_run(spark, data_dir, measured, ["positives", "negatives"])
 
 
 # ------------------------------------------------------------ exports, I/O
 
 
-def _run_root(spark: SparkSession, data_dir: str) -> str:
-    """A folder below the checkpoint root that is stable for one input folder,
-    where fitted models and tuning results are kept for reuse."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/sessionlens/runs/{digest}"
+def _run_root(spark: SparkSession) -> str:
+    """Where stored features, fitted models and search results are kept for
+    reuse, each under a fingerprint of the rows that it was made from."""
+    return f"{checkpoint_root(spark)}/sessionlens/runs"
 
 
 def write_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,8 +333,8 @@ def merge_item_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join separately computed f3, f6 and f7 tables on both keys."""
     keys = ["session_id", "item_id"]
     f3 = f3_item_clicks(spark, data_dir)
-    f6 = f6_sequent_clicks(spark, data_dir).repartition(7, "item_id")
-    f7 = f7_max_repeat_gap(spark, data_dir).repartition(5, "session_id")
+    f6 = f6_sequent_clicks(spark, data_dir)
+    f7 = f7_max_repeat_gap(spark, data_dir)
     return f3.join(f6, keys, "left").join(f7, keys, "left").select(*keys, "f3", "f6", "f7")
 
 
@@ -343,7 +346,7 @@ def session_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_or_compute_features(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
     """Session features from the store if a completed write exists, else computed and stored."""
-    root = f"{_run_root(spark, data_dir)}/session_features"
+    root = f"{_run_root(spark)}/session_features"
     return feature_store.load_or_compute_features(tables.click_log(spark, data_dir), root, refresh)
 
 
@@ -376,7 +379,7 @@ def click_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = ingest.parse_click_lines(lines)
     out = work_dir(spark, "click_ingest")
     ingest.write_ingest(parsed, out)
-    ingest.ingest_counts(lines, ingest.Parsed(spark.read.parquet(f"{out}/valid"),
+    ingest.ingest_counts(lines.where(F.col("log").isin("clicks", "test")), ingest.Parsed(spark.read.parquet(f"{out}/valid"),
                                               spark.read.parquet(f"{out}/quarantine"))) \
         .write.mode("errorifexists").json(f"{out}/counts")
     return spark.read.parquet(f"{out}/valid")
@@ -399,14 +402,14 @@ def _training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout precision, recall, F1, accuracy and AUC of the boosted-tree model."""
-    _, report = jobs.fitted_boosted_trees(_training(spark, data_dir), _run_root(spark, data_dir))
+    _, report = jobs.fitted_boosted_trees(_training(spark, data_dir), _run_root(spark))
     return report.select("precision", "recall", "f1", "accuracy", "auc")
 
 
 def predict_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability and 0/1 prediction of every validation session, with its label."""
     table = _training(spark, data_dir)
-    model, _ = jobs.fitted_boosted_trees(table, _run_root(spark, data_dir))
+    model, _ = jobs.fitted_boosted_trees(table, _run_root(spark))
     validation = models.with_split(table).where(F.col("split") == "validation").drop("split")
     return models.score(model, validation).select("session_id", "label", "probability", "prediction")
 
@@ -419,18 +422,18 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 4-fold AUC of each of the 77 forest candidates."""
-    return jobs.tuned_random_forest(_training(spark, data_dir), _run_root(spark, data_dir))
+    return jobs.tuned_random_forest(_training(spark, data_dir), _run_root(spark))
 
 
 def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 4-fold AUC of each of the 9 boosted-tree candidates."""
-    return jobs.tuned_boosted_trees(_training(spark, data_dir), _run_root(spark, data_dir))
+    return jobs.tuned_boosted_trees(_training(spark, data_dir), _run_root(spark))
 
 
 def best_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best candidate of each model family; each is refitted on all sessions and kept."""
     best = jobs.best_parameters(tune_random_forest(spark, data_dir), tune_boosted_trees(spark, data_dir))
-    jobs.keep_best_models(best, _training(spark, data_dir), _run_root(spark, data_dir))
+    jobs.keep_best_models(best, _training(spark, data_dir), _run_root(spark))
     return best
 
 
@@ -439,12 +442,12 @@ def purchase_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.purchase_prediction_job(
         tables.click_log(spark, data_dir), tables.buy_log(spark, data_dir),
         tables.test_click_log(spark, data_dir), work_dir(spark, "purchase_job"),
-        _run_root(spark, data_dir))
+        _run_root(spark))
 
 
 def score_unseen_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the fitted model to the test log and write its predictions."""
-    model, _ = jobs.fitted_boosted_trees(_training(spark, data_dir), _run_root(spark, data_dir))
+    model, _ = jobs.fitted_boosted_trees(_training(spark, data_dir), _run_root(spark))
     return jobs.score_unseen_sessions(model, tables.test_click_log(spark, data_dir),
                                       work_dir(spark, "scores"))
 
@@ -465,7 +468,7 @@ def head_partition_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best forest and boosted-tree candidates on a 25% session subset."""
     return jobs.model_selection_job(tables.click_log(spark, data_dir), tables.buy_log(spark, data_dir),
-                                    _run_root(spark, data_dir))
+                                    _run_root(spark))
 
 
 def item_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -477,3 +480,13 @@ def item_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
               .withColumn("bought", F.lit(1)))
     return (items.join(bought, ["session_id", "item_id"], "left")
             .withColumn("bought", F.coalesce(F.col("bought"), F.lit(0)).cast("int")))
+
+
+def hot_sessions(spark: SparkSession, data_dir: str, threshold: int = 100) -> DataFrame:
+    """Sessions with more clicks than ``threshold``, to watch crawler skew."""
+    return profile.hot_sessions(tables.click_log(spark, data_dir), threshold)
+
+
+def item_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicking, buying and converted sessions of every item."""
+    return profile.item_conversion_rates(tables.click_log(spark, data_dir), tables.buy_log(spark, data_dir))

@@ -156,8 +156,8 @@ BINARY_METRICS_SQL = _SCORED.format(value="prediction") + """
          count(*) filter (where label = 0 and prediction = 1) as fp,
          count(*) filter (where label = 1 and prediction = 0) as fn,
          count(*) filter (where label = prediction) as correct,
-         count(*) as n
-  from labelled group by run_id
+         count(label) as n
+  from (select distinct run_id from session_scores) left join labelled using (run_id) group by run_id
 ), m as (
   select run_id,
          coalesce(tp::double / nullif(tp + fp, 0), 0) as precision,
@@ -175,7 +175,7 @@ ROC_AUC_SQL = _SCORED.format(value="score") + """
   select run_id, score,
          count(*) filter (where label = 1) as pos,
          count(*) filter (where label = 0) as neg
-  from labelled group by run_id, score
+  from (select distinct run_id from session_scores) left join labelled using (run_id) group by run_id, score
 ), r as (
   select *, coalesce(sum(neg) over (partition by run_id order by score
                                     rows between unbounded preceding and 1 preceding), 0) as below
@@ -294,3 +294,17 @@ select i.session_id, i.item_id, f3, f6, f7, (b.item_id is not null)::int as boug
 from items i
 left join (select distinct session_id, item_id from buy_log) b using (session_id, item_id)
 """
+
+HOT_SESSIONS_SQL = """
+select session_id, count(*) as clicks, floor(date_diff('microsecond', min(ts), max(ts)) / 1000)::bigint as span_ms
+from click_log group by session_id having count(*) > 100
+"""
+
+ITEM_CONVERSION_RATES_SQL = """
+with c as (select distinct item_id, session_id from click_log), b as (select distinct item_id, session_id from buy_log)
+select item_id, count(c.session_id) as clicked_sessions, count(b.session_id) as bought_sessions,
+       count(*) filter (where c.session_id is not null and b.session_id is not null) as converted_sessions,
+       count(*) filter (where c.session_id is not null and b.session_id is not null)::double
+         / nullif(count(c.session_id), 0) as conversion_rate
+from c full join b using (item_id, session_id) group by item_id
+"""

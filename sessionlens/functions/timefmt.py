@@ -54,7 +54,7 @@ def format_log_ts(ts) -> Column:
 
 
 #: A log timestamp: date, time, one to six fraction digits, a literal Z.
-LOG_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\.(\d{1,6})Z$"
+LOG_TS_PATTERN = r"\A(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)\.(\d{1,6})Z\z"
 
 
 def parse_log_ts(text) -> Column:

@@ -45,7 +45,7 @@ def roc_auc(scored: DataFrame, group: list[str] | None = None, label: str = "lab
     counting one half.  Rows are reduced to (group, score) counts; the
     number of negatives below each score comes from bucket totals of the
     score order plus a running sum within the bucket, so no group is ever
-    sorted in a single task.  The sum is kept in integers and divided once.
+    sorted in a single task.  The sum is kept in exact decimals and divided once.
     Also returns ``positives`` and ``negatives``.
     """
     group = group or []
@@ -68,7 +68,7 @@ def roc_auc(scored: DataFrame, group: list[str] | None = None, label: str = "lab
     joined = within.join(bucket_offsets, [*group, "_b"])
     below = F.col("_neg_before_bucket") + F.col("_neg_before")
     totals = joined.groupBy(*group).agg(
-        F.sum(2 * F.col("_pos") * below + F.col("_pos") * F.col("_neg")).alias("_twice_wins"),
+        F.sum(F.col("_pos").cast("decimal(18,0)") * (2 * below + F.col("_neg")).cast("decimal(19,0)")).alias("_twice_wins"),
         F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("_twice_wins").cast("double")

@@ -9,15 +9,15 @@ Plan shape.  The usual case is one shuffle on ``session_id``, a sort on
 the item and session aggregates downstream reuse without another shuffle.
 
 Skew.  A session can hold a large share of all rows (crawlers click for
-months).  Sessions with more than ``rows_per_chunk`` rows are therefore cut
-into consecutive time chunks of about that many rows, and the window runs
-per ``(session_id, chunk)``, so one hot session spreads over many tasks.
+months).  Only sessions with more than ``rows_per_chunk`` rows take another
+way: their clicks are range-partitioned in session order, which cuts them
+into chunks of about equal size, bursts included, and the window runs per
+``(session_id, chunk)``, so one hot session spreads over many tasks.
 Only the first and last row of a chunk see a wrong neighbour; a summary of
 one row per chunk (its row count and edge rows) supplies the true
-neighbours and the position offset.  The number of hot sessions is below
-``rows / rows_per_chunk`` and the number of chunks below twice that, so
-both tables are small by construction; their actual sizes are checked
-before they are broadcast, with a shuffle join beyond the limit.
+neighbours and the position offset.  There are fewer hot sessions than
+``rows / rows_per_chunk`` and at most twice as many chunks; both numbers are
+checked before a table is broadcast, with a shuffle join beyond the limit.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.timefmt import elapsed_ms, elapsed_seconds
+from ..functions.timefmt import elapsed_ms
 from ..schemas import ITEM, SEQ, SESSION, TS
+from ..session import ensure_checkpoint_dir
 
 #: Rows of one session that one task orders at most before the session is split.
 DEFAULT_ROWS_PER_CHUNK = 1 << 22
@@ -40,27 +41,13 @@ def session_window(session: str = SESSION, ts: str = TS, seq: str = SEQ, *extra_
     return Window.partitionBy(session, *extra_keys).orderBy(ts, seq)
 
 
-def hot_session_stats(clicks: DataFrame, rows_per_chunk: int, session: str = SESSION,
-                      ts: str = TS, seq: str = SEQ) -> DataFrame:
-    """Sessions with more than ``rows_per_chunk`` rows, their span and chunk width.
+def sessions_to_split(clicks: DataFrame, rows_per_chunk: int, session: str = SESSION) -> DataFrame:
+    """Sessions with more than ``rows_per_chunk`` rows, and their rows ``_n``.
 
     The aggregate is partial before the shuffle, so even a session holding
     a third of all rows costs one row per map task.
     """
-    stats = (clicks.groupBy(session)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_t0"), F.max(ts).alias("_t1"),
-                  F.min(seq).alias("_s0"), F.max(seq).alias("_s1"))
-             .where(F.col("_n") > F.lit(rows_per_chunk)))
-    span_us = (elapsed_seconds("_t0", "_t1") * 1000000).cast("bigint") + F.lit(1)
-    width = F.greatest(F.lit(1).cast("bigint"),
-                       F.ceil(span_us * F.lit(rows_per_chunk) / F.col("_n")).cast("bigint"))
-    # A session whose clicks all share one time is ordered by line_no alone,
-    # so it is cut into line_no ranges instead.
-    seq_width = F.greatest(F.lit(1).cast("bigint"), F.ceil(
-        (F.col("_s1") - F.col("_s0") + 1) * F.lit(rows_per_chunk) / F.col("_n")).cast("bigint"))
-    one_instant = F.col("_t0") == F.col("_t1")
-    return stats.select(session, "_n", "_t0", "_s0", width.alias("_width"),
-                        F.when(one_instant, seq_width).alias("_seq_width"))
+    return clicks.groupBy(session).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_chunk)
 
 
 def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
@@ -80,12 +67,19 @@ def with_neighbours(clicks: DataFrame, *, session: str = SESSION, item: str = IT
     # No session can exceed rows_per_chunk when the whole input does not;
     # counting rows of a Parquet scan reads only the file footers.
     if rows_per_chunk is not None and clicks.count() > rows_per_chunk:
-        hot = hot_session_stats(clicks, rows_per_chunk, session, ts, seq)
-        # Bounded: each hot session has more than rows_per_chunk rows.
-        hot_rows = hot.limit(MAX_BROADCAST_ROWS + 1).collect()
-        if hot_rows:
-            return _with_neighbours_chunked(clicks, hot, hot_rows, session=session, item=item,
-                                            ts=ts, seq=seq, rows_per_chunk=rows_per_chunk)
+        hot = sessions_to_split(clicks, rows_per_chunk, session)
+        sessions, rows = hot.agg(F.count(F.lit(1)), F.sum("_n")).first()
+        if sessions:
+            chunks = -(-rows // rows_per_chunk) + 1
+            hot = _maybe_broadcast(hot.select(session), sessions)
+            names = {"session": session, "item": item, "ts": ts, "seq": seq}
+            rest = _neighbours(clicks.join(hot, session, "left_anti"), **names)
+            return rest.unionByName(_chunked_neighbours(
+                clicks.join(hot, session, "left_semi"), chunks, sessions + chunks, **names))
+    return _neighbours(clicks, session=session, item=item, ts=ts, seq=seq)
+
+
+def _neighbours(clicks: DataFrame, *, session: str, item: str, ts: str, seq: str) -> DataFrame:
     w = session_window(session, ts, seq)
     return clicks.select(
         "*",
@@ -96,56 +90,43 @@ def with_neighbours(clicks: DataFrame, *, session: str = SESSION, item: str = IT
     )
 
 
-def _with_neighbours_chunked(clicks: DataFrame, hot: DataFrame, hot_rows: list, *, session: str,
-                             item: str, ts: str, seq: str, rows_per_chunk: int) -> DataFrame:
-    spark = clicks.sparkSession
-    if len(hot_rows) <= MAX_BROADCAST_ROWS:
-        hot = F.broadcast(spark.createDataFrame(hot_rows, hot.schema))
+def _chunked_neighbours(clicks: DataFrame, chunks: int, summary_rows: int, *, session: str,
+                        item: str, ts: str, seq: str) -> DataFrame:
+    """Neighbours within hot sessions, whose clicks are cut into ``chunks`` ranges."""
     cols = clicks.columns
-    offset_us = (elapsed_seconds("_t0", ts) * 1000000).cast("bigint")
-    by_seq = F.floor((F.col(seq) - F.col("_s0")) / F.col("_seq_width")).cast("bigint")
-    by_time = F.floor(offset_us / F.col("_width")).cast("bigint")
-    tagged = (clicks.join(hot.select(session, "_t0", "_s0", "_width", "_seq_width"), session, "left")
-              .withColumn("_chunk", F.when(F.col("_seq_width").isNotNull(), by_seq)
-                          .when(F.col("_width").isNotNull(), by_time)
-                          .otherwise(F.lit(0).cast("bigint")))
-              .withColumn("_hot", F.col("_width").isNotNull())
-              .drop("_t0", "_s0", "_width", "_seq_width"))
+    ensure_checkpoint_dir(clicks.sparkSession)
+    # Range limits come from a sample; the checkpoint makes every later step see the same cut.
+    tagged = (clicks.repartitionByRange(chunks, session, ts, seq)
+              .withColumn("_chunk", F.spark_partition_id()).checkpoint())
 
     edge = F.struct(F.col(ts).alias("ts"), F.col(seq).alias("seq"), F.col(item).alias("item"))
-    summary = (tagged.where("_hot").groupBy(session, "_chunk")
-               .agg(F.count(F.lit(1)).alias("_rows"), F.min(edge).alias("_first"),
-                    F.max(edge).alias("_last")))
+    summary = tagged.groupBy(session, "_chunk").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(edge).alias("_first"), F.max(edge).alias("_last"))
     sw = Window.partitionBy(session).orderBy("_chunk")
-    summary = summary.select(
+    summary = _maybe_broadcast(summary.select(
         session, "_chunk",
         F.coalesce(F.sum("_rows").over(sw.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).cast("bigint").alias("_offset"),
         F.lag("_last").over(sw).alias("_prev_last"),
         F.lead("_first").over(sw).alias("_next_first"),
-    )
-    # A hot session of n rows has at most ceil(n / rows_per_chunk) + 1 chunks.
-    chunk_bound = sum(-(-r["_n"] // rows_per_chunk) + 1 for r in hot_rows)
-    summary = _maybe_broadcast(summary, chunk_bound)
+    ), summary_rows)
 
     w = session_window(session, ts, seq, "_chunk")
-    local = tagged.select(
+    joined = tagged.select(
         "*",
         F.row_number().over(w).cast("bigint").alias("_pos"),
         F.lag(item).over(w).alias("_lag_item"),
         F.lead(item).over(w).alias("_lead_item"),
         F.lag(ts).over(w).alias("_lag_ts"),
         F.lead(F.lit(True)).over(w).isNull().alias("_is_last"),
-    )
-    joined = local.join(summary, [session, "_chunk"], "left")
-    first_in_hot = F.col("_hot") & (F.col("_pos") == 1)
-    last_in_hot = F.col("_hot") & F.col("_is_last")
+    ).join(summary, [session, "_chunk"])
+    is_first = F.col("_pos") == 1
     return joined.select(
         *[F.col(c) for c in cols],
-        (F.col("_pos") + F.coalesce(F.col("_offset"), F.lit(0))).alias("position"),
-        F.when(first_in_hot, F.col("_prev_last.item")).otherwise(F.col("_lag_item")).alias("prev_item"),
-        F.when(last_in_hot, F.col("_next_first.item")).otherwise(F.col("_lead_item")).alias("next_item"),
-        F.when(first_in_hot, F.col("_prev_last.ts")).otherwise(F.col("_lag_ts")).alias("prev_ts"),
+        (F.col("_pos") + F.col("_offset")).alias("position"),
+        F.when(is_first, F.col("_prev_last.item")).otherwise(F.col("_lag_item")).alias("prev_item"),
+        F.when(F.col("_is_last"), F.col("_next_first.item")).otherwise(F.col("_lead_item")).alias("next_item"),
+        F.when(is_first, F.col("_prev_last.ts")).otherwise(F.col("_lag_ts")).alias("prev_ts"),
     )
 
 

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..schemas import ITEM, SESSION, SESSION_FEATURES
+from ..functions.timefmt import elapsed_ms
+from ..schemas import ITEM, SESSION, SESSION_FEATURES, TS
 from .features import item_click_counts
 
 QUANTILE_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -90,3 +91,25 @@ def ranked_session_items(clicks: DataFrame, session: str = SESSION, item: str =
 def session_keys(clicks: DataFrame, session: str = SESSION) -> DataFrame:
     """Distinct sessions in ascending order."""
     return clicks.select(session).distinct().orderBy(session)
+
+
+def hot_sessions(clicks: DataFrame, threshold: int = 100) -> DataFrame:
+    """Sessions with more than ``threshold`` clicks, their clicks and time span."""
+    return (clicks.groupBy(SESSION).agg(F.count(F.lit(1)).alias("clicks"), elapsed_ms(F.min(TS), F.max(TS)).alias("span_ms"))
+            .where(F.col("clicks") > threshold))
+
+
+def item_conversion_rates(clicks: DataFrame, buys: DataFrame) -> DataFrame:
+    """Per item: sessions that clicked it, bought it, and did both, and the share
+    of clicking sessions that bought; NULL if none clicked.
+
+    Both logs are reduced to one row per item and session before items are
+    counted, so an item that most sessions click costs no more than others.
+    """
+    pairs = (clicks.select(ITEM, SESSION, F.lit(1).alias("c"), F.lit(0).alias("b"))
+             .unionByName(buys.select(ITEM, SESSION, F.lit(0).alias("c"), F.lit(1).alias("b")))
+             .groupBy(ITEM, SESSION).agg(F.max("c").alias("c"), F.max("b").alias("b")))
+    counts = pairs.groupBy(ITEM).agg(
+        F.sum("c").alias("clicked_sessions"), F.sum("b").alias("bought_sessions"),
+        F.sum(F.col("c") * F.col("b")).alias("converted_sessions"))
+    return counts.withColumn("conversion_rate", F.try_divide("converted_sessions", "clicked_sessions"))

@@ -1,7 +1,7 @@
 """Session features kept in a store: reuse, recompute, and merge later clicks.
 
 ``load_or_compute_features`` returns stored features when a completed
-write exists and otherwise computes, stores and returns them.
+write was made from the same clicks, and otherwise computes, stores and returns them.
 
 ``FeatureStore`` keeps session features together with the clicks needed
 to recompute them.  Merging a batch of clicks recomputes only the
@@ -15,6 +15,8 @@ stored (same ``line_no``) are left out.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,14 +30,15 @@ BASE_TAG = "base"
 
 
 def load_or_compute_features(clicks: DataFrame, root: str, refresh: bool = False) -> DataFrame:
-    """Stored session features if a completed write exists (and not ``refresh``),
-    else features computed from ``clicks``, stored, and read back."""
+    """Session features of ``clicks``: stored ones if a completed write was made from
+    the same rows (and not ``refresh``), else computed, stored, and read back."""
     spark = clicks.sparkSession
+    tag = f"{FEATURES_TAG}-{hashlib.sha1(store.fingerprint(clicks).encode()).hexdigest()[:16]}"
     if not refresh:
-        path = store.latest_version(spark, root, FEATURES_TAG)
+        path = store.latest_version(spark, root, tag)
         if path is not None:
             return spark.read.parquet(path)
-    path = store.write_version(session_features(clicks), root, SESSION, tag=FEATURES_TAG)
+    path = store.write_version(session_features(clicks), root, SESSION, tag=tag)
     return spark.read.parquet(path)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import __version__
+from ..functions.timefmt import format_log_ts
 from ..operators import evaluation, labels, sampling
 from ..operators.features import item_features, session_features
 from ..schemas import SESSION
@@ -40,7 +41,7 @@ def fitted_boosted_trees(table: DataFrame, root: str,
     holdout report, fitted once and kept under ``root``."""
     spark = table.sparkSession
     params = params or models.BoostedTreesParams()
-    tag = "gbt-" + _key(asdict(params))
+    tag = "gbt-" + _key(store.fingerprint(table), asdict(params))
     path = None if refresh else store.latest_version(spark, root, tag)
     if path is None:
         model, report, _ = models.train_boosted_trees(table, params)
@@ -68,14 +69,14 @@ GBT_ROWS = "max_depth int, min_child_weight int, mean_auc double"
 
 def tuned_random_forest(table: DataFrame, root: str, parallelism: int = 8, key=None) -> DataFrame:
     """Mean cross-validated AUC of every forest candidate, computed once per ``key``."""
-    tag = "tune-rf-" + _key(key, models.RF_NUM_TREES_GRID, models.RF_MIN_SPLIT_GRID)
+    tag = "tune-rf-" + _key(store.fingerprint(table), key, models.RF_NUM_TREES_GRID, models.RF_MIN_SPLIT_GRID)
     return cached_rows(table.sparkSession, root, tag, RF_ROWS,
                        lambda: models.tune_random_forest(table, parallelism=parallelism))
 
 
 def tuned_boosted_trees(table: DataFrame, root: str, parallelism: int = 8, key=None) -> DataFrame:
     """Mean cross-validated AUC of every boosted-tree candidate, computed once per ``key``."""
-    tag = "tune-gbt-" + _key(key, models.GBT_DEPTH_GRID, models.GBT_MIN_CHILD_WEIGHT_GRID,
+    tag = "tune-gbt-" + _key(store.fingerprint(table), key, models.GBT_DEPTH_GRID, models.GBT_MIN_CHILD_WEIGHT_GRID,
                              asdict(models.BoostedTreesParams()))
     return cached_rows(table.sparkSession, root, tag, GBT_ROWS,
                        lambda: models.tune_boosted_trees(table, parallelism=parallelism))
@@ -99,10 +100,10 @@ def keep_best_models(best: DataFrame, table: DataFrame, root: str) -> dict[str,
     """Fit each family's best candidate on the whole table and keep it under
     ``root``; returns the model folder of each family."""
     spark = table.sparkSession
-    out = {}
+    out, source = {}, store.fingerprint(table)
     for r in best.collect():
         p = _params_of(r["params"])
-        tag = f"best-{r['model']}-" + _key(r["params"])
+        tag = f"best-{r['model']}-" + _key(source, r["params"])
         path = store.latest_version(spark, root, tag)
         if path is None:
             if r["model"] == "random_forest":
@@ -126,13 +127,13 @@ def purchase_prediction_job(clicks: DataFrame, buys: DataFrame, test_clicks: Dat
     """Build features and labels, fit boosted trees on 80%, report the 20%
     holdout, and predict every unseen test session.
 
-    Writes ``out/item_features`` (one CSV with a header), the session
-    feature store ``out/session_features`` (reused on a rerun unless
-    ``refresh``), ``out/metrics`` (four ``Name: value`` lines) and
-    ``out/predictions`` (one 0/1 per line in ascending session order).
+    Writes ``out/item_features`` (one CSV with a header), ``out/metrics`` (four
+    ``Name: value`` lines) and ``out/predictions`` (one 0/1 per line in ascending
+    session order).  Session features and the model are kept below ``model_root``
+    and reused when the job runs again on the same logs, unless ``refresh``.
     """
     exports.write_item_features(item_features(clicks), f"{out}/item_features")
-    features = load_or_compute_features(clicks, f"{out}/session_features", refresh)
+    features = load_or_compute_features(clicks, f"{model_root}/session_features", refresh)
     table = labels.training_table(features, buys)
     model, report = fitted_boosted_trees(table, model_root, params, refresh)
     exports.write_metrics(report.withColumn("run_id", F.lit("holdout")), f"{out}/metrics")
@@ -204,8 +205,9 @@ def head_partition_job(clicks: DataFrame, buys: DataFrame, out: str, frac: float
     for name, log in (("clicks", clicks), ("buys", buys)):
         cut = sampling.head_partition_indexed(log, frac)
         cols = ["row_index"] + [c for c in log.columns if c != "line_no"]
-        cut.select(*cols).write.mode("errorifexists").options(header=True, nullValue="NA").csv(
-            f"{out}/{name}")
+        cut.select(*cols).withColumn("ts", format_log_ts("ts")).write.mode("errorifexists").options(
+            header=True, nullValue="NA", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+            escape='"').csv(f"{out}/{name}")
         row = [F.lit(name).alias("log")]
         for c in HEAD_COLUMNS:
             row.append(F.col(c) if c in cut.columns else F.lit(None).alias(c))

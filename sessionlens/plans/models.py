@@ -13,7 +13,7 @@ per node, since one row adds at most 0.25 of logistic-loss hessian.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -178,16 +178,41 @@ def _cross_validate(table: DataFrame, estimator, grid, parallelism: int) -> list
 
 def tune_random_forest(table: DataFrame, num_trees=RF_NUM_TREES_GRID, min_split=RF_MIN_SPLIT_GRID,
                        parallelism: int = 4, base: RandomForestParams | None = None):
-    """Mean 4-fold AUC of every (num_trees, min_split) candidate, in grid order."""
+    """Mean 4-fold AUC of every (num_trees, min_split) candidate, in grid order.
+
+    The first n trees of a forest are a forest of n trees, so one fit per
+    ``min_split`` and fold serves every ``num_trees``.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     ensure_checkpoint_dir(table.sparkSession)
-    base = base or RandomForestParams()
-    rf = base.estimator()
-    grid = (ParamGridBuilder().addGrid(rf.numTrees, list(num_trees))
-            .addGrid(rf.minInstancesPerNode, [max(1, s // 2) for s in min_split]).build())
     weighted = evaluation.balanced_class_weights(table)
-    means = _cross_validate(weighted, rf, grid, parallelism)
-    pairs = [(t, s) for t in num_trees for s in min_split]
-    return [(int(t), int(s), float(m)) for (t, s), m in zip(pairs, means)]
+    data = model_input(weighted.join(kfold_assignment(table), SESSION)).select(
+        FEATURES_COL, "label", "weight", "fold").checkpoint()
+
+    def one(task):
+        split, fold = task
+        params = replace(base or RandomForestParams(), num_trees=max(num_trees), min_split=split)
+        forest = params.estimator().fit(data.where(F.col("fold") != fold))
+        return {(n, split): auc for n, auc in _auc_by_size(forest, data.where(F.col("fold") == fold), num_trees)}
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(one, [(s, f) for s in min_split for f in range(4)]))
+    return [(int(n), int(s), sum(r.get((n, s), 0.0) for r in results) / 4) for n in num_trees for s in min_split]
+
+
+def _auc_by_size(forest, test: DataFrame, sizes) -> list[tuple[int, float]]:
+    """AUC of the forests that the first n trees of ``forest`` make, for each n."""
+    votes = test.select("label", FEATURES_COL)
+    for i, tree in enumerate(forest.trees):
+        tree = tree.copy({tree.rawPredictionCol: "", tree.predictionCol: "", tree.probabilityCol: f"_p{i}"})
+        votes = tree.transform(votes)
+    share = [vector_to_array(F.col(f"_p{i}"))[1] for i in range(len(forest.trees))]
+    rows = votes.select("label", F.array(*share).alias("share")).select(
+        "label", F.explode(F.array(*[F.lit(n) for n in sizes])).alias("size"), "share")
+    total = F.aggregate(F.slice("share", F.lit(1), F.col("size")), F.lit(0.0), lambda a, b: a + b)
+    scored = rows.select("label", "size", (total / F.col("size")).alias("score"))
+    return [(r["size"], r["auc"]) for r in evaluation.roc_auc(scored, ["size"]).collect()]
 
 
 def tune_boosted_trees(table: DataFrame, depths=GBT_DEPTH_GRID,

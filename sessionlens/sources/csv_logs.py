@@ -25,14 +25,16 @@ def _text_schema(schema: T.StructType) -> T.StructType:
 
 
 def read_event_log(spark: SparkSession, path, schema: T.StructType,
-                   keys=("session_id", "ts", "item_id")) -> DataFrame:
+                   keys=("session_id", "ts", "item_id"), multi_line: bool = False) -> DataFrame:
     """Scan a headerless CSV log with a fixed schema.
 
     ``NA`` and the empty field are NULL; other text (``NULL``, ``NaN``) is
     kept.  A NULL or unparsable key field raises when the row is read.
+    ``multi_line`` is for files whose quoted text may hold line breaks; such
+    files cannot be split, so each is read by one task.
     """
     raw = (spark.read.schema(_text_schema(schema))
-           .options(header=False, nullValue=NULL_TEXT, mode="FAILFAST", quote='"', escape='"',
+           .options(header=False, nullValue=NULL_TEXT, mode="FAILFAST", quote='"', escape='"', multiLine=multi_line,
                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
            .csv(path))
     bad_ts = F.col("ts").isNotNull() & parse_log_ts("ts").isNull()
@@ -43,8 +45,8 @@ def read_event_log(spark: SparkSession, path, schema: T.StructType,
          if c in keys else F.col(c)) for c in parsed.columns])
 
 
-def read_clicks(spark: SparkSession, path) -> DataFrame:
-    return read_event_log(spark, path, CLICK_SCHEMA)
+def read_clicks(spark: SparkSession, path, multi_line: bool = False) -> DataFrame:
+    return read_event_log(spark, path, CLICK_SCHEMA, multi_line=multi_line)
 
 
 def read_buys(spark: SparkSession, path) -> DataFrame:

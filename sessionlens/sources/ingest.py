@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timefmt import parse_log_ts
 
-_INT = r"^[+-]?[0-9]+$"
+_INT = r"\A[+-]?[0-9]+\z"
 
 
 def _cleaned(lines: DataFrame) -> DataFrame:
@@ -99,11 +99,12 @@ def parse_buy_lines(lines: DataFrame) -> Parsed:
 
 
 def ingest_counts(lines: DataFrame, parsed: Parsed) -> DataFrame:
-    """One row: lines read (non-empty), valid and quarantined."""
-    return (parsed.valid.select(F.lit(1).alias("v"), F.lit(0).alias("q"))
-            .unionByName(parsed.quarantine.select(F.lit(0).alias("v"), F.lit(1).alias("q")))
-            .agg(F.count(F.lit(1)).alias("read"), F.sum("v").cast("bigint").alias("valid"),
-                 F.sum("q").cast("bigint").alias("quarantined")))
+    """One row: non-empty ``lines``, valid and quarantined rows, each counted on its own,
+    so that a lost line shows."""
+    parts = {"read": _cleaned(lines), "valid": parsed.valid, "quarantined": parsed.quarantine}
+    kinds = [df.select(F.lit(name).alias("kind")) for name, df in parts.items()]
+    return kinds[0].unionByName(kinds[1]).unionByName(kinds[2]).agg(
+        *[F.count_if(F.col("kind") == name).alias(name) for name in parts])
 
 
 def write_ingest(parsed: Parsed, path: str) -> None:

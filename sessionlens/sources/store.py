@@ -105,3 +105,11 @@ def committed_records(spark: SparkSession, root: str, tags: tuple[str, ...]) ->
         return []
     return (commits.where(F.col("tag").isin(*tags)).distinct()
             .orderBy("seq", "version").collect())
+
+
+def fingerprint(df: DataFrame) -> str:
+    """A key of a table's rows, whatever their order: equal rows give equal keys."""
+    names = sorted(df.columns)
+    total = F.sum(F.xxhash64(*names).cast("decimal(38,0)"))
+    rows, content = df.agg(F.count(F.lit(1)), total).first()
+    return f"{rows}-{content or 0}-{'-'.join(names)}"

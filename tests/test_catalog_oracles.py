@@ -20,7 +20,7 @@ CHECKED = [
     "head_partition", "write_event_log", "write_item_features", "read_item_features",
     "merge_item_features", "session_feature_store", "load_or_compute_features",
     "session_feature_upsert", "write_metrics", "write_predictions", "click_log_ingest",
-    "buy_log_ingest", "item_training_table",
+    "buy_log_ingest", "item_training_table", "hot_sessions", "item_conversion_rates",
 ]
 ORDERED = {"session_keys", "feature_distribution"}
 

@@ -55,3 +55,17 @@ def test_training_table_matches_by_key(spark):
     from sessionlens.operators.features import session_features
     t = {r["session_id"]: r["label"] for r in labels.training_table(session_features(clicks), buys).collect()}
     assert t == {5: 1, 10: 0, 15: 0, 20: 0, 25: 1, 30: 0}
+
+
+def test_runs_without_usable_rows_are_reported(spark, scratch):
+    from sessionlens import catalog
+    golden_clicks(spark).write.parquet(f"{scratch}/click_log.parquet")
+    spark.createDataFrame([(5,)], "session_id long").write.parquet(f"{scratch}/buy_log.parquet")
+    spark.createDataFrame([("a", 5, 0.9, 1), ("a", 10, 0.1, 0), ("b", 5, None, None), ("c", -1, 0.5, 1)],
+                          "run_id string, session_id long, score double, prediction int").write.parquet(
+        f"{scratch}/session_scores.parquet")
+    metrics = {r["run_id"]: tuple(r)[1:] for r in catalog.binary_metrics(spark, scratch).collect()}
+    assert metrics["b"] == metrics["c"] == (0, 0, 0, 0) and metrics["a"] == (1, 1, 1, 1)
+    aucs = {r["run_id"]: tuple(r)[1:] for r in catalog.roc_auc(spark, scratch).collect()}
+    assert aucs == {"a": (1.0, 1, 1), "b": (None, 0, 0), "c": (None, 0, 0)}
+    assert catalog.write_metrics(spark, scratch).count() == 12

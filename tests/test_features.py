@@ -92,3 +92,18 @@ def test_split_session_clicked_at_one_instant(spark):
     cols = ["line_no", "position", "is_repeat", "in_run", "gap_ms"]
     plain = _rows(click_annotations(clicks, rows_per_chunk=None), cols)
     assert _rows(click_annotations(clicks, rows_per_chunk=3), cols) == plain
+
+
+def test_split_session_over_years_and_in_a_burst(spark):
+    from datetime import datetime, timedelta
+
+    from .fixtures import CLICK_ROWS_SCHEMA
+    start = datetime(1900, 1, 1)
+    spread = [(7, start + timedelta(days=36 * i), i % 5 // 2, None, i * 2**40) for i in range(2000)]
+    burst = [(8, start + timedelta(days=0 if i < 1900 else i), i % 3, None, -i) for i in range(2000)]
+    rest = [(i, start, 1, None, 2**50 + i) for i in range(100, 400)]
+    clicks = spark.createDataFrame(spread + burst + rest, CLICK_ROWS_SCHEMA)
+    cols = ["line_no", "position", "is_repeat", "in_run", "gap_ms"]
+    plain = _rows(click_annotations(clicks, rows_per_chunk=None), cols)
+    assert _rows(click_annotations(clicks, rows_per_chunk=1600), cols) == plain
+    assert _rows(click_annotations(clicks, rows_per_chunk=100), cols) == plain

@@ -110,9 +110,10 @@ def test_load_or_compute(spark, scratch):
     root = os.path.join(scratch, "fs")
     first = load_or_compute_features(clicks, root)
     other = clicks.where("session_id = 5")
-    reused = load_or_compute_features(other, root)
-    assert reused.count() == first.count() == 6
-    assert load_or_compute_features(other, root, refresh=True).count() == 1
+    assert first.count() == 6 and load_or_compute_features(other, root).count() == 1
+    stored = load_or_compute_features(clicks.orderBy("item_id"), root)
+    assert stored.inputFiles() == first.inputFiles()
+    assert load_or_compute_features(clicks, root, refresh=True).inputFiles() != first.inputFiles()
 
 
 def test_feature_upsert_equals_full(spark, scratch):
@@ -149,13 +150,33 @@ def test_ingest_quarantine(spark):
     assert sorted(valid) == [2, 7, 8]
     assert valid[7]["category"] is None and valid[8]["category"] == "NULL"
     assert sorted(r["line_no"] for r in p.quarantine.collect()) == [1, 4, 5, 6, 9]
-    counts = ingest.ingest_counts(df, p).collect()[0]
+    counts = ingest.ingest_counts(df.where("log = 'clicks'"), p).collect()[0]
     assert (counts["read"], counts["valid"], counts["quarantined"]) == (8, 3, 5)
     b = ingest.parse_buy_lines(df)
     assert [r["line_no"] for r in b.valid.collect()] == [1]
     assert sorted(r["reason"] for r in b.quarantine.collect()) == ["bad price", "empty field"]
 
 
+def test_ingest_takes_whole_fields_only(spark):
+    # Made-up lines: a second carriage return, and a second that no clock shows.
+    lines = [(1, "5,2014-04-07T17:13:46.1Z,7,100,2\r"), (2, "5,2014-04-07T17:13:46.1Z,7,100,2\r\r"),
+             (3, "5\r,2014-04-07T17:13:46.1Z,7,100,2"), (4, "5,2014-04-07T17:13:60.0Z,7,100,2"),
+             (5, "5,2014-04-07T17:13:46.1Z\r,7,100,2")]
+    df = spark.createDataFrame([("b.dat", n, "buys", line) for n, line in lines],
+                               "file_name string, line_no long, log string, line string")
+    p = ingest.parse_buy_lines(df)
+    assert [r["line_no"] for r in p.valid.collect()] == [1] and p.quarantine.count() == 4
+
+
+def test_written_log_reads_back_with_line_breaks(spark, scratch):
+    rows = golden_clicks(spark).limit(3).withColumn("category", F.lit(' a\n"b", '))
+    path = os.path.join(scratch, "breaks")
+    csv_logs.write_clicks(rows, path)
+    back = csv_logs.read_clicks(spark, path, multi_line=True)
+    same = rows.select(back.columns)
+    assert same.exceptAll(back).count() == 0 and back.count() == 3
+
+
 def test_read_inferred_keeps_ts_text(spark, scratch):
     path = os.path.join(scratch, "raw")
     spark.createDataFrame([("5,2014-04-07T17:13:46.713Z,214530776,0",),
