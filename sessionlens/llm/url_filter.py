@@ -24,6 +24,8 @@ LINK = r"""(?i)<a\s[^>]*?\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 PASSED_ON, STEPS = 0.7, 10
 #: A host is blocked if this share of what reaches it is distrust.
 BLOCK_SHARE = 0.75
+#: Blocked hosts that are broadcast at most, about 100 bytes each.
+BROADCAST_HOSTS = 500_000
 
 
 def host_of(url: Column) -> Column:
@@ -106,6 +108,10 @@ def judged(pages: DataFrame, allow: list[str], block: list[str], url: str = "url
     hosts = spread(seeds, host_edges(own, "_html"))
     blocked = hosts.where(F.col("distrust") > BLOCK_SHARE * (F.col("trust") + F.col("distrust"))).select(
         "host", F.lit("block").alias("_host_verdict"))
+    blocked = blocked.checkpoint()
+    # A page table can be mostly one host: with a small list of hosts, its pages stay where they are.
+    if blocked.count() <= BROADCAST_HOSTS:
+        blocked = F.broadcast(blocked)
     return own.drop("_html").join(blocked, "host", "left").select(
         *[F.col(f"given_{c}").alias(c) for c in kept], "host", "path", "rule",
         F.coalesce("verdict", "_host_verdict", F.lit("allow")).alias("verdict"))
