@@ -28,6 +28,8 @@ from sessionlens.llm.texts import LOWER, explode_texts, stored
 SEGMENT_BITS = 1 << 20
 #: Bits per entry and probes per lookup: about 0.3% false hits.
 ENTRY_BITS, PROBES = 12, 6
+#: Keys whose bit positions are in memory at a time.
+PROBED_KEYS = 1 << 16
 #: Size bound of the filter: 64 MB.
 MAX_SEGMENTS = 512
 #: Tokens whose exact counts are broadcast.
@@ -93,6 +95,8 @@ class Filter:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Rounded counts: the middle of the level's range, 0 for n-grams not held."""
+        if len(keys) > PROBED_KEYS:
+            return np.concatenate([self.counts(keys[i:i + PROBED_KEYS]) for i in range(0, len(keys), PROBED_KEYS)])
         found = np.zeros(len(keys), np.int64)
         left = np.arange(len(keys))
         at = 1
