@@ -301,6 +301,21 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return _every_run(spark, data_dir, measured, ["positives", "negatives"])
 
 
+def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of each model run at every score as the threshold."""
+    return evaluation.threshold_metrics(_scored_runs(spark, data_dir, "score"), ["run_id"])
+
+
+def feature_label_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions and share of buyers per feature and value decile."""
+    return profile.feature_label_rates(training_table(spark, data_dir))
+
+
+def feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of each feature's distribution between training and unseen sessions."""
+    return profile.feature_shift(session_features(spark, data_dir), test_session_features(spark, data_dir))
+
+
 # ------------------------------------------------------------ exports, I/O
 
 

@@ -308,3 +308,43 @@ select item_id, count(c.session_id) as clicked_sessions, count(b.session_id) as
          / nullif(count(c.session_id), 0) as conversion_rate
 from c full join b using (item_id, session_id) group by item_id
 """
+
+THRESHOLD_METRICS_SQL = _SCORED.format(value="score") + """
+, u as (select * from labelled where not isnan(score)), t as (
+  select run_id, score as threshold,
+         sum(count(*)) over w as predicted, sum(sum(label)) over w as hits,
+         sum(sum(label)) over (partition by run_id) as actual
+  from u group by run_id, score window w as (partition by run_id order by score desc)
+)
+select run_id, threshold, predicted::bigint as predicted, hits::double / predicted as precision,
+       coalesce(hits::double / nullif(actual, 0), 0) as recall, 2.0 * hits / (predicted + actual) as f1
+from t
+"""
+
+_LONG = "select '{c}' as feature, {c}::double as value{more} from {table}"
+_FEATURES = ("p1", "p2", "p3", "p4", "p5", "p6", "p10", "p11")
+
+FEATURE_LABEL_RATES_SQL = "with t as (" + TRAINING_TABLE_SQL + "), l as (" + " union all ".join(
+    _LONG.format(c=c, more=", label", table="t") for c in _FEATURES) + """
+), d as (
+  select *, case when value is not null then
+      1 + 10 * (rank() over (partition by feature order by value nulls last) - 1)
+        // (count(value) over (partition by feature)) end::int as decile
+  from l
+)
+select feature, decile, min(value) as min_value, max(value) as max_value, count(*) as sessions, avg(label) as buy_share
+from d group by feature, decile
+"""
+
+FEATURE_SHIFT_SQL = ("with a as (" + SESSION_FEATURES_SQL + "), b as (" + TEST_SESSION_FEATURES_SQL + "), l as ("
+                     + " union all ".join(_LONG.format(c=c, more=f", {x} as a, {1 - x} as b", table="ba"[x])
+                                          for c in _FEATURES for x in (0, 1)) + """
+), s as (
+  select feature, sum(a) over w / sum(a) over f as share_a, sum(b) over w / sum(b) over f as share_b
+  from l where value is not null
+  window w as (partition by feature order by value), f as (partition by feature)
+), d as (select feature, max(abs(share_a - share_b)) as distance from s group by feature)
+select feature, count(value) filter (where a = 1) / sum(a) as train_defined,
+       count(value) filter (where b = 1) / sum(b) as test_defined, any_value(distance) as distance
+from l left join d using (feature) group by feature
+""")

@@ -21,8 +21,3 @@ def seeded_hash(key, seed: int) -> Column:
 def unit_uniform(key, seed: int) -> Column:
     """A value in [0, 1) that is uniform over keys and fixed by ``seed``."""
     return F.pmod(seeded_hash(key, seed), F.lit(1 << 53)).cast("double") / F.lit(_TWO_53)
-
-
-def hash_bucket(h: Column, bits: int) -> Column:
-    """The top ``bits`` of a signed 64-bit hash; monotone in the hash."""
-    return F.shiftright(h, 64 - bits)

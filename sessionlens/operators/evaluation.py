@@ -11,9 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import SESSION
-
-#: Buckets of the score order used to rank scores without one global sort.
-SCORE_BUCKETS = 4096
+from .ranges import running_totals
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -42,31 +40,15 @@ def roc_auc(scored: DataFrame, group: list[str] | None = None, label: str = "lab
     """Exact, tie-aware area under the ROC curve per group.
 
     AUC is the chance that a positive row outscores a negative row, ties
-    counting one half.  Rows are reduced to (group, score) counts; the
-    number of negatives below each score comes from bucket totals of the
-    score order plus a running sum within the bucket, so no group is ever
-    sorted in a single task.  The sum is kept in exact decimals and divided once.
-    Also returns ``positives`` and ``negatives``.
+    counting one half.  Rows are reduced to (group, score) counts before the
+    negatives below each score are summed up.  The sum is kept in exact decimals
+    and divided once.  Also returns ``positives`` and ``negatives``.
     """
     group = group or []
-    s = F.col(score).cast("double")
-    bucket = F.floor(F.least(F.greatest(s, F.lit(0.0)), F.lit(1.0)) * SCORE_BUCKETS).cast("int")
-    per_score = (scored.select(*group, s.alias("_s"), bucket.alias("_b"),
-                               (F.col(label) == 1).alias("_y"))
-                 .groupBy(*group, "_b", "_s")
-                 .agg(F.count(F.when(F.col("_y"), 1)).alias("_pos"), F.count(F.when(~F.col("_y"), 1)).alias("_neg")))
-    per_bucket = per_score.groupBy(*group, "_b").agg(F.sum("_neg").alias("_bneg"))
-    bw = Window.partitionBy(*group).orderBy("_b") if group else Window.orderBy("_b")
-    bucket_offsets = per_bucket.select(
-        *group, "_b",
-        F.coalesce(F.sum("_bneg").over(bw.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_neg_before_bucket"))
-    sw = Window.partitionBy(*group, "_b").orderBy("_s")
-    within = per_score.withColumn(
-        "_neg_before", F.coalesce(F.sum("_neg").over(sw.rowsBetween(Window.unboundedPreceding, -1)),
-                                  F.lit(0)))
-    joined = within.join(bucket_offsets, [*group, "_b"])
-    below = F.col("_neg_before_bucket") + F.col("_neg_before")
+    per_score = scored.groupBy(*group, F.col(score).cast("double").alias("_s")).agg(
+        F.count(F.when(F.col(label) == 1, 1)).alias("_pos"), F.count(F.when(F.col(label) != 1, 1)).alias("_neg"))
+    joined = running_totals(per_score, group, "_s", ["_neg"])
+    below = F.col("_neg_below")
     totals = joined.groupBy(*group).agg(
         F.sum(F.col("_pos").cast("decimal(18,0)") * (2 * below + F.col("_neg")).cast("decimal(19,0)")).alias("_twice_wins"),
         F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"))
@@ -77,6 +59,23 @@ def roc_auc(scored: DataFrame, group: list[str] | None = None, label: str = "lab
                          F.col("negatives").cast("bigint"))
 
 
+def threshold_metrics(scored: DataFrame, group: list[str], label: str = "label", score: str = "score") -> DataFrame:
+    """Precision, recall and F1 of each group at every score as the threshold
+    from which rows are predicted to be of class 1.  Null and NaN scores are left out."""
+    s = F.col(score).cast("double")
+    rows = scored.where(s.isNotNull() & ~F.isnan(s))
+    # Totals run over falling scores: all rows at or above the threshold are predicted.
+    counts = rows.groupBy(*group, (-s).alias("_falling")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col(label) == 1, 1)).alias("_pos"))
+    actual = rows.groupBy(*group).agg(F.count(F.when(F.col(label) == 1, 1)).alias("_actual"))
+    found = running_totals(counts, group, "_falling", ["_n", "_pos"]).join(actual, group)
+    predicted, hits = F.col("_n_below") + F.col("_n"), F.col("_pos_below") + F.col("_pos")
+    return found.select(
+        *group, (F.lit(0.0) - F.col("_falling")).alias("threshold"), predicted.alias("predicted"),
+        _ratio(hits, predicted).alias("precision"), _ratio(hits, F.col("_actual")).alias("recall"),
+        _ratio(2 * hits, predicted + F.col("_actual")).alias("f1"))
+
+
 def balanced_class_weights(labelled: DataFrame, label: str = "label",
                            session: str = SESSION) -> DataFrame:
     """``weight = n / (2 * n_c)``, with n_c the rows of the row's class.

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from ..functions.timefmt import elapsed_ms
 from ..schemas import ITEM, SESSION, SESSION_FEATURES, TS
 from .features import item_click_counts
+from .ranges import running_totals
 
 QUANTILE_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
-def _long_form(features: DataFrame, names: Sequence[str]) -> DataFrame:
-    """(feature index, feature, value as double) per session and feature."""
+def _long_form(features: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """(feature index, feature, value as double) per session and feature, and the columns ``keep``."""
     pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(n).alias("feature"),
                                F.col(n).cast("double").alias("value"))
                       for i, n in enumerate(names)])
-    return features.select(F.inline(pairs))
+    return features.select(*keep, F.inline(pairs))
 
 
 def feature_distribution(features: DataFrame, names: Sequence[str] = SESSION_FEATURES) -> DataFrame:
@@ -55,6 +56,47 @@ def feature_quantiles(features: DataFrame, names: Sequence[str] = SESSION_FEATUR
             .orderBy("i", "j").drop("i", "j"))
 
 
+def feature_label_rates(table: DataFrame, names: Sequence[str] = SESSION_FEATURES, label: str = "label") -> DataFrame:
+    """Sessions and the share of buyers per feature and decile of its values.
+
+    A value's decile follows from the share of defined values that are smaller,
+    so equal values stay together; undefined values have decile NULL.
+    """
+    counts = _long_form(table, names, [label]).groupBy("feature", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(label).alias("buyers"))
+    defined = counts.where("value is not null")
+    total = defined.groupBy("feature").agg(F.sum("n").alias("total"))
+    placed = running_totals(defined, ["feature"], "value", ["n"]).join(F.broadcast(total), "feature").select(
+        "feature", F.expr("cast(1 + 10 * n_below div total as int)").alias("decile"), "value", "n", "buyers")
+    undefined = counts.where("value is null").select("feature", F.lit(None).cast("int").alias("decile"), "value", "n", "buyers")
+    return placed.unionByName(undefined).groupBy("feature", "decile").agg(
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"), F.sum("n").alias("sessions"),
+        (F.sum("buyers") / F.sum("n")).alias("buy_share"))
+
+
+def feature_shift(train: DataFrame, test: DataFrame, names: Sequence[str] = SESSION_FEATURES) -> DataFrame:
+    """How far each feature's distribution differs between two sets of sessions.
+
+    ``distance`` is the largest difference between the two cumulative shares
+    (the two-sample Kolmogorov-Smirnov statistic) over defined values.
+    """
+    sides = _long_form(train, names).withColumn("a", F.lit(1)).withColumn("b", F.lit(0)).unionByName(
+        _long_form(test, names).withColumn("a", F.lit(0)).withColumn("b", F.lit(1)))
+    counts = sides.groupBy("feature", "value").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    known = F.col("value").isNotNull()
+    totals = counts.groupBy("feature").agg(
+        F.sum("a").alias("all_a"), F.sum("b").alias("all_b"),
+        F.sum(F.when(known, F.col("a"))).alias("total_a"), F.sum(F.when(known, F.col("b"))).alias("total_b"))
+    up_to = lambda side: F.try_divide(F.col(f"{side}_below") + F.col(side), F.col(f"total_{side}"))
+    distances = (running_totals(counts.where(known), ["feature"], "value", ["a", "b"])
+                 .join(F.broadcast(totals), "feature")
+                 .groupBy("feature").agg(F.max(F.abs(up_to("a") - up_to("b"))).alias("distance")))
+    share = lambda side: F.try_divide(F.coalesce(f"total_{side}", F.lit(0)), F.col(f"all_{side}"))
+    every = train.sparkSession.createDataFrame([(n,) for n in names], "feature string")
+    return every.join(totals, "feature", "left").join(distances, "feature", "left").select(
+        "feature", share("a").alias("train_defined"), share("b").alias("test_defined"), "distance")
+
+
 def approx_distinct_sessions(logs: dict[str, DataFrame], session: str = SESSION,
                              rsd: float = 0.01) -> DataFrame:
     """Approximate distinct sessions of each named log (HyperLogLog++)."""

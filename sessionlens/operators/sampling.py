@@ -1,145 +1,65 @@
 """Reproducible samples of whole sessions, head partitions, splits and folds.
 
-Exact sizes need an exact global rank, and ``row_number()`` over a window
-without a partition would put every row in one task.  ``global_rank``
-instead cuts the order into buckets by a key that is monotone in the order
-(the top bits of a hash, or a range of ``line_no``), numbers rows within
-each bucket, and adds the number of rows in all earlier buckets.  The
-bucket counts are one small table (a few thousand rows); totals are scalar
-subqueries, so the whole plan stays lazy and distributed.
-
-Draws rank sessions by a seeded 64-bit hash, so they depend only on the
-seed and the set of sessions, never on row order or partitioning, and
-every session has the same chance.  Sampling, the holdout split and the
+Draws take the sessions with the smallest seeded 64-bit hashes, so they depend
+only on the seed and the set of sessions, never on row order or partitioning,
+and every session has the same chance.  The hash of the last drawn session is
+found first; the draw is then a filter on the hash.  Session ids are whole
+numbers, for which the hash is one to one.  Sampling, the holdout split and the
 folds use different seeds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.hashing import hash_bucket, seeded_hash, unit_uniform
+from ..functions.hashing import seeded_hash, unit_uniform
 from ..schemas import SEQ, SESSION
-
-#: Buckets of the hash order: 2**RANK_BITS.
-RANK_BITS = 12
-#: Buckets of a line-number order.
-LINE_BUCKETS = 4096
+from .ranges import global_rank, nth_smallest
 
 SAMPLE_SEED = 17
 SPLIT_SEED = 2015
 FOLD_SEED = 42
 
 
-def global_rank(df: DataFrame, bucket: Column, order: list[Column | str],
-                rank_col: str = "rank") -> DataFrame:
-    """Add a 1-based rank over the whole table in ``order``.
-
-    ``bucket`` must be non-decreasing in ``order``; ties of ``order`` are
-    numbered in an arbitrary but fixed way within the bucket.  Also adds
-    ``_total``, the number of rows.
-    """
-    b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # At most a few thousand bucket rows: one small window over all of them.
-    cw = Window.orderBy("_bucket")
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(cw.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy(F.lit(0))).alias("_total"))
-    w = Window.partitionBy("_bucket").orderBy(*order)
-    ranked = b.withColumn("_rn", F.row_number().over(w))
-    return (ranked.join(F.broadcast(offsets), "_bucket")
-            .withColumn(rank_col, (F.col("_offset") + F.col("_rn")).cast("bigint"))
-            .drop("_bucket", "_rn", "_offset"))
-
-
-def smallest_k(df: DataFrame, bucket: Column, order: list[Column | str], k_of_total,
-               weight: str | None = None) -> DataFrame:
-    """The first ``k`` rows of ``df`` in ``order``, with ``k = k_of_total(rows)``.
-
-    ``bucket`` must be non-decreasing in ``order``.  Bucket counts (a few
-    thousand rows) are gathered first; whole buckets before the cut are kept
-    as they are and only the bucket holding the cut is ordered, so the work
-    beyond one aggregate is a filter.  With ``weight``, each row stands for
-    that many rows (collapsed copies), and a row is kept when fewer than
-    ``k`` rows come before it.
-    """
-    b = df.withColumn("_bucket", bucket)
-    size = F.sum(weight) if weight else F.count(F.lit(1))
-    counts = sorted((r[0], r[1]) for r in b.groupBy("_bucket").agg(size.alias("_n")).collect())
-    total = sum(n for _, n in counts)
-    k = int(k_of_total(total))
-    if k <= 0:
-        return b.limit(0).drop("_bucket")
-    before, boundary = 0, None
-    for bk, n in counts:
-        if before + n >= k:
-            boundary = bk
-            break
-        before += n
-    if boundary is None:
-        return b.drop("_bucket")
-    inside = b.where(F.col("_bucket") < F.lit(boundary))
-    edge = b.where(F.col("_bucket") == F.lit(boundary))
-    # One bucket: about rows / buckets rows, ordered by a single task.
-    w = Window.partitionBy("_bucket").orderBy(*order)
-    if weight:
-        ahead = F.coalesce(F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        edge = edge.withColumn("_ahead", ahead).where(F.col("_ahead") < F.lit(k - before))
-    else:
-        edge = edge.withColumn("_ahead", F.row_number().over(w)).where(F.col("_ahead") <= F.lit(k - before))
-    return inside.unionByName(edge.drop("_ahead")).drop("_bucket")
-
-
-def hash_ranked_sessions(clicks: DataFrame, seed: int, session: str = SESSION,
-                         bits: int = RANK_BITS) -> DataFrame:
-    """Distinct sessions with ``rank`` 1..S by seeded hash, and ``_total`` = S."""
-    keys = clicks.select(session).distinct().withColumn("_h", seeded_hash(session, seed))
-    ranked = global_rank(keys, hash_bucket(F.col("_h"), bits), ["_h", session])
-    return ranked.drop("_h")
-
-
-def _floor_fraction(frac: float, total: Column) -> Column:
-    return F.floor(F.lit(Decimal(repr(float(frac)))) * total)
-
-
-def _session_keys(clicks: DataFrame, seed: int, session: str) -> DataFrame:
-    return clicks.select(session).distinct().withColumn("_h", seeded_hash(session, seed))
-
-
-def _fraction(frac: float):
+def _fraction(frac: float) -> Callable[[int], int]:
+    if not 0 < frac <= 1:
+        raise ValueError("frac must lie in (0, 1]")
     f = Decimal(repr(float(frac)))
     return lambda total: int((f * total).to_integral_value(rounding="ROUND_FLOOR"))
 
 
+def _number(n: int) -> Callable[[int], int]:
+    if n < 1:
+        raise ValueError("n must be positive")
+
+    def k_of(total: int) -> int:
+        if total < n:
+            raise ValueError(f"cannot draw {n} sessions: the log has {total}")
+        return n
+    return k_of
+
+
+def drawn(log: DataFrame, size: Callable[[int], int], seed: int, session: str = SESSION) -> Column:
+    """Whether a session is among the ``size(S)`` drawn from the S sessions of ``log``."""
+    h = seeded_hash(session, seed)
+    last = nth_smallest(log.select(session).distinct(), h, size, -1 << 63, (1 << 63) - 1)
+    return F.lit(False) if last is None else h <= F.lit(last)
+
+
 def draw_sessions_fraction(clicks: DataFrame, frac: float, seed: int = SAMPLE_SEED,
                            session: str = SESSION) -> DataFrame:
-    """Exactly ``floor(frac * S)`` distinct sessions, without replacement:
-    the sessions with the smallest seeded hashes."""
-    if not 0 < frac <= 1:
-        raise ValueError("frac must lie in (0, 1]")
-    keys = _session_keys(clicks, seed, session)
-    return smallest_k(keys, hash_bucket(F.col("_h"), RANK_BITS), ["_h", session],
-                      _fraction(frac)).select(session)
+    """Exactly ``floor(frac * S)`` distinct sessions, without replacement."""
+    return sample_sessions_fraction(clicks, frac, seed, session).select(session).distinct()
 
 
 def draw_sessions_count(clicks: DataFrame, n: int, seed: int = SAMPLE_SEED,
                         session: str = SESSION) -> DataFrame:
     """Exactly ``n`` distinct sessions; fails when the log has fewer."""
-    if n < 1:
-        raise ValueError("n must be positive")
-
-    def k_of(total):
-        if total < n:
-            raise ValueError(f"cannot draw {n} sessions: the log has {total}")
-        return n
-    keys = _session_keys(clicks, seed, session)
-    return smallest_k(keys, hash_bucket(F.col("_h"), RANK_BITS), ["_h", session], k_of).select(session)
+    return sample_sessions_count(clicks, n, seed, session).select(session).distinct()
 
 
 def rows_of_sessions(log: DataFrame, sessions: DataFrame, session: str = SESSION) -> DataFrame:
@@ -150,19 +70,20 @@ def rows_of_sessions(log: DataFrame, sessions: DataFrame, session: str = SESSION
 def sample_sessions_fraction(clicks: DataFrame, frac: float, seed: int = SAMPLE_SEED,
                              session: str = SESSION) -> DataFrame:
     """All rows of an exact ``frac`` of whole sessions."""
-    return rows_of_sessions(clicks, draw_sessions_fraction(clicks, frac, seed, session), session)
+    return clicks.where(drawn(clicks, _fraction(frac), seed, session))
 
 
 def sample_sessions_count(clicks: DataFrame, n: int, seed: int = SAMPLE_SEED,
                           session: str = SESSION) -> DataFrame:
     """All rows of exactly ``n`` whole sessions."""
-    return rows_of_sessions(clicks, draw_sessions_count(clicks, n, seed, session), session)
+    return clicks.where(drawn(clicks, _number(n), seed, session))
 
 
 def sampled_buys(clicks: DataFrame, buys: DataFrame, frac: float, seed: int = SAMPLE_SEED,
                  session: str = SESSION) -> DataFrame:
     """Buy rows of the sessions of a click sample, so no sampled buy loses its clicks."""
-    return rows_of_sessions(buys, draw_sessions_fraction(clicks, frac, seed, session), session)
+    chosen = drawn(clicks, _fraction(frac), seed, session)
+    return rows_of_sessions(buys.where(chosen), clicks.where(chosen).select(session).distinct(), session)
 
 
 def sampled_buying_sessions(clicks: DataFrame, buys: DataFrame, frac: float,
@@ -183,61 +104,23 @@ def bernoulli_sessions(clicks: DataFrame, frac: float, seed: int = SAMPLE_SEED,
     return clicks.where(unit_uniform(session, seed) < F.lit(float(frac)))
 
 
-def line_ranked(log: DataFrame, seq: str = SEQ, rank_col: str = "rank",
-                buckets: int = LINE_BUCKETS) -> DataFrame:
-    """Rows with their 1-based rank in file order (``line_no``)."""
-    bounds = log.agg(F.struct(F.min(seq).alias("lo"), F.max(seq).alias("hi"))).scalar()
-    width = F.greatest(F.lit(1).cast("bigint"),
-                       F.ceil((bounds["hi"] - bounds["lo"] + 1) / F.lit(buckets)).cast("bigint"))
-    bucket = F.floor((F.col(seq) - bounds["lo"]) / width)
-    return global_rank(log, bucket, [seq], rank_col)
-
-
-def _line_bucket(log: DataFrame, seq: str, buckets: int = LINE_BUCKETS) -> Column:
-    bounds = log.agg(F.struct(F.min(seq).alias("lo"), F.max(seq).alias("hi"))).scalar()
-    width = F.greatest(F.lit(1).cast("bigint"),
-                       F.ceil((bounds["hi"] - bounds["lo"] + 1) / F.lit(buckets)).cast("bigint"))
-    return F.floor((F.col(seq) - bounds["lo"]) / width)
-
-
 def head_sessions(log: DataFrame, frac: float = 0.25, session: str = SESSION,
                   seq: str = SEQ) -> DataFrame:
     """Sessions among the first ``floor(frac * rows)`` rows in file order.
 
-    Rows are counted per ``line_no`` bucket (a map-side aggregate); buckets
-    wholly before the cut contribute their sessions directly, and only the
-    bucket holding the cut is ordered.  There, rows sharing a ``line_no``
-    (copies of one line) are first collapsed into one weighted row, so
-    however many copies a line has, the ordering task sees it once.
+    The last line number of the head is found first, so that the scan for the
+    sessions reads only the head.  Copies of one line share its number.
     """
-    if not 0 < frac <= 1:
-        raise ValueError("frac must lie in (0, 1]")
-    b = log.select(session, seq).withColumn("_lb", _line_bucket(log, seq))
-    counts = sorted((r[0], r[1]) for r in b.groupBy("_lb").agg(F.count(F.lit(1))).collect())
-    k = _fraction(frac)(sum(n for _, n in counts))
-    if k <= 0:
-        return log.select(session).limit(0)
-    before, boundary = 0, None
-    for bk, n in counts:
-        if before + n >= k:
-            boundary = bk
-            break
-        before += n
-    inside = b.where(F.col("_lb") < F.lit(boundary)).select(session)
-    lines = (b.where(F.col("_lb") == F.lit(boundary)).groupBy("_lb", seq)
-             .agg(F.count(F.lit(1)).alias("_w"), F.min(session).alias(session)))
-    w = Window.partitionBy("_lb").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
-    edge = (lines.withColumn("_ahead", F.coalesce(F.sum("_w").over(w), F.lit(0)))
-            .where(F.col("_ahead") < F.lit(k - before)).select(session))
-    return inside.unionByName(edge).distinct()
+    last = nth_smallest(log, F.col(seq), _fraction(frac))
+    head = log.where(F.lit(False) if last is None else F.col(seq) <= F.lit(last))
+    return head.select(session).distinct()
 
 
 def median_line_cut(log: DataFrame, seq: str = SEQ) -> DataFrame:
     """``log`` split at the median ``line_no``: adds ``first_half``, true for
-    the rows at or below the median (rank at most ceil(rows / 2))."""
-    ranked = line_ranked(log, seq, "_rank")
-    half = F.floor((F.col("_total") + 1) / 2)
-    return ranked.withColumn("first_half", F.col("_rank") <= half).drop("_rank", "_total")
+    the rows at or below the median."""
+    median = nth_smallest(log, F.col(seq), lambda total: (total + 1) // 2)
+    return log.withColumn("first_half", F.col(seq) <= F.lit(median).cast("bigint"))
 
 
 def head_partition(log: DataFrame, frac: float = 0.25, session: str = SESSION,
@@ -250,11 +133,9 @@ def head_partition(log: DataFrame, frac: float = 0.25, session: str = SESSION,
 def head_partition_indexed(log: DataFrame, frac: float = 0.25, session: str = SESSION,
                            seq: str = SEQ) -> DataFrame:
     """``head_partition`` with ``row_index``, the 0-based file position before the cut."""
-    ranked = line_ranked(log, seq, "_rank")
-    head = (ranked.where(F.col("_rank") <= _floor_fraction(frac, F.col("_total")))
-            .select(session).distinct())
-    return (ranked.join(head, session, "left_semi")
-            .withColumn("row_index", F.col("_rank") - 1).drop("_rank", "_total"))
+    ranked = global_rank(log, [seq], "_rank")
+    return (rows_of_sessions(ranked, head_sessions(log, frac, session, seq), session)
+            .withColumn("row_index", F.col("_rank") - 1).drop("_rank"))
 
 
 def train_validation_split(keys: DataFrame, seed: int = SPLIT_SEED, session: str = SESSION,
@@ -263,16 +144,12 @@ def train_validation_split(keys: DataFrame, seed: int = SPLIT_SEED, session: str
 
     The default share of 5 holds out ``ceil(0.2 n)`` sessions.
     """
-    k = _session_keys(keys, seed, session)
-    held = smallest_k(k, hash_bucket(F.col("_h"), RANK_BITS), ["_h", session],
-                      lambda total: -(-total // validation_share))
-    held = held.select(session, F.lit("validation").alias("split"))
-    return (k.select(session).join(held, session, "left")
-            .select(session, F.coalesce(F.col("split"), F.lit("train")).alias("split")))
+    held = drawn(keys, lambda total: -(-total // validation_share), seed, session)
+    return keys.select(session).distinct().withColumn("split", F.when(held, "validation").otherwise("train"))
 
 
 def kfold_assignment(keys: DataFrame, k: int = 4, seed: int = FOLD_SEED,
                      session: str = SESSION) -> DataFrame:
     """``fold`` in 0..k-1; folds below ``n mod k`` hold one session more."""
-    r = hash_ranked_sessions(keys, seed, session)
-    return r.select(session, F.pmod(F.col("rank") - 1, F.lit(k)).cast("int").alias("fold"))
+    hashed = keys.select(session).distinct().withColumn("_hash", seeded_hash(session, seed))
+    return global_rank(hashed, ["_hash"]).select(session, F.pmod(F.col("rank") - 1, F.lit(k)).cast("int").alias("fold"))

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ..functions.encoding import SENTINEL
 from ..functions.text import click_line, shortest_decimal
-from ..operators.sampling import global_rank
+from ..operators.ranges import global_rank
 from ..schemas import ITEM_FEATURE_HEADER, SESSION
 from .files import write_ordered_text, write_small_texts
 
@@ -24,19 +24,6 @@ ITEM_FEATURE_CSV_SCHEMA = T.StructType([
 ])
 
 
-def _key_range_bucket(df: DataFrame, key: str, buckets: int = 4096):
-    bounds = df.agg(F.struct(F.min(key).alias("lo"), F.max(key).alias("hi"))).scalar()
-    width = F.greatest(F.lit(1).cast("bigint"),
-                       F.ceil((bounds["hi"] - bounds["lo"] + 1) / F.lit(buckets)).cast("bigint"))
-    return F.floor((F.col(key) - bounds["lo"]) / width)
-
-
-def numbered(df: DataFrame, order: list[str], key: str, col: str = "row_no") -> DataFrame:
-    """Rows numbered 1, 2, ... in ``order``, whose first column is ``key``."""
-    ranked = global_rank(df, _key_range_bucket(df, key), order, col)
-    return ranked.drop("_total")
-
-
 def item_feature_lines(items: DataFrame) -> DataFrame:
     """``row_no`` and ``line`` of the item feature CSV: the header as row 0,
     then one line per (session, item) in ascending order."""
@@ -45,7 +32,7 @@ def item_feature_lines(items: DataFrame) -> DataFrame:
         "session_id", "item_id",
         F.concat_ws(",", F.col("session_id").cast("string"), F.col("item_id").cast("string"),
                     F.col("f3").cast("string"), F.col("f6").cast("string"), f7).alias("line"))
-    body = numbered(body, ["session_id", "item_id"], "session_id").select("row_no", "line")
+    body = global_rank(body, ["session_id", "item_id"], "row_no").select("row_no", "line")
     header = items.sparkSession.createDataFrame([(0, ",".join(ITEM_FEATURE_HEADER))],
                                                 "row_no bigint, line string")
     return header.unionByName(body)
@@ -110,7 +97,7 @@ def prediction_lines(predictions: DataFrame, session: str = SESSION,
     """Distinct (session, prediction) rows numbered in ascending order, the
     prediction as text."""
     rows = predictions.where(F.col(prediction).isNotNull()).select(session, prediction).distinct()
-    n = numbered(rows, [session, prediction], session)
+    n = global_rank(rows, [session, prediction], "row_no")
     return n.select("row_no", session, F.col(prediction).cast("string").alias("line"))
 
 
@@ -123,5 +110,3 @@ def write_predictions(predictions: DataFrame, path: str, session: str = SESSION,
     (lines.select(session, F.col("line").cast("int").alias(prediction))
      .write.mode("errorifexists").option("header", True).csv(f"{path}/keyed"))
     return lines
-
-

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 
@@ -37,8 +36,3 @@ def write_small_texts(spark, files: dict[str, str]) -> None:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-
-
-def read_text_lines(spark, path: str) -> DataFrame:
-    """Lines of the text files below ``path``."""
-    return spark.read.text(path).select(F.col("value").alias("line"))

@@ -43,12 +43,6 @@ def latest_version(spark: SparkSession, root: str, tag: str | None = None) -> st
     return f"{root}/versions/{row['version']}" if row else None
 
 
-def latest_batch(spark: SparkSession, root: str, tag: str | None = None) -> int | None:
-    """Batch number recorded by the newest commit, if any."""
-    row = _latest(spark, root, tag)
-    return None if row is None else row["batch"]
-
-
 def commit(spark: SparkSession, root: str, version: str, batch: int | None = None,
            tag: str | None = None) -> None:
     record = [(time.time_ns(), version, batch, tag)]
@@ -79,18 +73,6 @@ def store_table(df: DataFrame, root: str, key: str = SESSION) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def committed_versions(spark: SparkSession, root: str, tag: str | None = None) -> list[str]:
-    """Folders of every committed version, oldest first."""
-    try:
-        commits = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/commits")
-    except AnalysisException:
-        return []
-    if tag is not None:
-        commits = commits.where(F.col("tag") == tag)
-    rows = commits.select("seq", "version").distinct().orderBy("seq", "version").collect()
-    return [f"{root}/versions/{r['version']}" for r in rows]
-
-
 def new_version_path(root: str) -> tuple[str, str]:
     """A fresh version id and its folder, for writers that fill it themselves."""
     version = uuid.uuid4().hex

@@ -21,6 +21,7 @@ CHECKED = [
     "merge_item_features", "session_feature_store", "load_or_compute_features",
     "session_feature_upsert", "write_metrics", "write_predictions", "click_log_ingest",
     "buy_log_ingest", "item_training_table", "hot_sessions", "item_conversion_rates",
+    "threshold_metrics", "feature_label_rates", "feature_shift",
 ]
 ORDERED = {"session_keys", "feature_distribution"}
 
