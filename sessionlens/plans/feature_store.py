@@ -73,11 +73,6 @@ class FeatureStore:
         newest = F.max_by(F.struct(*names), F.col("_part")).alias("_f")
         return parts.groupBy(SESSION).agg(newest).select(SESSION, *[F.col(f"_f.{c}").alias(c) for c in names])
 
-    def last_batch(self) -> int | None:
-        records = store.committed_records(self.spark, self.root, (MERGE_TAG, BASE_TAG))
-        batches = [r["batch"] for r in records if r["batch"] is not None]
-        return max(batches) if batches else None
-
     def compact(self) -> None:
         """Fold every part into one base version (all clicks, newest features);
         later reads start from it.  Earlier parts stay on disk untouched."""
@@ -88,9 +83,13 @@ class FeatureStore:
         clicks.write.mode("errorifexists").parquet(f"{path}/clicks")
         (features.repartition(SESSION).sortWithinPartitions(SESSION)
          .write.mode("errorifexists").parquet(f"{path}/features"))
-        store.commit(self.spark, self.root, version, self.last_batch(), BASE_TAG)
+        store.commit(self.spark, self.root, version, tag=BASE_TAG)
+
+    def parts(self) -> int:
+        """How many versions readers have to combine."""
+        return len(self._versions())
 
-    def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
+    def merge(self, batch: DataFrame, batch_id: int | None = None, stream: str | None = None) -> None:
         """Merge a batch of clicks: touched sessions are recomputed from all
         their clicks, untouched ones kept, new ones inserted."""
         stored = self.clicks()
@@ -105,4 +104,4 @@ class FeatureStore:
         refreshed = session_features(touched_clicks)
         (refreshed.repartition(SESSION).sortWithinPartitions(SESSION)
          .write.mode("errorifexists").parquet(f"{path}/features"))
-        store.commit(self.spark, self.root, version, batch_id, MERGE_TAG)
+        store.commit(self.spark, self.root, version, batch_id, MERGE_TAG, stream)

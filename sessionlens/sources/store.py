@@ -8,8 +8,9 @@ cut short leaves a version without a commit, which readers never see, so
 or overwritten: a later write replaces an earlier one by committing after
 it.  Superseded versions stay on disk until an operator prunes them.
 
-Commits can carry a ``batch`` number so that a streaming job can tell
-which micro-batches are already in the table and skip them on replay.
+Commits can carry a stream's name and ``batch`` number, so that a streaming job
+can tell which of its micro-batches are already in the table and skip them on
+replay.  Each stream counts its own batches.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ..schemas import SESSION
 
-COMMIT_SCHEMA = "seq long, version string, batch long, tag string"
+COMMIT_SCHEMA = "seq long, version string, batch long, tag string, stream string"
 
 
 def _latest(spark: SparkSession, root: str, tag: str | None = None):
@@ -44,21 +45,21 @@ def latest_version(spark: SparkSession, root: str, tag: str | None = None) -> st
 
 
 def commit(spark: SparkSession, root: str, version: str, batch: int | None = None,
-           tag: str | None = None) -> None:
-    record = [(time.time_ns(), version, batch, tag)]
+           tag: str | None = None, stream: str | None = None) -> None:
+    record = [(time.time_ns(), version, batch, tag, stream)]
     (spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1)
      .write.mode("append").json(f"{root}/commits"))
 
 
 def write_version(df: DataFrame, root: str, key: str | None = SESSION,
-                  batch: int | None = None, tag: str | None = None) -> str:
+                  batch: int | None = None, tag: str | None = None, stream: str | None = None) -> str:
     """Write ``df`` as a new version, clustered and sorted by ``key``, then commit it."""
     version = uuid.uuid4().hex
     out = df
     if key:
         out = df.repartition(key).sortWithinPartitions(key)
     out.write.mode("errorifexists").parquet(f"{root}/versions/{version}")
-    commit(df.sparkSession, root, version, batch, tag)
+    commit(df.sparkSession, root, version, batch, tag, stream)
     return f"{root}/versions/{version}"
 
 
@@ -80,7 +81,7 @@ def new_version_path(root: str) -> tuple[str, str]:
 
 
 def committed_records(spark: SparkSession, root: str, tags: tuple[str, ...]) -> list:
-    """Commit records with one of ``tags``, oldest first: (seq, version, batch, tag)."""
+    """Commit records with one of ``tags``, oldest first."""
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/commits")
     except AnalysisException:
@@ -89,6 +90,15 @@ def committed_records(spark: SparkSession, root: str, tags: tuple[str, ...]) ->
             .orderBy("seq", "version").collect())
 
 
+def last_batch(spark: SparkSession, root: str, stream: str | None = None) -> int:
+    """Number of the last micro-batch of ``stream`` that is in the table, or -1."""
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/commits")
+    except AnalysisException:
+        return -1
+    return commits.where(F.col("stream").eqNullSafe(F.lit(stream))).agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
+
+
 def fingerprint(df: DataFrame) -> str:
     """A key of a table's rows, whatever their order: equal rows give equal keys."""
     names = sorted(df.columns)

@@ -7,8 +7,9 @@ each micro-batch emits the sessions whose flags changed, and
 ``foreachBatch`` commits just those rows as a new part of the label table,
 so a batch costs what it changed, not the size of the table.  Readers take
 the ``max`` of each session's flags over all committed parts; ``max``
-never decreases, so a label never goes back from 1 to 0, and a replayed
-batch (whose id is already committed) is skipped.
+never decreases, so a label never goes back from 1 to 0.  A replayed batch, whose
+id is already committed for this stream, is skipped; a stream is known by its
+checkpoint folder.  Once a table has many parts, they are folded into one.
 """
 
 from __future__ import annotations
@@ -23,21 +24,23 @@ from ..sources import store
 FLAGS_SCHEMA = "session_id bigint, clicked boolean, bought boolean"
 TAG = "labels"
 BASE_TAG = "labels-base"
+#: Parts of a label table from which they are folded into one.
+MOST_PARTS = 50
 
 
 def _flags(df: DataFrame, clicked: bool) -> DataFrame:
     return df.select(SESSION, F.lit(clicked).alias("clicked"), F.lit(not clicked).alias("bought"))
 
 
-def upsert_flags(root: str):
+def upsert_flags(root: str, stream: str | None = None, most_parts: int = MOST_PARTS):
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        done = [r["batch"] for r in store.committed_records(spark, root, (TAG, BASE_TAG))
-                if r["batch"] is not None]
-        if done and batch_id <= max(done):
+        if batch_id <= store.last_batch(spark, root, stream):
             return
         store.write_version(batch.select(SESSION, "clicked", "bought"), root, SESSION,
-                            batch=batch_id, tag=TAG)
+                            batch=batch_id, tag=TAG, stream=stream)
+        if len(_parts(spark, root)) >= most_parts:
+            compact_labels(spark, root)
     return upsert
 
 
@@ -54,7 +57,7 @@ def start_session_labels(spark: SparkSession, click_source: str, buy_source: str
     flags = _flags(stream(click_source, click_schema), True).unionByName(
         _flags(stream(buy_source, buy_schema), False))
     state = flags.groupBy(SESSION).agg(F.max("clicked").alias("clicked"), F.max("bought").alias("bought"))
-    writer = (state.writeStream.outputMode("update").foreachBatch(upsert_flags(root))
+    writer = (state.writeStream.outputMode("update").foreachBatch(upsert_flags(root, checkpoint))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -78,15 +81,11 @@ def current_flags(spark: SparkSession, root: str) -> DataFrame:
 def compact_labels(spark: SparkSession, root: str) -> None:
     """Fold the label table's parts into one base version; later reads start there.
 
-    The base keeps the newest committed batch number, so a replayed batch is
-    still recognised.  Run it between micro-batches (earlier parts stay on disk).
+    Earlier parts stay on disk, and their commits still tell replayed batches.
     """
     if not _parts(spark, root):
         return
-    records = store.committed_records(spark, root, (TAG, BASE_TAG))
-    batches = [r["batch"] for r in records if r["batch"] is not None]
-    store.write_version(current_flags(spark, root), root, SESSION,
-                        batch=max(batches) if batches else None, tag=BASE_TAG)
+    store.write_version(current_flags(spark, root), root, SESSION, tag=BASE_TAG)
 
 
 def current_labels(spark: SparkSession, root: str) -> DataFrame:

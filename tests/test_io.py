@@ -195,6 +195,19 @@ def test_compacted_store_reads_the_same(spark, scratch):
     before = fs.features()
     fs.compact()
     assert before.exceptAll(fs.features()).count() == 0 and fs.features().count() == before.count()
-    assert fs.last_batch() == 1 and fs.clicks().count() == 14
+    assert store.last_batch(spark, fs.root) == 1 and fs.clicks().count() == 14
     fs.merge(clicks.where("line_no > 14"), batch_id=2)
     assert fs.features().exceptAll(session_features(clicks)).count() == 0
+
+
+def test_each_stream_counts_its_own_batches(spark, scratch):
+    from sessionlens.streaming.features import merge_batches_into
+    clicks = golden_clicks(spark)
+    fs = FeatureStore(spark, os.path.join(scratch, "streams"))
+    first, second = (merge_batches_into(fs, name, most_parts=2) for name in ("one", "two"))
+    first(clicks.where("line_no <= 7"), 0)
+    first(clicks.where("line_no > 14"), 0)  # a replay
+    assert fs.clicks().count() == 7
+    second(clicks.where("line_no > 7"), 0)
+    assert fs.parts() == 1 and store.last_batch(spark, fs.root, "two") == 0
+    assert sorted(fs.features().collect()) == sorted(session_features(clicks).collect())
