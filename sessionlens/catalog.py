@@ -16,7 +16,7 @@ from .functions.encoding import encode, float_vector
 from .functions.timefmt import format_log_ts
 from .operators import evaluation, features, labels, profile, sampling
 from .operators.ordering import click_annotations
-from .plans import feature_store, jobs, models
+from .plans import feature_store, items, jobs, models
 from .schemas import SESSION_FEATURES
 from .session import checkpoint_root, ensure_checkpoint_dir, work_dir
 from .sources import exports, ingest, store, tables
@@ -490,13 +490,18 @@ def item_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item features of every clicked (session, item) with ``bought`` = 1 when
     the session bought that item: the training rows for predicting which
     clicked items a buying session buys."""
-    items = item_features(spark, data_dir)
+    clicked = item_features(spark, data_dir)
     bought = (tables.buy_log(spark, data_dir).select("session_id", "item_id").distinct()
               .withColumn("bought", F.lit(1)))
-    return (items.join(bought, ["session_id", "item_id"], "left")
+    return (clicked.join(bought, ["session_id", "item_id"], "left")
             .withColumn("bought", F.coalesce(F.col("bought"), F.lit(0)).cast("int")))
 
 
+def item_purchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the items predicted to be bought, per held-out buying session."""
+    return items.item_purchase_report(tables.click_log(spark, data_dir), tables.buy_log(spark, data_dir))
+
+
 def hot_sessions(spark: SparkSession, data_dir: str, threshold: int = 100) -> DataFrame:
     """Sessions with more clicks than ``threshold``, to watch crawler skew."""
     return profile.hot_sessions(tables.click_log(spark, data_dir), threshold)
