@@ -90,8 +90,14 @@ class Filter:
 
     bits: np.ndarray
 
-    def _has(self, keys: np.ndarray, at: int) -> np.ndarray:
-        return probe(self.bits, positions(keys, at, len(self.bits) * 8 // SEGMENT_BITS))
+    def _has(self, keys: np.ndarray, starts: np.ndarray, at: int) -> np.ndarray:
+        """Which keys (by place) reach a level.  Each probe only looks at what the last one found."""
+        one, two = strides(keys, at)
+        left = np.arange(len(keys))
+        for i in range(PROBES):
+            spots = starts[left] + within(one[left] + two[left] * np.uint64(i))
+            left = left[self.bits[spots >> np.uint64(3)] >> (spots & np.uint64(7)).astype(np.uint8) & 1 == 1]
+        return left
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Rounded counts: the middle of the level's range, 0 for n-grams not held."""
@@ -99,26 +105,27 @@ class Filter:
             return np.concatenate([self.counts(keys[i:i + PROBED_KEYS]) for i in range(0, len(keys), PROBED_KEYS)])
         found = np.zeros(len(keys), np.int64)
         left = np.arange(len(keys))
+        starts = segment_starts(keys, len(self.bits) * 8 // SEGMENT_BITS)
         at = 1
-        while len(left := left[self._has(keys[left], at)]):
+        while len(left := left[self._has(keys[left], starts[left], at)]):
             found[left] = at
             at += 1
         return np.where(found > 0, np.maximum(1.0, 0.75 * 2.0 ** found), 0.0)
 
 
-def positions(keys: np.ndarray, at: int, segments: int) -> np.ndarray:
-    """Bit positions (PROBES per key), all within the segment of the key."""
-    segment = mixed(keys, 3) % np.uint64(segments)
-    one, two = mixed(keys, 5 + 2 * at), mixed(keys, 6 + 2 * at) | np.uint64(1)
-    steps = one[:, None] + two[:, None] * np.arange(PROBES, dtype=np.uint64)
-    return segment[:, None] * np.uint64(SEGMENT_BITS) + (steps >> np.uint64(20)) % np.uint64(SEGMENT_BITS)
+def segment_starts(keys: np.ndarray, segments: int) -> np.ndarray:
+    """First bit of each key's segment."""
+    return mixed(keys, 3) % np.uint64(segments) * np.uint64(SEGMENT_BITS)
+
+
+def strides(keys: np.ndarray, at: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and step of the probes for one level of each key."""
+    return mixed(keys, 5 + 2 * at), mixed(keys, 6 + 2 * at) | np.uint64(1)
 
 
-def probe(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
-    hit = np.ones(len(at), bool)
-    for column in at.T:
-        hit &= bits[column >> np.uint64(3)] >> (column & np.uint64(7)).astype(np.uint8) & 1 == 1
-    return hit
+def within(steps: np.ndarray) -> np.ndarray:
+    """Bit positions inside a segment."""
+    return steps >> np.uint64(20) & np.uint64(SEGMENT_BITS - 1)
 
 
 def build_filter(counts: DataFrame) -> Filter:
@@ -136,7 +143,8 @@ def build_filter(counts: DataFrame) -> Filter:
         bits = np.zeros(SEGMENT_BITS // 8, np.uint8)
         keys, top = rows["key"].to_numpy().view(np.uint64), level(rows["n"].to_numpy())
         for at in range(1, int(top.max()) + 1):
-            spots = positions(keys[top >= at], at, segments).ravel() % np.uint64(SEGMENT_BITS)
+            one, two = strides(keys[top >= at], at)
+            spots = within(one[:, None] + two[:, None] * np.arange(PROBES, dtype=np.uint64)).ravel()
             np.bitwise_or.at(bits, spots >> np.uint64(3), np.uint8(1) << (spots & np.uint64(7)).astype(np.uint8))
         return pd.DataFrame({"segment": rows["segment"].iloc[:1], "bits": [bits.tobytes()]})
 
