@@ -2,11 +2,11 @@
 
 N-gram counts are rounded to powers of two.  An n-gram of level q is a member
 of the filter q times, once per level, so its count is read back by probing
-level after level until one is missing.  The filter's size has a bound: if the
-n-grams of a corpus don't fit, the least frequent ones are left out.
+level after level until one is missing.  The filter is broadcast, so its size has
+a bound: if the n-grams of a corpus don't fit, the filter holds the most frequent
+ones, and the counts of the others are joined to the texts that have them.
 
-The filter is broadcast and gives each token's probability after the token
-before it, interpolated with the token's own frequency.  Exact token counts
+The counts give each token's probability after the token before it, interpolated with the token's own frequency.  Exact token counts
 serve the add-one baseline: those of the most frequent tokens are broadcast
 too, and the others are joined.  Tokens are known by 64-bit hashes.
 """
@@ -18,7 +18,9 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -30,7 +32,7 @@ SEGMENT_BITS = 1 << 20
 ENTRY_BITS, PROBES = 12, 6
 #: Keys whose bit positions are in memory at a time.
 PROBED_KEYS = 1 << 16
-#: Size bound of the filter: 64 MB.
+#: Size bound of the broadcast filter: 64 MB.
 MAX_SEGMENTS = 512
 #: Tokens whose exact counts are broadcast.
 FREQUENT_TOKENS = 1 << 18
@@ -84,11 +86,22 @@ def level(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts.astype(np.float64))[1]
 
 
+def levels() -> Column:
+    """The level of the column ``n``."""
+    return F.floor(F.log2("n") + 1e-9).cast("int") + 1
+
+
+def rounded(levels: np.ndarray) -> np.ndarray:
+    """The middle of each level's range of counts; 0 for level 0."""
+    return np.where(levels > 0, np.maximum(1.0, 0.75 * 2.0 ** levels), 0.0)
+
+
 @dataclass
 class Filter:
-    """Which n-grams reach which count level."""
+    """Which n-grams reach which count level, of those that reach the level ``least``."""
 
     bits: np.ndarray
+    least: int = 1
 
     def _has(self, keys: np.ndarray, starts: np.ndarray, at: int) -> np.ndarray:
         """Which keys (by place) reach a level.  Each probe only looks at what the last one found."""
@@ -100,7 +113,7 @@ class Filter:
         return left
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Rounded counts: the middle of the level's range, 0 for n-grams not held."""
+        """Rounded counts, 0 for n-grams not held."""
         if len(keys) > PROBED_KEYS:
             return np.concatenate([self.counts(keys[i:i + PROBED_KEYS]) for i in range(0, len(keys), PROBED_KEYS)])
         found = np.zeros(len(keys), np.int64)
@@ -110,7 +123,7 @@ class Filter:
         while len(left := left[self._has(keys[left], starts[left], at)]):
             found[left] = at
             at += 1
-        return np.where(found > 0, np.maximum(1.0, 0.75 * 2.0 ** found), 0.0)
+        return rounded(np.where(found < self.least, 0, found))
 
 
 def segment_starts(keys: np.ndarray, segments: int) -> np.ndarray:
@@ -130,13 +143,14 @@ def within(steps: np.ndarray) -> np.ndarray:
 
 def build_filter(counts: DataFrame) -> Filter:
     """The filter of the n-grams in ``counts``, as many of the most frequent as fit."""
-    levels = F.floor(F.log2("n") + 1e-9).cast("int") + 1
-    sizes = sorted(((r[0], r[1] * r[0]) for r in counts.groupBy(levels).count().collect()), reverse=True)
-    entries, least = 0, 64
+    sizes = sorted(((r[0], r[1] * r[0]) for r in counts.groupBy(levels()).count().collect()), reverse=True)
+    entries, least = 0, sizes[0][0] + 1 if sizes else 1
     for at, n in sizes:
         if entries + n > MAX_SEGMENTS * SEGMENT_BITS // ENTRY_BITS:
             break
         entries, least = entries + n, at
+    # Levels that no n-gram has are complete too.
+    least = 1 if sizes and least == sizes[-1][0] else least
     segments = max(1, -(-entries * ENTRY_BITS // SEGMENT_BITS))
 
     def segment(rows: pd.DataFrame) -> pd.DataFrame:
@@ -152,11 +166,11 @@ def build_filter(counts: DataFrame) -> Filter:
         for rows in batches:
             yield rows.assign(segment=(mixed(rows["key"].to_numpy().view(np.uint64), 3) % np.uint64(segments)).astype(np.int32))
 
-    kept = counts.where(levels >= least).select("key", "n").mapInPandas(place, "key long, n long, segment int")
+    kept = counts.where(levels() >= least).select("key", "n").mapInPandas(place, "key long, n long, segment int")
     bits = np.zeros((segments, SEGMENT_BITS // 8), np.uint8)
     for row in kept.groupBy("segment").applyInPandas(segment, "segment int, bits binary").toLocalIterator():
         bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    return Filter(bits.ravel())
+    return Filter(bits.ravel(), least)
 
 
 def frequent_counts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -175,6 +189,24 @@ def frequent_counts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], np.array([r[1] for r in rows], np.int64)[order]
 
 
+def with_rare_counts(docs: DataFrame, counts: DataFrame, held: Broadcast, least: int, id: str, text: str) -> DataFrame:
+    """Add ``rare``: the counts (key, n) of each text's n-grams below the filter's least level."""
+
+    def wanted(texts: list) -> list:
+        words, sizes = tokens(texts)
+        row = np.tile(np.repeat(np.arange(len(sizes)), sizes), 2)
+        keys, at = np.unique(np.concatenate([words, pairs(words)]), return_inverse=True)
+        open_ = (Filter(held.value[0], least).counts(keys) == 0)[at]
+        found = np.unique(row[open_] * len(keys) + at[open_])
+        return [found // len(keys), keys[found % len(keys)].view(np.int64)]
+
+    # Texts that share a place only see more counts than they need.
+    placed = docs.select(id, text, F.xxhash64(id, text).alias("_place"))
+    rare = explode_texts(placed, "_place", text, "key long", wanted).join(
+        counts.where(levels() < least).select("key", "n"), "key")
+    return placed.join(rare.groupBy("_place").agg(F.collect_set(F.struct("key", "n")).alias("rare")), "_place", "left")
+
+
 def score(docs: DataFrame, training: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probabilities of each text under the model learned from ``training``.
 
@@ -185,22 +217,36 @@ def score(docs: DataFrame, training: DataFrame, id: str = "doc_id", text: str =
     """
     counts = ngram_counts(training, id, text)
     total, distinct = counts.where("size = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    shared = docs.sparkSession.sparkContext.broadcast((build_filter(counts).bits, *frequent_counts(counts)))
+    held = build_filter(counts)
+    least = held.least
+    shared = docs.sparkSession.sparkContext.broadcast((held.bits, *frequent_counts(counts)))
+    del held
     rest = float(np.log10(total + distinct + 1))
 
-    def rate(texts: list) -> list:
+    def rate(texts: list, rare_counts: pa.Array | None = None) -> list:
         bits, frequent, exact = shared.value
-        model = Filter(bits)
+        model = Filter(bits, least)
+        joined = None if rare_counts is None else pc.list_flatten(rare_counts)
+
+        def read(keys: np.ndarray) -> np.ndarray:
+            n = model.counts(keys)
+            if joined is None or not len(joined):
+                return n
+            held, first = np.unique(joined.field("key").to_numpy().view(np.uint64), return_index=True)
+            place = np.minimum(np.searchsorted(held, keys), len(held) - 1)
+            more = rounded(level(joined.field("n").to_numpy()[first]))[place]
+            return np.where((n == 0) & (held[place] == keys), more, n)
+
         words, sizes = tokens(texts)
         row = np.repeat(np.arange(len(sizes)), sizes)
         types, at = np.unique(words, return_inverse=True)
         place = np.minimum(np.searchsorted(frequent, types), max(0, len(frequent) - 1))
         common = frequent[place] == types if len(frequent) else np.zeros(len(types), bool)
         n = np.where(common, exact[place] if len(exact) else 0, 0).astype(np.float64)
-        n[~common] = model.counts(types[~common])
+        n[~common] = read(types[~common])
         own = (n + 1) / (total + distinct + 1)
         context = np.concatenate([n[np.searchsorted(types, END)][None], n[at[:-1]]])
-        after = np.minimum(model.counts(pairs(words)) / np.maximum(context, 1), 1)
+        after = np.minimum(read(pairs(words)) / np.maximum(context, 1), 1)
         # A token seen before the end of training only has its own frequency to go by.
         weight = np.where(context > 0, BIGRAM_WEIGHT, 0)
         logs = np.log10(weight * after + (1 - weight) * own[at])
@@ -216,7 +262,10 @@ def score(docs: DataFrame, training: DataFrame, id: str = "doc_id", text: str =
         return [np.concatenate([np.arange(len(sizes)), rare // len(types)]), keys,
                 np.concatenate([np.zeros(len(sizes), np.int64), times]), *sums]
 
-    parts = explode_texts(docs, id, text, "key long, times long, n_tokens long, n_known long, base double, score double", rate)
+    more = []
+    if least > 1:
+        docs, more = with_rare_counts(docs, counts, shared, least, id, text), ["rare"]
+    parts = explode_texts(docs, id, text, "key long, times long, n_tokens long, n_known long, base double, score double", rate, more)
     exact = counts.where("size = 1").select("key", F.col("n").alias("count"))
     return parts.join(exact, "key", "left").groupBy(id).agg(
         F.sum("n_tokens").alias("n_tokens"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -63,11 +63,13 @@ def map_texts(df: DataFrame, text: str, fields: str, work: Callable[[list], list
     return source.mapInArrow(run, schema)
 
 
-def explode_texts(df: DataFrame, id: str, text: str, fields: str, work: Callable[[list], list]) -> DataFrame:
+def explode_texts(df: DataFrame, id: str, text: str, fields: str, work: Callable[..., list],
+                  more: Sequence[str] = ()) -> DataFrame:
     """Any number of rows per text: its id and ``fields``.
 
     ``work`` takes the texts of a batch and returns, for each output row, the
-    text's position in the batch, and then one sequence per field.
+    text's position in the batch, and then one sequence per field.  The columns
+    ``more`` are handed to it as further arguments, as Arrow arrays.
     """
     new = StructType.fromDDL(fields)
     schema = StructType([df.schema[id]] + new.fields)
@@ -76,12 +78,12 @@ def explode_texts(df: DataFrame, id: str, text: str, fields: str, work: Callable
     def run(batches):
         for batch in batches:
             for part in bounded(batch, text):
-                rows, *made = work(as_bytes(part.column(text)))
+                rows, *made = work(as_bytes(part.column(text)), *map(part.column, more))
                 ids = part.column(id).take(pa.array(rows, pa.int64()))
                 yield pa.RecordBatch.from_arrays([ids] + [pa.array(v, t) for v, t in zip(made, kinds)],
                                                  names=schema.names)
 
-    return df.select(id, text).mapInArrow(run, schema)
+    return df.select(id, text, *more).mapInArrow(run, schema)
 
 
 def set_aside(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:

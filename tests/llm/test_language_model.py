@@ -45,3 +45,20 @@ def test_filter_reads_counts_back_within_their_level(spark):
     assert (got >= 0.75 * 2.0 ** lm.level(n) - 1e-9).all()  # never below the level
     assert (got <= 1.5 * n + 1).mean() > 0.98
     assert (made.counts(np.arange(2**50, 2**50 + 20_000, dtype=np.uint64)) > 0).mean() < 0.02
+
+
+def test_scores_do_not_depend_on_what_fits_the_filter(spark, monkeypatch):
+    rng = random.Random(7)
+    rows = [(i % 250 or None, " ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(rng.randint(0, 40)))) for i in range(300)]
+    df = spark.createDataFrame([*rows, (901, None)], "doc_id long, text string")
+    train = df.where("doc_id % 5 != 0")
+    monkeypatch.setattr(lm, "FREQUENT_TOKENS", 10)
+    whole = {r.doc_id: r for r in lm.score(df, train).collect()}
+    monkeypatch.setattr(lm, "ENTRY_BITS", 2000)
+    for segments in (1, 0):  # the filter holds some n-grams, none
+        monkeypatch.setattr(lm, "MAX_SEGMENTS", segments)
+        got = {r.doc_id: r for r in lm.score(df, train).collect()}
+        assert got.keys() == whole.keys()
+        for i, r in got.items():
+            assert r[1:4] == whole[i][1:4]
+            assert math.isclose(r.score, whole[i].score, rel_tol=1e-9) and math.isclose(r.base_score, whole[i].base_score, rel_tol=1e-9)
