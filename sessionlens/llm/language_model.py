@@ -30,10 +30,12 @@ from sessionlens.llm.texts import LOWER, explode_texts, stored
 SEGMENT_BITS = 1 << 20
 #: Bits per entry and probes per lookup: about 0.3% false hits.
 ENTRY_BITS, PROBES = 12, 6
+#: What of a key chooses its segment: all but the sign.
+KEY_BITS = (1 << 63) - 1
 #: Keys whose bit positions are in memory at a time.
 PROBED_KEYS = 1 << 16
-#: Size bound of the broadcast filter: 64 MB.
-MAX_SEGMENTS = 512
+#: Size bound of the broadcast filter: 128 MB.
+MAX_SEGMENTS = 1024
 #: Tokens whose exact counts are broadcast.
 FREQUENT_TOKENS = 1 << 18
 #: Share of the bigram estimate in a token's probability.
@@ -77,9 +79,9 @@ def _count(texts: list) -> list:
 
 
 def ngram_counts(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Counts of all tokens, and of the token pairs that occur twice or more: (size, key, n)."""
+    """Counts of all tokens (size 1) and token pairs (size 2): (size, key, n)."""
     counts = explode_texts(docs, id, text, "size int, key long, n long", _count)
-    return stored(counts.groupBy("size", "key").agg(F.sum("n").alias("n")).where("size = 1 or n > 1"), "ngram-counts")
+    return stored(counts.groupBy("size", "key").agg(F.sum("n").alias("n")), "ngram-counts")
 
 
 def level(counts: np.ndarray) -> np.ndarray:
@@ -127,8 +129,8 @@ class Filter:
 
 
 def segment_starts(keys: np.ndarray, segments: int) -> np.ndarray:
-    """First bit of each key's segment."""
-    return mixed(keys, 3) % np.uint64(segments) * np.uint64(SEGMENT_BITS)
+    """First bit of each key's segment; keys are hashes, so their remainders spread them evenly."""
+    return (keys & np.uint64(KEY_BITS)) % np.uint64(segments) * np.uint64(SEGMENT_BITS)
 
 
 def strides(keys: np.ndarray, at: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,19 +156,16 @@ def build_filter(counts: DataFrame) -> Filter:
     segments = max(1, -(-entries * ENTRY_BITS // SEGMENT_BITS))
 
     def segment(rows: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(SEGMENT_BITS // 8, np.uint8)
+        bits = np.zeros(SEGMENT_BITS, bool)
         keys, top = rows["key"].to_numpy().view(np.uint64), level(rows["n"].to_numpy())
         for at in range(1, int(top.max()) + 1):
             one, two = strides(keys[top >= at], at)
-            spots = within(one[:, None] + two[:, None] * np.arange(PROBES, dtype=np.uint64)).ravel()
-            np.bitwise_or.at(bits, spots >> np.uint64(3), np.uint8(1) << (spots & np.uint64(7)).astype(np.uint8))
-        return pd.DataFrame({"segment": rows["segment"].iloc[:1], "bits": [bits.tobytes()]})
+            for i in range(PROBES):
+                bits[within(one + two * np.uint64(i))] = True
+        return pd.DataFrame({"segment": rows["segment"].iloc[:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    def place(batches):
-        for rows in batches:
-            yield rows.assign(segment=(mixed(rows["key"].to_numpy().view(np.uint64), 3) % np.uint64(segments)).astype(np.int32))
-
-    kept = counts.where(levels() >= least).select("key", "n").mapInPandas(place, "key long, n long, segment int")
+    kept = counts.where(levels() >= least).select(
+        "key", "n", (F.col("key").bitwiseAND(F.lit(KEY_BITS)) % segments).cast("int").alias("segment"))
     bits = np.zeros((segments, SEGMENT_BITS // 8), np.uint8)
     for row in kept.groupBy("segment").applyInPandas(segment, "segment int, bits binary").toLocalIterator():
         bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)

@@ -62,3 +62,10 @@ def test_scores_do_not_depend_on_what_fits_the_filter(spark, monkeypatch):
         for i, r in got.items():
             assert r[1:4] == whole[i][1:4]
             assert math.isclose(r.score, whole[i].score, rel_tol=1e-9) and math.isclose(r.base_score, whole[i].base_score, rel_tol=1e-9)
+
+
+def test_pairs_seen_once_count(spark):
+    df = spark.createDataFrame([(1, "a b"), (2, "c d"), (3, "e f"), (4, "a b"), (5, "a d")], "doc_id long, text string")
+    got = {r.doc_id: r for r in lm.score(df, df.where("doc_id < 4")).collect()}
+    assert got[4].base_score == got[5].base_score
+    assert got[4].score > got[5].score + 0.1
