@@ -1,13 +1,16 @@
 """Quality rules whose cutoffs carry a bound on wrongly rejected good texts.
 
-Each rule measures one symptom of bad text, such as symbols per character.
-Per stratum (by default the language), cutoffs are tried from the mildest to
-the strictest on labelled good texts.  A cutoff counts as proven while an exact
-binomial test rejects "more than the allowed share of good texts would go".
-Testing in that fixed order needs no correction within a rule; rules and
-strata share the error probability equally (Bonferroni).  Of the proven
-cutoffs, the one that best separates bad from good texts is used, and a rule
-that doesn't separate them stays off.
+Each rule measures one symptom of bad text, such as symbols per character, on
+a scale that all rules share.  Per stratum (by default the language), all rules
+are tightened together, from the mildest to the strictest step, on labelled good
+texts.  A step counts as proven while an exact binomial test rejects "more than
+the allowed share of good texts would go".  Testing in that fixed order needs no
+correction within a stratum; strata share the error probability equally
+(Bonferroni), but for those with too few good texts to prove anything.
+
+Milder cutoffs than the proven step only reject fewer good texts.  So each rule
+is free to use the one that best separates bad from good texts, and a rule that
+doesn't separate them stays off.
 """
 
 from __future__ import annotations
@@ -29,24 +32,28 @@ SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(65, 91))
 
 #: Each rule rejects texts whose ratio (part, whole) reaches the stratum's cutoff;
-#: the third value is the ratio at the top of the rule's scale.
+#: the third value is the ratio at the top of the rule's scale, and the fourth the one
+#: in its middle, from which texts are commonly suspect.
 RULES = {
-    "symbol_share": ("n_symbols", "word_chars", 1),
-    "duplicate_line_share": ("n_dup_lines", "n_lines", 1),
-    "repeated_word_share": ("n_repeat_words", "n_words", 1),
-    "capital_share": ("n_capitals", "word_chars", 1),
-    "exclamation_share": ("n_exclamations", "word_chars", 1),
-    "word_length": ("word_chars", "n_words", 40),
+    "symbol_share": ("n_symbols", "word_chars", 1, 0.02),
+    "duplicate_line_share": ("n_dup_lines", "n_lines", 1, 0.3),
+    "repeated_word_share": ("n_repeat_words", "n_words", 1, 0.2),
+    "capital_share": ("n_capitals", "word_chars", 1, 0.3),
+    "exclamation_share": ("n_exclamations", "word_chars", 1, 0.02),
+    "word_length": ("word_chars", "n_words", 40, 10),
 }
-#: Steps of each rule's scale; cutoffs are whole steps.
+#: Steps of the scale, which is logarithmic; cutoffs are whole steps.
 STEPS = 200
+#: Stands for all rules together.
+ANY = "any"
 
 
 def step(rule: str) -> Column:
     """Where a text stands on a rule's scale, from 0 to STEPS."""
-    part, whole, top = RULES[rule]
-    ratio = F.col(part) / F.greatest(F.col(whole), F.lit(1)) / top
-    return F.floor(F.least(ratio, F.lit(1.0)) * STEPS).cast("int")
+    part, whole, top, middle = RULES[rule]
+    ratio = F.greatest(F.col(part) / F.greatest(F.col(whole), F.lit(1)) / top, F.lit(1e-12))
+    height = 1 - F.log(ratio) / (2 * math.log(middle / top))
+    return F.floor(F.greatest(F.least(height, F.lit(1.0)), F.lit(0.0)) * STEPS).cast("int")
 
 
 def measure(text: bytes | None) -> tuple[int, ...]:
@@ -106,17 +113,25 @@ def _beta(a: float, b: float, x: float) -> float:
     return front * out
 
 
-def choose_cutoff(good: np.ndarray, bad: np.ndarray, allowed: float, error: float) -> int | None:
-    """The best proven cutoff of one rule in one stratum, from counts of good and
-    bad texts per step; None if none is proven and useful."""
+def proven_step(good: np.ndarray, allowed: float, error: float) -> int:
+    """The strictest proven step, from counts of good texts per step; beyond the scale if none is."""
+    n, lost = int(good.sum()), 0
+    for cut in range(len(good) - 1, 0, -1):
+        lost += int(good[cut])
+        if n == 0 or binomial_below(lost, n, allowed) > error:
+            return cut + 1
+    return 1
+
+
+def choose_cutoff(good: np.ndarray, bad: np.ndarray, strictest: int) -> int | None:
+    """The cutoff of one rule, from ``strictest`` up, that best separates bad from good
+    texts, from their counts per step; None if none is useful."""
     best, gain = None, 0.0
-    n, n_bad = int(good.sum()), int(bad.sum())
+    n, n_bad = max(1, int(good.sum())), max(1, int(bad.sum()))
     lost, caught = 0, 0
-    for cut in range(len(good) - 1, 0, -1):
+    for cut in range(len(good) - 1, strictest - 1, -1):
         lost, caught = lost + int(good[cut]), caught + int(bad[cut])
-        if n == 0 or binomial_below(lost, n, allowed) > error:
-            break
-        if n_bad and caught / n_bad - lost / n > gain:
+        if caught / n_bad - lost / n > gain:
             best, gain = cut, caught / n_bad - lost / n
     # A rule that catches hardly more bad than good texts isn't worth its rejections.
     return best if gain >= 0.01 else None
@@ -130,20 +145,26 @@ def calibrate(measures: DataFrame, labels: DataFrame, stratum: str = "lang", id:
     fail the base rules are left out.  With probability 1 - ``error``, each
     rule set rejects at most the share ``allowed`` of every stratum's good texts.
     """
-    steps = F.array(*[F.struct(F.lit(rule).alias("rule"), step(rule).alias("step")) for rule in RULES])
+    places = {rule: step(rule) for rule in RULES}
+    places[ANY] = F.greatest(*places.values())
+    steps = F.array(*[F.struct(F.lit(rule).alias("rule"), place.alias("step")) for rule, place in places.items()])
     marks = labels.where(F.col(label).isin(0, 1)).groupBy(id).agg(F.min(label).alias("good"))
     counts = (measures.where("not base_failed").join(marks, id)
               .select(F.col(stratum).alias("stratum"), "good", F.explode(steps).alias("s"))
               .groupBy("stratum", "s.rule", "s.step").agg(F.sum("good").alias("good"), F.count("*").alias("n")))
-    strata = max(1, counts.select("stratum").distinct().count())
-    each, level = allowed / len(RULES), error / len(RULES) / strata
+    sizes = counts.where(F.col("rule") == ANY).groupBy("stratum").agg(F.sum("good").alias("good"))
+    level = error / max(1, sizes.where(F.pow(F.lit(1 - allowed), "good") <= error).count())
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
+        def per_step(rule: str, column: str) -> np.ndarray:
+            own = rows[rows["rule"] == rule]
+            return np.bincount(own["step"], own[column], STEPS + 1)
+
         out = {"stratum": [rows["stratum"].iloc[0]]}
+        strictest = proven_step(per_step(ANY, "good"), allowed, level)
         for rule in RULES:
-            own = rows[rows["rule"] == rule]
-            good = np.bincount(own["step"], own["good"], STEPS + 1)
-            out[rule] = [choose_cutoff(good, np.bincount(own["step"], own["n"], STEPS + 1) - good, each, level)]
+            good = per_step(rule, "good")
+            out[rule] = [choose_cutoff(good, per_step(rule, "n") - good, strictest)]
         return pd.DataFrame(out).astype({rule: "Int32" for rule in RULES})
 
     kind = measures.schema[stratum].dataType.simpleString()

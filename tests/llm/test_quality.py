@@ -57,6 +57,19 @@ def test_rules_keep_good_texts_and_reject_symbols(spark):
     assert good.count(False) <= 0.01 * len(good)
 
 
+def test_a_few_hundred_good_texts_prove_cutoffs(spark):
+    rows, marks = made_texts(1_200, 3)  # 300 good texts a language
+    rows += [(i, rows[i % 1_200][1], "fr", "x") for i in range(1_200, 1_300)]  # too few to prove any
+    marks += [(i, int(i % 4 > 0)) for i in range(1_200, 1_300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_words string")
+    measures = quality.measured(docs, keep=["doc_id", "lang"])
+    cutoffs = stored(quality.calibrate(measures, spark.createDataFrame(marks, "doc_id long, quality int")), "cutoffs")
+    kept = {r.doc_id: r.kept for r in quality.judged(measures, cutoffs).collect()}
+    assert not any(kept[i] for i in range(0, 1_200, 8))
+    assert sum(not kept[i] for i in range(1_200) if i % 4) <= 0.02 * 900
+    assert all(kept[i] for i in range(1_200, 1_300))
+
+
 def test_without_labels_only_base_rules_reject(spark):
     docs = spark.createDataFrame([(1, None, "en"), (2, "w " * 60, "en"), (None, "", None)] + [
         (i, " ".join(map(str, range(60))), None) for i in (3, 3)], "doc_id long, text string, lang string")
