@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timefmt import elapsed_ms
 from ..schemas import ITEM, SESSION, SESSION_FEATURES, TS
 from .features import item_click_counts
-from .ranges import running_totals
+from .ranges import group_running, running_totals
 
 QUANTILE_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
@@ -111,23 +111,12 @@ def approx_distinct_sessions(logs: dict[str, DataFrame], session: str = SESSION,
 def ranked_session_items(clicks: DataFrame, session: str = SESSION, item: str = ITEM) -> DataFrame:
     """Each session's items ranked by clicks descending, then item id.
 
-    Items are ranked within groups of equal click count, and each group is
-    offset by the items of the session's higher counts.  A session with k
-    distinct counts has at least k(k+1)/2 clicks, so the offset table is
-    small per session, and no single task has to order all items of a
-    session that clicked on millions of them.
+    The items are dealt out by ranges of that order, so a session with millions
+    of items is ranked by many tasks.
     """
-    f3 = item_click_counts(clicks, session, item).withColumnRenamed("f3", "clicks")
-    groups = f3.groupBy(session, "clicks").agg(F.count(F.lit(1)).alias("_items"))
-    gw = (Window.partitionBy(session).orderBy(F.col("clicks").desc())
-          .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = groups.select(session, "clicks",
-                            F.coalesce(F.sum("_items").over(gw), F.lit(0)).alias("_above"))
-    w = Window.partitionBy(session, "clicks").orderBy(F.col(item).asc())
-    ranked = f3.withColumn("_r", F.row_number().over(w))
-    return (ranked.join(offsets, [session, "clicks"])
-            .select(session, item, "clicks",
-                    (F.col("_above") + F.col("_r")).cast("int").alias("item_rank")))
+    items = item_click_counts(clicks, session, item).select(session, item, F.col("f3").alias("clicks"))
+    ranked = group_running(items, [session], [F.desc("clicks"), item], sums={"item_rank": F.lit(1)})
+    return ranked.withColumn("item_rank", F.col("item_rank").cast("int"))
 
 
 def session_keys(clicks: DataFrame, session: str = SESSION) -> DataFrame:

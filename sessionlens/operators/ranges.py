@@ -92,3 +92,32 @@ def running_totals(counts: DataFrame, group: list[str], value: str, totals: list
     inside = dealt.select("*", *[before(t, by_value).alias(f"_{t}_inside") for t in totals])
     return inside.join(earlier, keys).select(
         *counts.columns, *[(F.col(f"_{t}_earlier") + F.col(f"_{t}_inside")).alias(f"{t}_below") for t in totals])
+
+
+def group_running(rows: DataFrame, group: list[str], order: list, sums: dict[str, Column] | None = None,
+                  xors: dict[str, Column] | None = None) -> DataFrame:
+    """Add running values, this row included, that start anew with each group.
+
+    ``sums`` and ``xors`` name the new columns and the whole numbers that they add
+    up or combine by exclusive or; a sum of ones numbers the rows.  ``order`` has
+    column names or expressions.  A group can span many ranges, so the rows of a
+    large one are dealt to many tasks.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    dealt = (rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+             .withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+             .withColumn("_range", F.shiftright("_place", 33)))
+    steps = ([(name, value, F.sum, lambda a, b: a + b) for name, value in (sums or {}).items()]
+             + [(name, value, F.bit_xor, lambda a, b: a.bitwiseXOR(b)) for name, value in (xors or {}).items()])
+    keys = [*group, "_range"]
+    inside = Window.partitionBy(*keys).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*(group or [F.lit(0)])).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # Only the group at the start of a range can have earlier rows: one row per range at most.
+    earlier = dealt.groupBy(*keys).agg(*[total(value).alias(f"_{name}") for name, value, total, _ in steps]).select(
+        *[F.col(k).alias(f"_of_{k}") for k in keys], F.count(F.lit(1)).over(before).alias("_pieces"),
+        *[total(f"_{name}").over(before).alias(f"_earlier_{name}") for name, _, total, _ in steps]).where("_pieces > 0")
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    return (dealt.select("*", *[total(value).over(inside).alias(f"_inside_{name}") for name, value, total, _ in steps])
+            .join(F.broadcast(earlier), same, "left")
+            .select(*rows.columns, *[both(F.col(f"_inside_{name}"), F.coalesce(f"_earlier_{name}", F.lit(0))).alias(name)
+                                     for name, _, _, both in steps]))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionlens.operators import evaluation, profile
-from sessionlens.operators.ranges import global_rank, nth_smallest, running_totals
+from sessionlens.operators.ranges import global_rank, group_running, nth_smallest, running_totals
 
 
 def test_nth_smallest_with_copies_and_a_far_off_value(spark, monkeypatch):
@@ -37,6 +37,26 @@ def test_one_far_off_key_leaves_the_others_spread(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_running_values_of_a_group_that_spans_many_ranges(spark):
+    rng = random.Random(5)
+    rows = [(g, v, rng.getrandbits(40)) for g, n in ((None, 3), (1, 3000), (2, 1), (3, 40)) for v in rng.sample(range(10_000), n)]
+    df = spark.createDataFrame(rows, "g int, v int, x long").repartition(7)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r.g, r.v): (r.at, r.digest) for r in group_running(
+            df, ["g"], [F.desc("v")], sums={"at": F.lit(1)}, xors={"digest": F.col("x")}).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = {}
+    for g in (None, 1, 2, 3):
+        digest = 0
+        for at, (_, v, x) in enumerate(sorted((r for r in rows if r[0] == g), key=lambda r: -r[1]), 1):
+            digest ^= x
+            expected[g, v] = (at, digest)
+    assert got == expected
+    assert group_running(df.limit(0), [], ["v"], sums={"at": F.lit(1)}).count() == 0
+
+
 def test_threshold_example(spark):
     rows = [("a", y, s) for y, s in zip((0, 0, 1, 1, 1), (0.1, 0.5, 0.5, 0.9, float("nan")))]
     df = spark.createDataFrame(rows, "run string, label int, score double")
