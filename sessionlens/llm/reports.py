@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm import bpe, chunks, decontamination, language_id, language_model, quality, simhash, suffixes, toxicity, url_filter
+from sessionlens.llm import bpe, chunks, decontamination, language_id, language_model, lines, quality, simhash, suffixes, toxicity, url_filter
 from sessionlens.llm.texts import stored
 from sessionlens.session import ensure_checkpoint_dir
 from sessionlens.sources.tables import read_table
@@ -108,3 +108,9 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     cut = suffixes.without_repeats(docs, suffixes.SuffixLevels(length=100).add(docs))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: lines, lines dropped because a later document holds them too, and a digest of the rest."""
+    rest = lines.without_common_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return rest.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
