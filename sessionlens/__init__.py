@@ -20,4 +20,4 @@ Modules:
   folder that holds the input tables.
 """
 
-__version__ = "0.1.1"
+__version__ = "0.2.1"

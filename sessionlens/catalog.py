@@ -412,7 +412,9 @@ def buy_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_table(spark, data_dir)
+    """The training table, computed once for all steps of a report."""
+    ensure_checkpoint_dir(spark)
+    return training_table(spark, data_dir).checkpoint()
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -442,13 +444,14 @@ def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 4-fold AUC of each of the 9 boosted-tree candidates."""
-    return jobs.tuned_boosted_trees(_training(spark, data_dir), _run_root(spark))
+    return jobs.searched_boosted_trees(_training(spark, data_dir), _run_root(spark))[0]
 
 
 def best_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best candidate of each model family; each is refitted on all sessions and kept."""
-    best = jobs.best_parameters(tune_random_forest(spark, data_dir), tune_boosted_trees(spark, data_dir))
-    jobs.keep_best_models(best, _training(spark, data_dir), _run_root(spark))
+    """Best candidate of each model family, whose model of all sessions is kept."""
+    table, root = _training(spark, data_dir), _run_root(spark)
+    best = jobs.best_parameters(jobs.tuned_random_forest(table, root), jobs.searched_boosted_trees(table, root)[0])
+    jobs.keep_best_forest(best, table, root)
     return best
 
 

@@ -12,7 +12,6 @@ import hashlib
 import json
 from dataclasses import asdict
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +24,7 @@ from ..schemas import SESSION
 from ..sources import csv_logs, exports, store
 from ..session import ensure_checkpoint_dir
 from . import models
+from .boosting import BoostedTreesModel
 from .feature_store import load_or_compute_features
 
 
@@ -36,7 +36,7 @@ def _key(*parts) -> str:
 
 def fitted_boosted_trees(table: DataFrame, root: str,
                          params: models.BoostedTreesParams | None = None,
-                         refresh: bool = False) -> tuple[PipelineModel, DataFrame]:
+                         refresh: bool = False) -> tuple[BoostedTreesModel, DataFrame]:
     """The boosted-tree model fitted on the training 80% of ``table`` and its
     holdout report, fitted once and kept under ``root``."""
     spark = table.sparkSession
@@ -46,10 +46,10 @@ def fitted_boosted_trees(table: DataFrame, root: str,
     if path is None:
         model, report, _ = models.train_boosted_trees(table, params)
         version, path = store.new_version_path(root)
-        model.write().save(f"{path}/model")
+        model.save(spark, f"{path}/model")
         report.write.mode("errorifexists").parquet(f"{path}/report")
         store.commit(spark, root, version, tag=tag)
-    return PipelineModel.load(f"{path}/model"), spark.read.parquet(f"{path}/report")
+    return BoostedTreesModel.load(spark, f"{path}/model"), spark.read.parquet(f"{path}/report")
 
 
 def cached_rows(spark: SparkSession, root: str, tag: str, schema: str, compute) -> DataFrame:
@@ -74,12 +74,20 @@ def tuned_random_forest(table: DataFrame, root: str, parallelism: int = 8, key=N
                        lambda: models.tune_random_forest(table, parallelism=parallelism))
 
 
-def tuned_boosted_trees(table: DataFrame, root: str, parallelism: int = 8, key=None) -> DataFrame:
-    """Mean cross-validated AUC of every boosted-tree candidate, computed once per ``key``."""
-    tag = "tune-gbt-" + _key(store.fingerprint(table), key, models.GBT_DEPTH_GRID, models.GBT_MIN_CHILD_WEIGHT_GRID,
-                             asdict(models.BoostedTreesParams()))
-    return cached_rows(table.sparkSession, root, tag, GBT_ROWS,
-                       lambda: models.tune_boosted_trees(table, parallelism=parallelism))
+def searched_boosted_trees(table: DataFrame, root: str, key=None,
+                           params: models.BoostedTreesParams | None = None) -> tuple[DataFrame, str]:
+    """Mean cross-validated AUC of every boosted-tree candidate, and the folder of the best
+    one's model of the whole table, computed once per ``key``."""
+    spark, params = table.sparkSession, params or models.BoostedTreesParams()
+    tag = "tune-gbt-" + _key(store.fingerprint(table), key, models.GBT_DEPTH_GRID, models.GBT_MIN_CHILD_WEIGHT_GRID, asdict(params))
+    path = store.latest_version(spark, root, tag)
+    if path is None:
+        rows, fitted = models.tune_boosted_trees(table, base=params)
+        version, path = store.new_version_path(root)
+        fitted[max(range(len(rows)), key=lambda i: rows[i][-1])].save(spark, f"{path}/model")
+        spark.createDataFrame(rows, GBT_ROWS).coalesce(1).write.parquet(f"{path}/rows")
+        store.commit(spark, root, version, tag=tag)
+    return spark.read.parquet(f"{path}/rows"), f"{path}/model"
 
 
 def best_parameters(rf_rows: DataFrame, gbt_rows: DataFrame) -> DataFrame:
@@ -92,33 +100,19 @@ def best_parameters(rf_rows: DataFrame, gbt_rows: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "model string, params string, mean_auc double")
 
 
-def _params_of(text: str) -> dict[str, int]:
-    return {k: int(v) for k, v in (p.split("=") for p in text.split(","))}
-
-
-def keep_best_models(best: DataFrame, table: DataFrame, root: str) -> dict[str, str]:
-    """Fit each family's best candidate on the whole table and keep it under
-    ``root``; returns the model folder of each family."""
+def keep_best_forest(best: DataFrame, table: DataFrame, root: str) -> str:
+    """Fit the best forest candidate on the whole table, once, and return its folder under ``root``."""
     spark = table.sparkSession
-    out, source = {}, store.fingerprint(table)
-    for r in best.collect():
-        p = _params_of(r["params"])
-        tag = f"best-{r['model']}-" + _key(source, r["params"])
-        path = store.latest_version(spark, root, tag)
-        if path is None:
-            if r["model"] == "random_forest":
-                model = models.fit_random_forest(
-                    evaluation.balanced_class_weights(table),
-                    models.RandomForestParams(num_trees=p["num_trees"], min_split=p["min_split"]))
-            else:
-                model = models.fit_boosted_trees(
-                    table, models.BoostedTreesParams(max_depth=p["max_depth"],
-                                                     min_child_weight=p["min_child_weight"]))
-            version, path = store.new_version_path(root)
-            model.write().save(f"{path}/model")
-            store.commit(spark, root, version, tag=tag)
-        out[r["model"]] = f"{path}/model"
-    return out
+    params = best.where("model = 'random_forest'").first()["params"]
+    tag = "best-random_forest-" + _key(store.fingerprint(table), params)
+    path = store.latest_version(spark, root, tag)
+    if path is None:
+        chosen = {k: int(v) for k, v in (p.split("=") for p in params.split(","))}
+        model = models.fit_random_forest(evaluation.balanced_class_weights(table), models.RandomForestParams(**chosen))
+        version, path = store.new_version_path(root)
+        model.write().save(f"{path}/model")
+        store.commit(spark, root, version, tag=tag)
+    return f"{path}/model"
 
 
 def purchase_prediction_job(clicks: DataFrame, buys: DataFrame, test_clicks: DataFrame, out: str,
@@ -134,7 +128,8 @@ def purchase_prediction_job(clicks: DataFrame, buys: DataFrame, test_clicks: Dat
     """
     exports.write_item_features(item_features(clicks), f"{out}/item_features")
     features = load_or_compute_features(clicks, f"{model_root}/session_features", refresh)
-    table = labels.training_table(features, buys)
+    ensure_checkpoint_dir(clicks.sparkSession)
+    table = labels.training_table(features, buys).checkpoint()
     model, report = fitted_boosted_trees(table, model_root, params, refresh)
     exports.write_metrics(report.withColumn("run_id", F.lit("holdout")), f"{out}/metrics")
     scored = models.score(model, session_features(test_clicks))
@@ -142,7 +137,7 @@ def purchase_prediction_job(clicks: DataFrame, buys: DataFrame, test_clicks: Dat
     return scored.select(SESSION, "prediction")
 
 
-def score_unseen_sessions(model: PipelineModel, test_clicks: DataFrame, out: str) -> DataFrame:
+def score_unseen_sessions(model: BoostedTreesModel, test_clicks: DataFrame, out: str) -> DataFrame:
     """Apply a fitted model to unseen sessions and write their predictions."""
     scored = models.score(model, session_features(test_clicks))
     exports.write_predictions(scored, out)
@@ -229,5 +224,5 @@ def model_selection_job(clicks: DataFrame, buys: DataFrame, root: str, frac: flo
     sub_buys = sampling.rows_of_sessions(buys, drawn)
     table = labels.training_table(session_features(sub_clicks), sub_buys).checkpoint()
     rf = tuned_random_forest(table, root, parallelism, key=["subset", frac, seed])
-    gbt = tuned_boosted_trees(table, root, parallelism, key=["subset", frac, seed])
+    gbt, _ = searched_boosted_trees(table, root, key=["subset", frac, seed])
     return best_parameters(rf, gbt)

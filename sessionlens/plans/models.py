@@ -2,25 +2,22 @@
 
 Model input is the eight session features with undefined values encoded
 as the largest float32 value, assembled into one vector per session.
-Training, scoring and cross-validation are ``pyspark.ml`` jobs; only the
-fitted models and the metric rows reach the driver.
+Training, scoring and cross-validation are Spark jobs; only the fitted models
+and the metric rows reach the driver.
 
-Default parameters: 500 boosting rounds of depth 4,
-row subsample 0.8 and half the features per tree.  A minimum child weight
-``k`` (the sum of hessians in a leaf) is mapped to at least ``4 * k`` rows
-per node, since one row adds at most 0.25 of logistic-loss hessian.
+Boosted trees are grown by ``plans.boosting``, by default in 500 rounds of depth 4 with
+row subsample 0.8, half the features per tree and minimum child weight 3.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +26,7 @@ from ..operators import evaluation
 from ..operators.sampling import kfold_assignment, train_validation_split
 from ..schemas import SESSION, SESSION_FEATURES
 from ..session import ensure_checkpoint_dir
+from .boosting import BoostedTreesModel, Candidate, grow, probabilities
 
 FEATURES_COL = "features"
 RF_NUM_TREES_GRID = tuple(range(5, 56, 5))
@@ -48,14 +46,10 @@ class BoostedTreesParams:
     max_bins: int = 32
     seed: int = 7
 
-    def estimator(self) -> GBTClassifier:
-        return GBTClassifier(
-            featuresCol=FEATURES_COL, labelCol="label", maxIter=self.rounds,
-            maxDepth=self.max_depth, subsamplingRate=self.subsample,
-            featureSubsetStrategy=str(self.feature_fraction),
-            minInstancesPerNode=max(1, int(round(4 * self.min_child_weight))),
-            stepSize=self.step_size, maxBins=self.max_bins, seed=self.seed,
-            checkpointInterval=50, cacheNodeIds=False)
+    def grow(self, table: DataFrame, candidates: list[Candidate], fold: str | None = None) -> list[BoostedTreesModel]:
+        """Grow models that differ in nothing but what the candidates set."""
+        return grow(table, candidates, self.rounds, self.subsample, self.feature_fraction, self.step_size,
+                    self.max_bins, self.seed, fold)
 
 
 @dataclass
@@ -88,13 +82,9 @@ def with_split(table: DataFrame) -> DataFrame:
     return table.join(train_validation_split(table), SESSION)
 
 
-def fit_boosted_trees(train: DataFrame, params: BoostedTreesParams | None = None) -> PipelineModel:
-    ensure_checkpoint_dir(train.sparkSession)
+def fit_boosted_trees(train: DataFrame, params: BoostedTreesParams | None = None) -> BoostedTreesModel:
     params = params or BoostedTreesParams()
-    assembler = VectorAssembler(inputCols=list(SESSION_FEATURES), outputCol=FEATURES_COL)
-    encoded = train.select(*[encode(c).alias(c) if c in SESSION_FEATURES else F.col(c)
-                             for c in train.columns])
-    return Pipeline(stages=[assembler, params.estimator()]).fit(encoded)
+    return params.grow(train, [Candidate(params.max_depth, params.min_child_weight)])[0]
 
 
 def fit_random_forest(train: DataFrame, params: RandomForestParams | None = None) -> PipelineModel:
@@ -107,15 +97,16 @@ def fit_random_forest(train: DataFrame, params: RandomForestParams | None = None
     return Pipeline(stages=[assembler, params.estimator()]).fit(encoded)
 
 
-def score(model: PipelineModel, table: DataFrame) -> DataFrame:
+def score(model: BoostedTreesModel | PipelineModel, table: DataFrame) -> DataFrame:
     """``probability`` of buying and ``prediction`` (probability >= 0.5) per session."""
-    encoded = table.select(*[encode(c).alias(c) if c in SESSION_FEATURES else F.col(c)
-                             for c in table.columns])
-    out = model.transform(encoded)
-    p = vector_to_array(F.col("probability"))[1]
     keep = [c for c in table.columns if c not in SESSION_FEATURES]
-    return out.select(*keep, p.alias("probability"),
-                      (p >= 0.5).cast("int").alias("prediction"))
+    if isinstance(model, BoostedTreesModel):
+        out = table.select(*keep, model.probability().alias("probability"))
+    else:
+        encoded = table.select(*[encode(c).alias(c) if c in SESSION_FEATURES else F.col(c)
+                                 for c in table.columns])
+        out = model.transform(encoded).select(*keep, vector_to_array(F.col("probability"))[1].alias("probability"))
+    return out.withColumn("prediction", (F.col("probability") >= 0.5).cast("int"))
 
 
 def holdout_report(scored: DataFrame) -> DataFrame:
@@ -127,7 +118,8 @@ def holdout_report(scored: DataFrame) -> DataFrame:
 
 def train_boosted_trees(table: DataFrame, params: BoostedTreesParams | None = None):
     """Fit on the training 80% and report holdout metrics; returns (model, report, scored)."""
-    split = with_split(table).cache()
+    ensure_checkpoint_dir(table.sparkSession)
+    split = with_split(table).checkpoint()
     model = fit_boosted_trees(split.where(F.col("split") == "train").drop("split"), params)
     scored = score(model, split.where(F.col("split") == "validation").drop("split"))
     return model, holdout_report(scored), scored
@@ -138,44 +130,14 @@ def train_random_forest(table: DataFrame, params: RandomForestParams | None = No
 
     Class weights ``n / (2 n_c)`` are computed once over all labelled sessions.
     """
+    ensure_checkpoint_dir(table.sparkSession)
     weighted = evaluation.balanced_class_weights(table)
-    split = with_split(weighted).cache()
+    split = with_split(weighted).checkpoint()
     model = fit_random_forest(split.where(F.col("split") == "train").drop("split"), params)
     scored = score(model, split.where(F.col("split") == "validation").drop("split", "weight"))
     return model, holdout_report(scored), scored
 
 
-def _cross_validate(table: DataFrame, estimator, grid, parallelism: int) -> list[float]:
-    """Mean fold AUC of every candidate in ``grid``, over the four seeded folds.
-
-    Each (candidate, fold) fit is an independent Spark job; up to
-    ``parallelism`` of them run at once.  Unlike ``CrossValidator`` no model
-    is refitted on all rows afterwards, since only the means are reported.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    folds = table.join(kfold_assignment(table), SESSION)
-    data = model_input(folds).cache()
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability",
-                                              metricName="areaUnderROC", numBins=0)
-    k = 4
-
-    def one(task):
-        i, f = task
-        train = data.where(F.col("fold") != f)
-        test = data.where(F.col("fold") == f)
-        model = estimator.copy(grid[i]).fit(train)
-        return i, evaluator.evaluate(model.transform(test))
-
-    tasks = [(i, f) for i in range(len(grid)) for f in range(k)]
-    sums = [0.0] * len(grid)
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for i, auc in pool.map(one, tasks):
-            sums[i] += auc
-    data.unpersist()
-    return [x / k for x in sums]
-
-
 def tune_random_forest(table: DataFrame, num_trees=RF_NUM_TREES_GRID, min_split=RF_MIN_SPLIT_GRID,
                        parallelism: int = 4, base: RandomForestParams | None = None):
     """Mean 4-fold AUC of every (num_trees, min_split) candidate, in grid order.
@@ -215,19 +177,27 @@ def _auc_by_size(forest, test: DataFrame, sizes) -> list[tuple[int, float]]:
     return [(r["size"], r["auc"]) for r in evaluation.roc_auc(scored, ["size"]).collect()]
 
 
-def tune_boosted_trees(table: DataFrame, depths=GBT_DEPTH_GRID,
-                       min_child_weights=GBT_MIN_CHILD_WEIGHT_GRID, parallelism: int = 4,
-                       base: BoostedTreesParams | None = None):
-    """Mean 4-fold AUC of every (max_depth, min_child_weight) candidate."""
+def tune_boosted_trees(table: DataFrame, depths=GBT_DEPTH_GRID, min_child_weights=GBT_MIN_CHILD_WEIGHT_GRID,
+                       base: BoostedTreesParams | None = None) -> tuple[list[tuple], list[BoostedTreesModel]]:
+    """Mean 4-fold AUC of every (max_depth, min_child_weight) candidate, in grid order, and
+    each candidate's model of the whole table.
+
+    All models of all folds grow together, those of the whole table among them, so the best
+    candidate needs no further fit.
+    """
     ensure_checkpoint_dir(table.sparkSession)
-    base = base or BoostedTreesParams()
-    gbt = base.estimator()
-    grid = (ParamGridBuilder().addGrid(gbt.maxDepth, list(depths))
-            .addGrid(gbt.minInstancesPerNode, [max(1, int(round(4 * w))) for w in min_child_weights])
-            .build())
-    means = _cross_validate(table, gbt, grid, parallelism)
-    pairs = [(d, w) for d in depths for w in min_child_weights]
-    return [(int(d), int(w), float(m)) for (d, w), m in zip(pairs, means)]
+    grid = [(d, w) for d in depths for w in min_child_weights]
+    folds = table.join(kfold_assignment(table), SESSION).checkpoint()
+    fitted = (base or BoostedTreesParams()).grow(
+        folds, [Candidate(d, w, f) for f in (None, 0, 1, 2, 3) for d, w in grid], fold="fold")
+    whole, *by_fold = [fitted[i:i + len(grid)] for i in range(0, len(fitted), len(grid))]
+    scored = reduce(DataFrame.union, [
+        folds.where(F.col("fold") == f).select("label", "fold", F.posexplode(probabilities(group)).alias("candidate", "score"))
+        for f, group in enumerate(by_fold)])
+    total = [0.0] * len(grid)
+    for r in evaluation.roc_auc(scored, ["fold", "candidate"]).collect():
+        total[r["candidate"]] += r["auc"] or 0.0
+    return [(int(d), int(w), auc / 4) for (d, w), auc in zip(grid, total)], whole
 
 
 def best_candidate(rows: list[tuple], names: tuple[str, str]) -> tuple[str, float]:

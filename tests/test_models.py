@@ -48,9 +48,9 @@ def test_split_is_disjoint(planted):
 def test_small_searches(planted):
     rf_rows = models.tune_random_forest(planted, num_trees=(5,), min_split=(4, 8), parallelism=2)
     assert [r[:2] for r in rf_rows] == [(5, 4), (5, 8)] and all(0 <= r[2] <= 1 for r in rf_rows)
-    gbt_rows = models.tune_boosted_trees(planted, depths=(4,), min_child_weights=(1,),
-                                            base=models.BoostedTreesParams(rounds=5))
-    assert len(gbt_rows) == 1 and gbt_rows[0][2] > 0.9
+    gbt_rows, fitted = models.tune_boosted_trees(planted, depths=(2, 4), min_child_weights=(1,),
+                                                 base=models.BoostedTreesParams(rounds=5))
+    assert [r[:2] for r in gbt_rows] == [(2, 1), (4, 1)] and len(fitted) == 2 and all(r[2] > 0.9 for r in gbt_rows)
 
 
 def test_best_candidate_ties_go_to_grid_order():
