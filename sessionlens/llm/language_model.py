@@ -6,9 +6,14 @@ level after level until one is missing.  The filter is broadcast, so its size ha
 a bound: if the n-grams of a corpus don't fit, the filter holds the most frequent
 ones, and the counts of the others are joined to the texts that have them.
 
-The counts give each token's probability after the token before it, interpolated with the token's own frequency.  Exact token counts
-serve the add-one baseline: those of the most frequent tokens are broadcast
-too, and the others are joined.  Tokens are known by 64-bit hashes.
+The counts give each token's probability after the token before it, interpolated
+with the token's own frequency.  The frequencies are divided by the sum of the counts as
+they are read; a pair's count is never read too high, and that of its first token never
+too low.  So the probabilities of all tokens that may come next add up to at most one,
+but for the filter's rare false hits.
+
+Exact token counts serve the add-one baseline: those of the most frequent tokens are
+broadcast too, and the others are joined.  Tokens are known by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -94,8 +99,8 @@ def levels() -> Column:
 
 
 def rounded(levels: np.ndarray) -> np.ndarray:
-    """The middle of each level's range of counts; 0 for level 0."""
-    return np.where(levels > 0, np.maximum(1.0, 0.75 * 2.0 ** levels), 0.0)
+    """The lowest count of each level, 0 for level 0.  The highest one is twice that less one."""
+    return np.where(levels > 0, 2.0 ** (levels - 1), 0.0)
 
 
 @dataclass
@@ -172,9 +177,9 @@ def build_filter(counts: DataFrame) -> Filter:
     return Filter(bits.ravel(), least)
 
 
-def frequent_counts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes, sorted, and exact counts of the most frequent tokens: all above a
-    count that at most FREQUENT_TOKENS tokens exceed."""
+def frequent_counts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
+    """Hashes, sorted, and exact counts of the most frequent tokens: all above a count that at
+    most FREQUENT_TOKENS tokens exceed.  Then the sum of all tokens' counts, those of the others rounded."""
     step = F.floor(F.log2("n") * 8)
     single = counts.where("size = 1")
     least, total = None, 0
@@ -185,7 +190,9 @@ def frequent_counts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     rows = [] if least is None else single.where(step >= least).select("key", "n").collect()
     keys = np.array([r[0] for r in rows], np.int64).view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], np.array([r[1] for r in rows], np.int64)[order]
+    others = single if least is None else single.where(step < least)
+    mass = others.agg(F.coalesce(F.sum(F.pow(F.lit(2.0), levels() - 1)), F.lit(0.0))).first()[0]
+    return keys[order], np.array([r[1] for r in rows], np.int64)[order], mass + sum(r[1] for r in rows)
 
 
 def with_rare_counts(docs: DataFrame, counts: DataFrame, held: Broadcast, least: int, id: str, text: str) -> DataFrame:
@@ -218,7 +225,8 @@ def score(docs: DataFrame, training: DataFrame, id: str = "doc_id", text: str =
     total, distinct = counts.where("size = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     held = build_filter(counts)
     least = held.least
-    shared = docs.sparkSession.sparkContext.broadcast((held.bits, *frequent_counts(counts)))
+    *frequent, mass = frequent_counts(counts)
+    shared = docs.sparkSession.sparkContext.broadcast((held.bits, *frequent))
     del held
     rest = float(np.log10(total + distinct + 1))
 
@@ -243,8 +251,9 @@ def score(docs: DataFrame, training: DataFrame, id: str = "doc_id", text: str =
         common = frequent[place] == types if len(frequent) else np.zeros(len(types), bool)
         n = np.where(common, exact[place] if len(exact) else 0, 0).astype(np.float64)
         n[~common] = read(types[~common])
-        own = (n + 1) / (total + distinct + 1)
-        context = np.concatenate([n[np.searchsorted(types, END)][None], n[at[:-1]]])
+        own = (n + 1) / (mass + distinct + 1)
+        most = np.where(common | (n == 0), n, 2 * n - 1)
+        context = np.concatenate([most[np.searchsorted(types, END)][None], most[at[:-1]]])
         after = np.minimum(read(pairs(words)) / np.maximum(context, 1), 1)
         # A token seen before the end of training only has its own frequency to go by.
         weight = np.where(context > 0, BIGRAM_WEIGHT, 0)
@@ -252,11 +261,12 @@ def score(docs: DataFrame, training: DataFrame, id: str = "doc_id", text: str =
         known = common[at]
         base = np.where(known, np.log10(n + 1)[at], 0) - rest
         add = lambda values: np.bincount(row, values, len(sizes))
-        # One row per text, and one per text and rarer token, whose exact count is joined.
+        # One row per text, and one per text and rarer token, whose exact count is joined.  A text's
+        # own row needs no count (times 0); its key only spreads such rows, copies of a text too.
         rare, times = np.unique(row[~known] * len(types) + at[~known], return_counts=True)
         n_rare = len(rare)
-        keys = pa.array(np.concatenate([np.zeros(len(sizes), np.int64), types[rare % len(types)].view(np.int64)]),
-                        mask=np.arange(len(sizes) + n_rare) < len(sizes))
+        spread = mixed(words[np.cumsum(sizes) - sizes] ^ np.arange(len(sizes), dtype=np.uint64) * _MIX[1], 2)
+        keys = np.concatenate([spread, types[rare % len(types)]]).view(np.int64)
         sums = [np.concatenate([x, np.zeros(n_rare, x.dtype)]) for x in (sizes, add(known).astype(np.int64), add(base), add(logs))]
         return [np.concatenate([np.arange(len(sizes)), rare // len(types)]), keys,
                 np.concatenate([np.zeros(len(sizes), np.int64), times]), *sums]

@@ -42,8 +42,8 @@ def test_filter_reads_counts_back_within_their_level(spark):
     made = lm.build_filter(spark.createDataFrame(counts, "size int, key long, n long"))
     n = np.array([c[2] for c in counts])
     got = made.counts(np.array([c[1] for c in counts]).view(np.uint64))
-    assert (got >= 0.75 * 2.0 ** lm.level(n) - 1e-9).all()  # never below the level
-    assert (got <= 1.5 * n + 1).mean() > 0.98
+    assert (got >= 2.0 ** (lm.level(n) - 1)).all()  # never below the level
+    assert (got <= n).mean() > 0.98
     assert (made.counts(np.arange(2**50, 2**50 + 20_000, dtype=np.uint64)) > 0).mean() < 0.02
 
 
@@ -69,3 +69,28 @@ def test_pairs_seen_once_count(spark):
     got = {r.doc_id: r for r in lm.score(df, df.where("doc_id < 4")).collect()}
     assert got[4].base_score == got[5].base_score
     assert got[4].score > got[5].score + 0.1
+
+
+def test_probabilities_of_all_next_words_add_up_to_one_at_most(spark, monkeypatch):
+    """Also after a word whose 200 followers occur once each, with exact and with rounded counts."""
+    rng = random.Random(8)
+    train = [f"hub x{i}" for i in range(200)] + [" ".join(rng.choices("abcd", (9, 5, 2, 1), k=9)) for _ in range(40)]
+    counts = Counter(w for t in train for w in words(t))
+    starts = Counter(words(t)[0] for t in train)
+    vocabulary = [*{w.decode() for w in counts if w}, "unseen"]
+    texts = [*train, *[f"{c} {w}".strip() for c in ("", "hub", "a", "d", "x7") for w in vocabulary]]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for frequent, low in ((lm.FREQUENT_TOKENS, lambda n: n), (0, lambda n: 2 ** (n.bit_length() - 1) if n else 0)):
+        monkeypatch.setattr(lm, "FREQUENT_TOKENS", frequent)
+        got = {texts[r.doc_id]: r.score for r in lm.score(df, df.where(F.col("doc_id") < len(train))).collect()}
+        size = sum(map(low, counts.values())) + len(counts) + 1
+        ends = len(train) if frequent else 2 * low(len(train)) - 1
+
+        def first(w):  # probability that a text starts with w
+            seen = starts[w.encode()]
+            return lm.BIGRAM_WEIGHT * (2 ** (seen.bit_length() - 1) if seen else 0) / ends + (1 - lm.BIGRAM_WEIGHT) * (low(counts[w.encode()]) + 1) / size
+
+        for c in ("hub", "a", "d", "x7"):
+            # The end after w is in both texts, so it cancels out.
+            total = sum(10 ** (got[f"{c} {w}"] - got[w]) * first(w) / first(c) for w in vocabulary)
+            assert 0.4 < total <= 1.001
