@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from sessionlens.llm.texts import explode_texts
+from sessionlens.llm.texts import explode_texts, put_back, set_aside
 
 #: Bytes of the shortest and of the longest chunk (but for a text's last one).
 SHORTEST, LONGEST = 16, 512
@@ -106,6 +106,8 @@ def without_repeats(docs: DataFrame, shortest: int = 100, id: str = "doc_id", te
 
     A text that consists of repeats only becomes empty.
     """
+    docs, given = set_aside(docs)
+    id, text = given[id], given[text]
     spans = repeated_passages(docs, shortest, id, text).groupBy(F.col(id).alias("_id")).agg(
         F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_spans"))
     raw = F.encode(F.col(text), "UTF-8")
@@ -117,4 +119,4 @@ def without_repeats(docs: DataFrame, shortest: int = 100, id: str = "doc_id", te
 
     rest = F.array_join(F.transform(F.sequence(F.lit(0), F.size("_spans")), kept), "")
     joined = docs.join(spans, docs[id] == spans["_id"], "left")
-    return joined.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(rest)).select(*docs.columns)
+    return put_back(joined.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(rest)), given)

@@ -149,9 +149,10 @@ def calibrate(measures: DataFrame, labels: DataFrame, stratum: str = "lang", id:
     places[ANY] = F.greatest(*places.values())
     steps = F.array(*[F.struct(F.lit(rule).alias("rule"), place.alias("step")) for rule, place in places.items()])
     marks = labels.where(F.col(label).isin(0, 1)).groupBy(id).agg(F.min(label).alias("good"))
-    counts = (measures.where("not base_failed").join(marks, id)
-              .select(F.col(stratum).alias("stratum"), "good", F.explode(steps).alias("s"))
-              .groupBy("stratum", "s.rule", "s.step").agg(F.sum("good").alias("good"), F.count("*").alias("n")))
+    # Few rows, stored because they are read twice and may stand for many texts to measure.
+    counts = stored(measures.where("not base_failed").join(marks, id)
+                    .select(F.col(stratum).alias("stratum"), "good", F.explode(steps).alias("s"))
+                    .groupBy("stratum", "s.rule", "s.step").agg(F.sum("good").alias("good"), F.count("*").alias("n")), "quality-counts")
     sizes = counts.where(F.col("rule") == ANY).groupBy("stratum").agg(F.sum("good").alias("good"))
     level = error / max(1, sizes.where(F.pow(F.lit(1 - allowed), "good") <= error).count())
 

@@ -89,7 +89,7 @@ def explode_texts(df: DataFrame, id: str, text: str, fields: str, work: Callable
 def set_aside(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """Rename all columns, so that none clashes with columns to be added."""
     given = {c: f"given_{c}" for c in df.columns}
-    return df.withColumnsRenamed(given), given
+    return df.select(*[F.col(c).alias(new) for c, new in given.items()]), given
 
 
 def put_back(df: DataFrame, given: dict[str, str]) -> DataFrame:
