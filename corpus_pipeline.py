@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.llm import bpe, chunks, decontamination, quality, simhash
 from sessionlens.llm.reports import rank_path
+from sessionlens.llm.texts import put_back, set_aside
 from sessionlens.session import work_dir
 from sessionlens.sources.tables import read_table
 
@@ -29,8 +30,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; drop documents that consisted of them."""
-    cut = chunks.without_repeats(docs.withColumn("was_empty", F.coalesce(F.length("text"), F.lit(0)) == 0))
-    rest = cut.where("was_empty or length(text) > 0").drop("was_empty")
+    own, given = set_aside(docs)
+    own = own.withColumn("was_empty", F.coalesce(F.length(given["text"]), F.lit(0)) == 0)
+    cut = chunks.without_repeats(own, id=given["doc_id"], text=given["text"])
+    rest = put_back(cut.where(F.col("was_empty") | (F.length(given["text"]) > 0)), given)
     return rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
