@@ -463,6 +463,18 @@ def purchase_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
         _run_root(spark))
 
 
+def purchased_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which clicked items each unseen test session will buy, if any."""
+    return jobs.purchased_items_job(
+        tables.click_log(spark, data_dir), tables.buy_log(spark, data_dir), tables.test_click_log(spark, data_dir),
+        work_dir(spark, "purchased_items"), _run_root(spark))
+
+
+def purchase_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly quality of purchase predictions for the latest sessions, by a model of the earlier ones."""
+    return jobs.purchase_backtest_job(tables.click_log(spark, data_dir), tables.buy_log(spark, data_dir))
+
+
 def score_unseen_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the fitted model to the test log and write its predictions."""
     model, _ = jobs.fitted_boosted_trees(_training(spark, data_dir), _run_root(spark))

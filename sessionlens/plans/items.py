@@ -59,6 +59,24 @@ def item_probabilities(model: PipelineModel, table: DataFrame) -> DataFrame:
         *[c for c in table.columns if c not in ITEM_INPUTS], vector_to_array("probability")[1].alias("item_probability"))
 
 
+def with_baskets(scored: DataFrame) -> DataFrame:
+    """Add ``chosen``: whether the item is in the basket that its session would buy.
+
+    A basket has the items of at least even probability, and the session's most probable
+    one in any case (ties: the lowest id).
+    """
+    best = scored.groupBy(SESSION).agg(F.min(F.struct((-F.col("item_probability")).alias("p"), ITEM)).alias("_best"))
+    return scored.join(best, SESSION).withColumn(
+        "chosen", (F.col("item_probability") >= 0.5) | (F.col(ITEM) == F.col(f"_best.{ITEM}"))).drop("_best")
+
+
+def basket_metrics(scored: DataFrame, buys: DataFrame) -> tuple[float, float]:
+    """Precision and recall of the baskets of buying sessions, over all their bought items, clicked or not."""
+    bought = buys.select(SESSION, ITEM).distinct().join(scored.select(SESSION).distinct(), SESSION, "left_semi").count()
+    chosen, hits = with_baskets(scored).agg(F.count_if("chosen"), F.count_if(F.col("chosen") & (F.col("bought") == 1))).first()
+    return hits / max(1, chosen), hits / max(1, bought)
+
+
 def item_purchase_report(clicks: DataFrame, buys: DataFrame) -> DataFrame:
     """Fit on four fifths of the buying sessions; precision and recall of the
     predicted items for each of the others."""

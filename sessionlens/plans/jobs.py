@@ -20,10 +20,11 @@ from .. import __version__
 from ..functions.timefmt import format_log_ts
 from ..operators import evaluation, labels, sampling
 from ..operators.features import item_features, session_features
-from ..schemas import SESSION
-from ..sources import csv_logs, exports, store
+from ..operators.ranges import global_rank
+from ..schemas import ITEM, SESSION, TS
+from ..sources import csv_logs, exports, files, store
 from ..session import ensure_checkpoint_dir
-from . import models
+from . import items, models
 from .boosting import BoostedTreesModel
 from .feature_store import load_or_compute_features
 
@@ -137,6 +138,55 @@ def purchase_prediction_job(clicks: DataFrame, buys: DataFrame, test_clicks: Dat
     return scored.select(SESSION, "prediction")
 
 
+def purchased_items_job(clicks: DataFrame, buys: DataFrame, test_clicks: DataFrame, out: str, model_root: str,
+                        params: models.BoostedTreesParams | None = None) -> DataFrame:
+    """Predict what every unseen session will buy: whether it buys, and which of its clicked items.
+
+    Returns, per unseen session and clicked item, ``session_probability`` (the session buys
+    anything), ``item_probability`` (it buys this item, if it buys) and ``predicted``.  Writes
+    ``out/items`` (the predicted items of each session predicted to buy, as CSV) and two reports
+    on the held-out fifth of sessions: ``out/metrics`` for the session model, and
+    ``out/item_metrics`` for the items, by an item model that didn't see these sessions.
+    """
+    spark = clicks.sparkSession
+    ensure_checkpoint_dir(spark)
+    features = load_or_compute_features(clicks, f"{model_root}/session_features")
+    table = labels.training_table(features, buys).checkpoint()
+    model, report = fitted_boosted_trees(table, model_root, params)
+    exports.write_metrics(report.withColumn("run_id", F.lit("holdout")), f"{out}/metrics")
+
+    pairs = items.candidates(clicks, buys).join(sampling.train_validation_split(table), SESSION).checkpoint()
+    held_out = items.item_probabilities(items.fit_item_model(pairs.where("split = 'train'")), pairs.where("split = 'validation'"))
+    precision, recall = items.basket_metrics(held_out, buys)
+    files.write_small_texts(spark, {f"{out}/item_metrics/holdout.txt": f"Precision: {precision}\nRecall: {recall}"})
+
+    baskets = items.with_baskets(items.item_probabilities(items.fit_item_model(pairs), items.item_inputs(test_clicks)))
+    sessions = models.score(model, session_features(test_clicks)).withColumnRenamed("probability", "session_probability")
+    found = baskets.join(sessions, SESSION).select(
+        SESSION, ITEM, "session_probability", "item_probability",
+        ((F.col("prediction") == 1) & F.col("chosen")).cast("int").alias("predicted")).checkpoint()
+    found.where("predicted = 1").select(SESSION, ITEM).sort(SESSION, ITEM).write.mode("errorifexists").option("header", True).csv(f"{out}/items")
+    return found
+
+
+def purchase_backtest_job(clicks: DataFrame, buys: DataFrame, params: models.BoostedTreesParams | None = None) -> DataFrame:
+    """Fit on the sessions that started first and report, week by week, how well the model predicts the last fifth.
+
+    Sessions are in order of their earliest click, then id.  ``week_start`` is the Monday of the
+    week in which a held-out session started.  ``auc`` is null for weeks without a buyer, or with buyers only.
+    """
+    ensure_checkpoint_dir(clicks.sparkSession)
+    starts = global_rank(clicks.groupBy(SESSION).agg(F.min(TS).alias("start")), ["start", SESSION], "at", "total")
+    table = labels.training_table(session_features(clicks), buys).join(starts, SESSION).withColumn(
+        "held_out", F.col("at") > F.col("total") - F.ceil(F.col("total") / 5)).drop("at", "total").checkpoint()
+    model = models.fit_boosted_trees(table.where("not held_out").drop("start", "held_out"), params)
+    scored = models.score(model, table.where("held_out")).withColumn("week_start", F.date_trunc("week", "start").cast("date")).checkpoint()
+    sizes = scored.groupBy("week_start").agg(F.count(F.lit(1)).alias("sessions"), F.sum(F.col("label").cast("long")).alias("buyers"))
+    return (sizes.join(evaluation.binary_metrics(scored, ["week_start"]), "week_start")
+            .join(evaluation.roc_auc(scored, ["week_start"], score="probability"), "week_start")
+            .select("week_start", "sessions", "buyers", "precision", "recall", "f1", "accuracy", "auc"))
+
+
 def score_unseen_sessions(model: BoostedTreesModel, test_clicks: DataFrame, out: str) -> DataFrame:
     """Apply a fitted model to unseen sessions and write their predictions."""
     scored = models.score(model, session_features(test_clicks))
