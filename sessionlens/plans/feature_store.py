@@ -7,8 +7,8 @@ write was made from the same clicks, and otherwise computes, stores and returns
 to recompute them.  Merging a batch of clicks recomputes only the
 sessions the batch touches, from their stored and new clicks, and commits
 the batch's new clicks and the recomputed sessions' features as one
-version, so a merge costs what the batch touches, not the size of the
-table.  Readers take each session's features from its newest version.  A
+version.  Clicks are stored in slices by a hash of their session, and a merge
+reads only the slices that the batch touches.  Readers take each session's features from its newest version.  A
 batch merged twice adds nothing the second time, because clicks already
 stored (same ``line_no``) are left out.
 """
@@ -16,8 +16,9 @@ stored (same ``line_no``) are left out.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.features import session_features
@@ -26,6 +27,7 @@ from ..sources import store
 
 FEATURES_TAG = "session_features"
 MERGE_TAG = "merge"
+EMPTY_TAG = "empty merge"
 BASE_TAG = "base"
 
 
@@ -45,10 +47,11 @@ def load_or_compute_features(clicks: DataFrame, root: str, refresh: bool = False
 class FeatureStore:
     """Session features plus the clicks behind them, under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, click_schema=None):
+    def __init__(self, spark: SparkSession, root: str, slices: int = 64):
+        """``slices`` has to stay the same for the life of a store."""
         self.spark = spark
         self.root = root
-        self.click_schema = click_schema
+        self.slices = slices
 
     def _versions(self) -> list[str]:
         """Versions to read: the newest compacted base, then every merge after it."""
@@ -56,9 +59,21 @@ class FeatureStore:
         start = max((i for i, r in enumerate(records) if r["tag"] == BASE_TAG), default=0)
         return [f"{self.root}/versions/{r['version']}" for r in records[start:]]
 
-    def clicks(self) -> DataFrame | None:
-        parts = [f"{v}/clicks" for v in self._versions()]
-        return self.spark.read.parquet(*parts) if parts else None
+    def clicks(self, slices: list[int] | None = None) -> DataFrame | None:
+        """All stored clicks, or those of some slices."""
+        parts = [self.spark.read.parquet(f"{v}/clicks") for v in self._versions()]
+        if not parts:
+            return None
+        stored = reduce(DataFrame.unionByName, parts)
+        return (stored if slices is None else stored.where(F.col("slice").isin(slices))).drop("slice")
+
+    def _write_clicks(self, clicks: DataFrame, path: str) -> None:
+        # Rebalancing makes few files per slice and still splits that of a hot session.
+        (clicks.withColumn("slice", self._slice()).hint("rebalance", "slice")
+         .write.mode("errorifexists").partitionBy("slice").parquet(f"{path}/clicks"))
+
+    def _slice(self) -> Column:
+        return F.pmod(F.xxhash64(SESSION), F.lit(self.slices)).cast("int")
 
     def features(self) -> DataFrame:
         """Each session's features from the newest version that holds it."""
@@ -80,7 +95,7 @@ class FeatureStore:
         if clicks is None:
             return
         version, path = store.new_version_path(self.root)
-        clicks.write.mode("errorifexists").parquet(f"{path}/clicks")
+        self._write_clicks(clicks, path)
         (features.repartition(SESSION).sortWithinPartitions(SESSION)
          .write.mode("errorifexists").parquet(f"{path}/features"))
         store.commit(self.spark, self.root, version, tag=BASE_TAG)
@@ -92,15 +107,17 @@ class FeatureStore:
     def merge(self, batch: DataFrame, batch_id: int | None = None, stream: str | None = None) -> None:
         """Merge a batch of clicks: touched sessions are recomputed from all
         their clicks, untouched ones kept, new ones inserted."""
-        stored = self.clicks()
-        cols = batch.columns
-        new = batch if stored is None else batch.join(stored.select(SEQ), SEQ, "left_anti")
+        stored = self.clicks([r[0] for r in batch.select(self._slice()).distinct().collect()])
+        new = batch if stored is None else batch.join(stored.select(SEQ), SEQ, "left_anti").select(*batch.columns)
         version, path = store.new_version_path(self.root)
-        new.select(*cols).write.mode("errorifexists").parquet(f"{path}/clicks")
-        new = self.spark.read.parquet(f"{path}/clicks")
+        self._write_clicks(new, path)
+        new = self.spark.read.schema(new.schema).parquet(f"{path}/clicks").select(*batch.columns)
+        if new.isEmpty():
+            store.commit(self.spark, self.root, version, batch_id, EMPTY_TAG, stream)
+            return
         touched = new.select(SESSION).distinct()
         touched_clicks = new if stored is None else \
-            stored.join(touched, SESSION, "left_semi").select(*cols).unionByName(new)
+            stored.join(touched, SESSION, "left_semi").select(*batch.columns).unionByName(new)
         refreshed = session_features(touched_clicks)
         (refreshed.repartition(SESSION).sortWithinPartitions(SESSION)
          .write.mode("errorifexists").parquet(f"{path}/features"))

@@ -200,6 +200,20 @@ def test_compacted_store_reads_the_same(spark, scratch):
     assert fs.features().exceptAll(session_features(clicks)).count() == 0
 
 
+def test_merges_read_only_the_slices_that_they_touch(spark, scratch):
+    clicks = golden_clicks(spark)
+    fs = FeatureStore(spark, os.path.join(scratch, "slices"))
+    fs.merge(clicks)
+    one = clicks.where("session_id = 5")
+    touched = [r[0] for r in one.select(fs._slice()).distinct().collect()]
+    read = fs.clicks(touched)
+    assert "PartitionFilters: [isnotnull(slice" in read._jdf.queryExecution().toString() or "PartitionFilters: [(slice" in read._jdf.queryExecution().toString()
+    assert len(read.inputFiles()) <= len(fs.clicks().inputFiles()) and read.where("session_id = 5").count() == one.count()
+    assert all(f"slice={touched[0]}/" in r[0] for r in read.select(F.input_file_name()).collect())
+    fs.merge(clicks.limit(0), batch_id=3)  # nothing new: remembered, but not read again
+    assert fs.parts() == 1 and store.last_batch(spark, fs.root) == 3
+
+
 def test_each_stream_counts_its_own_batches(spark, scratch):
     from sessionlens.streaming.features import merge_batches_into
     clicks = golden_clicks(spark)
