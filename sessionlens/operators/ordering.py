@@ -32,6 +32,9 @@ from ..session import ensure_checkpoint_dir
 #: Rows of one session that one task orders at most before the session is split.
 DEFAULT_ROWS_PER_CHUNK = 1 << 22
 
+#: Slots that sessions are counted by at first, for each chunk that the clicks would fill.
+SLOTS_PER_CHUNK = 16
+
 #: Largest number of rows of a summary table that is broadcast.
 MAX_BROADCAST_ROWS = 200_000
 
@@ -41,17 +44,22 @@ def session_window(session: str = SESSION, ts: str = TS, seq: str = SEQ, *extra_
     return Window.partitionBy(session, *extra_keys).orderBy(ts, seq)
 
 
-def sessions_to_split(clicks: DataFrame, rows_per_chunk: int, session: str = SESSION) -> DataFrame:
-    """Sessions with more than ``rows_per_chunk`` rows, and their rows ``_n``.
+def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
 
-    The aggregate is partial before the shuffle, so even a session holding
-    a third of all rows costs one row per map task.
-    """
-    return clicks.groupBy(session).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_chunk)
 
+def sessions_to_split(clicks: DataFrame, rows: int, rows_per_chunk: int, session: str = SESSION) -> DataFrame:
+    """Sessions with more than ``rows_per_chunk`` of the ``rows`` clicks, and their rows ``_n``.
 
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
+    Clicks are first counted by slots that many sessions share, with few enough
+    slots that hardly anything is shuffled.  Only the sessions of slots with more
+    than ``rows_per_chunk`` clicks are then counted one by one: mostly none.
+    """
+    slot = F.pmod(F.xxhash64(session), F.lit(SLOTS_PER_CHUNK * (rows // rows_per_chunk + 1)))
+    full = clicks.groupBy(slot.alias("_slot")).count().where(F.col("count") > rows_per_chunk).select("_slot")
+    full = _maybe_broadcast(full, rows // rows_per_chunk)
+    return (clicks.select(session, slot.alias("_slot")).join(full, "_slot", "left_semi")
+            .groupBy(session).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_chunk))
 
 
 def with_neighbours(clicks: DataFrame, *, session: str = SESSION, item: str = ITEM,
@@ -66,8 +74,8 @@ def with_neighbours(clicks: DataFrame, *, session: str = SESSION, item: str = IT
     """
     # No session can exceed rows_per_chunk when the whole input does not;
     # counting rows of a Parquet scan reads only the file footers.
-    if rows_per_chunk is not None and clicks.count() > rows_per_chunk:
-        hot = sessions_to_split(clicks, rows_per_chunk, session)
+    if rows_per_chunk is not None and (total := clicks.count()) > rows_per_chunk:
+        hot = sessions_to_split(clicks, total, rows_per_chunk, session)
         sessions, rows = hot.agg(F.count(F.lit(1)), F.sum("_n")).first()
         if sessions:
             chunks = -(-rows // rows_per_chunk) + 1

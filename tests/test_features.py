@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionlens.operators import features as feat
-from sessionlens.operators.ordering import click_annotations
+from sessionlens.operators.ordering import click_annotations, sessions_to_split
 
 from .fixtures import (EDGE_CASES, GOLDEN_ITEM_FEATURES, GOLDEN_SESSION_FEATURES,
                        clicks_from_spec, golden_clicks)
@@ -107,3 +107,11 @@ def test_split_session_over_years_and_in_a_burst(spark):
     plain = _rows(click_annotations(clicks, rows_per_chunk=None), cols)
     assert _rows(click_annotations(clicks, rows_per_chunk=1600), cols) == plain
     assert _rows(click_annotations(clicks, rows_per_chunk=100), cols) == plain
+
+
+def test_sessions_to_split_are_those_with_most_clicks(spark):
+    # Session n of 200 has n clicks.
+    clicks = spark.range(1, 201).selectExpr("id AS session_id", "explode(sequence(1, id)) AS click")
+    for most in (1, 150, 199, 200):
+        got = sessions_to_split(clicks, 20_100, most).collect()
+        assert sorted(map(tuple, got)) == [(n, n) for n in range(most + 1, 201)]

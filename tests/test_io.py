@@ -177,6 +177,22 @@ def test_written_log_reads_back_with_line_breaks(spark, scratch):
     assert same.exceptAll(back).count() == 0 and back.count() == 3
 
 
+def test_records_with_line_breaks_span_file_splits(spark, scratch):
+    texts = ["plain", "a\nb", "\n\n", 'say ""x""\r\n, twice' , "c" * 300 + "\n" * 40 + "d", ""]
+    fields = [texts[i * i % 7 % len(texts)] for i in range(400)]
+    for name, end in (("a", "\n"), ("b", "\r\n")):
+        with open(os.path.join(scratch, name), "w", newline="") as f:
+            f.write("".join(f'{i},2025-01-01T00:00:00.5Z,7,"{t}"{end}' for i, t in enumerate(fields)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        assert spark.read.text(scratch).rdd.getNumPartitions() > 20
+        got = csv_logs.read_clicks(spark, scratch, multi_line=True).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = [(i, t.replace('""', '"') or None) for i, t in enumerate(fields)] * 2
+    assert sorted(((r["session_id"], r["category"] or None) for r in got), key=str) == sorted(want, key=str)
+
+
 def test_read_inferred_keeps_ts_text(spark, scratch):
     path = os.path.join(scratch, "raw")
     spark.createDataFrame([("5,2014-04-07T17:13:46.713Z,214530776,0",),
