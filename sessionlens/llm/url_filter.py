@@ -20,8 +20,10 @@ from sessionlens.session import ensure_checkpoint_dir
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Links to other hosts, with or without a scheme.
 LINK = r"""(?i)<a\s[^>]*?\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
-#: Share of trust and distrust that an edge passes on, and steps that it spreads.
-PASSED_ON, STEPS = 0.7, 10
+#: Share of trust and distrust that an edge passes on.
+PASSED_ON = 0.7
+#: Trust and distrust have settled once no host gains more than this share of what it has.
+SETTLED = 0.001
 #: A host is blocked if this share of what reaches it is distrust.
 BLOCK_SHARE = 0.75
 #: Blocked hosts that are broadcast at most, about 100 bytes each.
@@ -64,11 +66,13 @@ def host_edges(pages: DataFrame, html: str = "html") -> DataFrame:
     return both.where("source != '' and target != '' and source != target").groupBy("source", "target").agg(F.sum("links").alias("links"))
 
 
-def spread(seeds: DataFrame, edges: DataFrame, passed_on: float = PASSED_ON, steps: int = STEPS) -> DataFrame:
+def spread(seeds: DataFrame, edges: DataFrame, passed_on: float = PASSED_ON, settled: float = SETTLED) -> DataFrame:
     """Trust and distrust of each host that they reach: (host, trust, distrust).
 
     ``seeds`` has the same columns.  One walk serves both: each edge carries
-    trust forwards and distrust backwards, split by the number of links.
+    trust forwards and distrust backwards, split by the number of links.  A host
+    reached for the first time gains all that it has, so the walk goes on until it
+    has reached every host that it can.
     """
     ensure_checkpoint_dir(seeds.sparkSession)
     ways = edges.select(F.lit("trust").alias("kind"), "source", "target", "links").union(
@@ -76,13 +80,14 @@ def spread(seeds: DataFrame, edges: DataFrame, passed_on: float = PASSED_ON, ste
     total = ways.groupBy("kind", "source").agg(F.sum("links").alias("total"))
     ways = ways.join(total, ["kind", "source"]).select(
         "kind", "source", "target", (F.lit(passed_on) * F.col("links") / F.col("total")).alias("share")).checkpoint()
-    start = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust"))
-                         .alias("kind", "mass")).where("mass > 0").checkpoint()
-    now = start
-    for _ in range(steps if not ways.isEmpty() else 0):
+    now = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust"))
+                       .alias("kind", "mass")).where("mass > 0").withColumn("gain", F.col("mass")).checkpoint()
+    while not ways.isEmpty() and not now.where(F.col("gain") > settled * F.col("mass")).isEmpty():
         moved = now.join(ways, (now["kind"] == ways["kind"]) & (now["host"] == ways["source"])).select(
-            ways["target"].alias("host"), ways["kind"], (F.col("mass") * F.col("share")).alias("mass"))
-        now = start.unionByName(moved).groupBy("host", "kind").agg(F.sum("mass").alias("mass")).checkpoint()
+            ways["target"].alias("host"), ways["kind"], (F.col("gain") * F.col("share")).alias("gain")).where("gain > 0")
+        now = (now.select("host", "kind", "mass", F.lit(0.0).alias("gain"))
+               .unionByName(moved.withColumn("mass", F.col("gain")))
+               .groupBy("host", "kind").agg(F.sum("mass").alias("mass"), F.sum("gain").alias("gain")).checkpoint())
     mass = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("mass"))), F.lit(0.0)).alias(kind)
     return now.groupBy("host").agg(mass("trust"), mass("distrust"))
 

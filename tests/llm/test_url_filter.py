@@ -32,17 +32,30 @@ def test_trust_follows_links_and_distrust_goes_back(spark):
 def test_spread_equals_plain_iteration(spark):
     edges = [("a", "b", 2), ("b", "c", 1), ("b", "a", 3), ("c", "a", 1), ("d", "a", 1)]
     seeds = {"a": (1.0, 0.0), "c": (0.0, 2.0)}
-    trust, distrust = {h: s[0] for h, s in seeds.items()}, {h: s[1] for h, s in seeds.items()}
-    for _ in range(4):
-        new = [{h: s[k] for h, s in seeds.items()} for k in (0, 1)]
-        for old, now, way in ((trust, new[0], edges), (distrust, new[1], [(b, a, n) for a, b, n in edges])):
-            for a, b, n in way:
-                now[b] = now.get(b, 0) + 0.7 * old.get(a, 0) * n / sum(m for c, _, m in way if c == a)
-        trust, distrust = new
+    expected = []
+    for kind, ways in enumerate((edges, [(b, a, n) for a, b, n in edges])):
+        start = {h: s[kind] for h, s in seeds.items()}
+        now = start
+        for _ in range(60):
+            new = dict(start)
+            for a, b, n in ways:
+                new[b] = new.get(b, 0) + 0.7 * now.get(a, 0) * n / sum(m for c, _, m in ways if c == a)
+            now = new
+        expected.append(now)
+    trust, distrust = expected
     out = url_filter.spread(spark.createDataFrame([(h, *s) for h, s in seeds.items()], "host string, trust double, distrust double"),
-                            spark.createDataFrame(edges, "source string, target string, links long"), steps=4)
+                            spark.createDataFrame(edges, "source string, target string, links long"), settled=1e-5)
+    assert out.count() == 4
     for r in out.collect():
-        assert abs(r.trust - trust.get(r.host, 0)) < 1e-9 and abs(r.distrust - distrust.get(r.host, 0)) < 1e-9
+        assert abs(r.trust - trust.get(r.host, 0)) <= 4e-5 * r.trust
+        assert abs(r.distrust - distrust.get(r.host, 0)) <= 4e-5 * r.distrust
+
+
+def test_distrust_reaches_the_far_end_of_a_chain(spark):
+    hosts = [f"h{i}.net" for i in range(30)] + ["bad.com"]
+    rows = [(i, f"http://{h}/", f'<a href="http://{to}/">x</a>', 0) for i, (h, to) in enumerate(zip(hosts, hosts[1:]))]
+    out = judged(spark, [*rows, (99, "http://bad.com/de/", None, 0)])
+    assert {r.verdict for r in out.values()} == {"block"}
 
 
 def test_no_pages(spark):
