@@ -94,6 +94,25 @@ def running_totals(counts: DataFrame, group: list[str], value: str, totals: list
         *counts.columns, *[(F.col(f"_{t}_earlier") + F.col(f"_{t}_inside")).alias(f"{t}_below") for t in totals])
 
 
+def with_line_positions(rows: DataFrame, log: DataFrame, line: str, position: str) -> DataFrame:
+    """Add to some ``rows`` of a log their 0-based position among all its lines.
+
+    The log's line numbers become bitmaps of 32,768 numbers each, one bit per line,
+    so neither the log nor a column of it is shuffled.  Lines may be numbered with gaps;
+    copies of one line share its position, and rows without a number have none.
+    """
+    block = lambda number: F.shiftright(number, 15).alias("_block")
+    place = F.col(line).cast("bigint").bitwiseAND(F.lit((1 << 15) - 1))
+    bitmaps = log.where(F.col(line).isNotNull()).groupBy(block(line)).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    bitmaps = running_totals(bitmaps.withColumn("_lines", F.bitmap_count("_bits")), [], "_block", ["_lines"])
+    byte, bit = F.shiftright(place, 3).cast("int"), place.bitwiseAND(F.lit(7)).cast("int")
+    own_byte = F.conv(F.hex(F.substring("_bits", byte + 1, F.lit(1))), 16, 10).cast("int")
+    lower_bits = F.element_at(F.array(*[F.lit((1 << n) - 1) for n in range(8)]), bit + 1)
+    before = F.bitmap_count(F.substring("_bits", F.lit(1), byte)) + F.bit_count(own_byte.bitwiseAND(lower_bits))
+    return rows.select("*", block(line)).join(bitmaps, "_block", "left").select(
+        *rows.columns, (F.col("_lines_below") + before).alias(position))
+
+
 def group_running(rows: DataFrame, group: list[str], order: list, sums: dict[str, Column] | None = None,
                   xors: dict[str, Column] | None = None) -> DataFrame:
     """Add running values, this row included, that start anew with each group.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import seeded_hash, unit_uniform
 from ..schemas import SEQ, SESSION
-from .ranges import global_rank, nth_smallest
+from .ranges import global_rank, nth_smallest, with_line_positions
 
 SAMPLE_SEED = 17
 SPLIT_SEED = 2015
@@ -133,9 +133,7 @@ def head_partition(log: DataFrame, frac: float = 0.25, session: str = SESSION,
 def head_partition_indexed(log: DataFrame, frac: float = 0.25, session: str = SESSION,
                            seq: str = SEQ) -> DataFrame:
     """``head_partition`` with ``row_index``, the 0-based file position before the cut."""
-    ranked = global_rank(log, [seq], "_rank")
-    return (rows_of_sessions(ranked, head_sessions(log, frac, session, seq), session)
-            .withColumn("row_index", F.col("_rank") - 1).drop("_rank"))
+    return with_line_positions(head_partition(log, frac, session, seq), log, seq, "row_index")
 
 
 def train_validation_split(keys: DataFrame, seed: int = SPLIT_SEED, session: str = SESSION,

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionlens.operators import evaluation, profile
-from sessionlens.operators.ranges import global_rank, group_running, nth_smallest, running_totals
+from sessionlens.operators.ranges import global_rank, group_running, nth_smallest, running_totals, with_line_positions
 
 
 def test_nth_smallest_with_copies_and_a_far_off_value(spark, monkeypatch):
@@ -57,6 +57,16 @@ def test_running_values_of_a_group_that_spans_many_ranges(spark):
     assert group_running(df.limit(0), [], ["v"], sums={"at": F.lit(1)}).count() == 0
 
 
+def test_line_positions_count_all_lines_before(spark):
+    lines = random.Random(6).sample(range(200_000), 5000) + [1 << 50, 0, 32_767, 32_768]
+    lines = sorted(set(lines))
+    log = spark.createDataFrame([(n,) for n in lines], "n long").repartition(6)
+    some = log.where("n % 3 = 0").union(spark.createDataFrame([(None,), (0,)], "n long"))
+    got = with_line_positions(some, log, "n", "at").collect()
+    want = [(n, i) for i, n in enumerate(lines) if n % 3 == 0] + [(None, None), (0, 0)]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
 def test_threshold_example(spark):
     rows = [("a", y, s) for y, s in zip((0, 0, 1, 1, 1), (0.1, 0.5, 0.5, 0.9, float("nan")))]
     df = spark.createDataFrame(rows, "run string, label int, score double")
