@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from sessionlens.llm.texts import explode_texts, put_back, set_aside
+from sessionlens.llm.texts import explode_texts, put_back, set_aside, stored
 
 #: Bytes of the shortest and of the longest chunk (but for a text's last one).
 SHORTEST, LONGEST = 16, 512
@@ -23,6 +23,8 @@ SHORTEST, LONGEST = 16, 512
 CUT_BITS = np.uint16(0xF000)
 #: How far a cut moves to reach white space.
 REACH = 48
+#: A digest is common if it has more than one in this many of all repeated chunks.
+COMMON = 10_000
 
 #: A 16-bit value per byte; zero for NUL, so that NULs between texts leave no trace.
 GEAR = np.array([0] + [xxh3_64_intdigest(bytes([b]), 7) & 0xFFFF for b in range(1, 256)], np.uint16)
@@ -89,9 +91,17 @@ def repeated_passages(docs: DataFrame, shortest: int = 100, id: str = "doc_id",
     id are left out; rows that share an id count as one document.
     """
     pieces = chunks(docs.where(F.col(id).isNotNull()), id, text)
-    first = (pieces.groupBy("digest").agg(F.min(F.struct(id, "start")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("digest", "first"))
-    later = pieces.join(first, "digest").where(F.struct(id, "start") != F.col("first")).select(
+    first = stored(pieces.groupBy("digest").agg(F.min(F.struct(id, "start")).alias("first"), F.count("*").alias("n"))
+                   .where("n > 1"), "first-chunks")
+    repeated = first.agg(F.sum("n")).first()[0] or 0
+    # At most COMMON digests are common, so their first copies can be broadcast.  The other
+    # copies then need no join, and a key of their own deals them out evenly.
+    common = F.broadcast(first.where(F.col("n") > repeated / COMMON).select("digest", F.col("first").alias("common")))
+    place = F.struct(id, "start")
+    key = F.when(F.col("common").isNull(), F.col("digest")).otherwise(F.xxhash64(id, "start"))
+    later = pieces.join(common, "digest", "left").where(F.col("common").isNull() | (place != F.col("common"))).select(
+        id, "start", "stop", "common", key.alias("digest")).join(first.select("digest", "first"), "digest", "left").select(
+        id, "start", "stop", F.coalesce("common", "first").alias("first")).where(place != F.col("first")).select(
         id, "start", "stop", F.col(f"first.{id}").alias("first_id")).distinct()
     order = Window.partitionBy(id).orderBy("start")
     begins = F.coalesce(F.col("start") != F.lag("stop").over(order), F.lit(True)).cast("int")

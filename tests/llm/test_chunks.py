@@ -54,3 +54,14 @@ def test_repeated_rows_count_once(spark):
     text = words(random.Random(1), 100)
     df = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")
     assert chunks.repeated_passages(df).count() == 0
+
+
+def test_common_chunks_change_nothing(spark, monkeypatch):
+    rng = random.Random(10)
+    shared = words(rng, 60)
+    df = spark.createDataFrame([(i, f"{words(rng, i % 5)} {shared} {words(rng, 20)}") for i in range(80)], "doc_id long, text string")
+    found = []
+    for common in (1, 20, 10_000):  # no digest is common, some are, all are
+        monkeypatch.setattr(chunks, "COMMON", common)
+        found.append(sorted(map(tuple, chunks.repeated_passages(df).collect())))
+    assert len(found[0]) >= 79 and found[0] == found[1] == found[2]
