@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 
 from sessionlens.llm.texts import map_texts
 
-#: How the rank files' vocabularies split text into pieces.
+#: How the rank files' vocabularies split text into pieces.  Words come first, since most
+#: pieces are words; no piece that starts with a letter or a space can be a contraction.
 SPLIT_PATTERN = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Stands for "no such pair", above every rank.

@@ -8,6 +8,8 @@ import tiktoken
 from sessionlens.llm import bpe
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
+#: The split pattern as the vocabulary's documentation gives it.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ODD = [None, "", " ", "  \n\t x", "a", "it's we'LL I'd", "Ünïcödé straße 中文字符 ١٢٣ ½²", "   x\x1c\x1d y\x85",
        "aaaaaaaaaaaaa", "👩‍👩‍👧 🏳️‍🌈", "<|endoftext|> #*$%&", "a" * 3000, "abcab" * 900, "ththethat" * 400, "=" * 777, " " * 500]
 
@@ -16,7 +18,7 @@ ODD = [None, "", " ", "  \n\t x", "a", "it's we'LL I'd", "Ünïcödé straße 
 def codecs():
     with open(RANKS, "rb") as f:
         own = bpe.ByteBPE(f.read())
-    return own, tiktoken.Encoding("check", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=own.ranks, special_tokens={})
+    return own, tiktoken.Encoding("check", pat_str=PATTERN, mergeable_ranks=own.ranks, special_tokens={})
 
 
 def test_ids_equal_the_public_library(codecs):
