@@ -1,9 +1,13 @@
-"""Boosted trees by histograms: any number of models grown together over one table.
+"""Boosted trees by histograms: any number of models grown over one table.
 
-Every tree level takes one pass over the data for all models.  Each partition adds up
-gradients by model, node, feature and value bin; only these sums, whose size depends on
-neither the rows nor the partitions, reach the driver, which picks the splits.  So a
-search over many candidates and folds costs about as many Spark jobs as one model.
+Feature values are cut into bins first, so that rows with equal bins are alike to every
+tree.  The table is therefore counted by bins, fold and label, and trees grow on these
+counts: they need as many steps as there are different rows of bins, not sessions.
+
+Each model is grown by a task of its own while the counts are few enough for one.  More
+are dealt out to many tasks, and every tree level takes one pass over them for all models
+of one depth.  Each task then adds up gradients by model, node, feature and bin; only these
+sums reach the driver, which picks the splits.  Both ways give the same trees.
 
 Splits and leaves follow the second-order expansion of the logistic loss, with an L2
 penalty on leaf values.  Undefined feature values sort above all others.
@@ -12,7 +16,7 @@ penalty on leaf values.  Undefined feature values sort above all others.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -30,10 +34,10 @@ from ..session import ensure_checkpoint_dir
 CHECKPOINT_ROUNDS = 50
 #: Partitions whose sums are added up at once; more are combined by executors first.
 DIRECT_SUMS = 32
-#: Rows of one partition, about.
-PARTITION_ROWS = 500_000
-#: Scores (rows times models) that are worth a task of their own.
-TASK_SCORES = 250_000
+#: Scores (counts times models) that one task keeps; more are shared out among tasks.
+TASK_SCORES = 1_000_000
+#: Slots that the counts are dealt to by a hash; each draws its rows on its own, whichever task has it.
+SLOTS = 64
 #: L2 penalty on leaf values.
 PENALTY = 1.0
 
@@ -98,17 +102,6 @@ def probabilities(models: list[BoostedTreesModel]) -> Column:
     return predict(F.array(*[encode(c) for c in models[0].names]))
 
 
-@dataclass
-class _Block:
-    """Rows with their features as bins, one line per feature, and each model's score of them."""
-
-    bins: np.ndarray
-    label: np.ndarray
-    fold: np.ndarray
-    key: np.ndarray
-    margin: np.ndarray
-
-
 @dataclass
 class _Trees:
     """One tree per model, as it grows."""
@@ -117,49 +110,85 @@ class _Trees:
     cut: np.ndarray
     value: np.ndarray
 
-    def nodes(self, bins: np.ndarray, levels: int) -> np.ndarray:
-        """The node of each model's tree that each row reaches after that many levels."""
-        node, at = np.zeros((len(self.feature), bins.shape[1]), np.int32), np.arange(bins.shape[1])
-        tree = np.arange(len(node))[:, None]
-        for _ in range(levels):
-            f = self.feature[tree, node]
-            node = np.where(f < 0, node, 2 * node + 1 + (bins[f, at] > self.cut[tree, node]))
-        return node
-
-
-def _drawn(key: np.ndarray, seed: int, share: float) -> np.ndarray:
-    """Rows of one round's sample: a hash of the row's key and the round decides."""
-    x = key ^ np.uint64(seed * 0x9E3779B97F4A7C15 % 2**64)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
-    return np.flatnonzero((x >> np.uint64(11)) < np.uint64(int(share * 2**53)))
-
-
-def _sums(blocks, level: int, trees: _Trees, held_out: np.ndarray, features: np.ndarray, bins: int, seed: int, share: float):
-    """Gradients and their derivatives, added up by feature, model, node of the level, and bin."""
-    models, width = len(held_out), 1 << level
-    size = models * width * bins
-    total = np.zeros((2, len(features), size))
-    for b in blocks:
-        rows = _drawn(b.key, seed, share)
-        binned = b.bins[:, rows]
-        node = trees.nodes(binned, level) - (width - 1)
-        used = (node >= 0) & (b.fold[rows] != held_out[:, None])
-        p = 1 / (1 + np.exp(-b.margin[:, rows]))
-        slope, curve = (p - b.label[rows])[used], (p * (1 - p))[used]
-        place = (np.arange(models)[:, None] * width + node) * bins
+    @classmethod
+    def stumps(cls, models: int, depth: int) -> _Trees:
+        shape = (models, (2 << depth) - 1)
+        return cls(np.full(shape, -1, "i2"), np.zeros(shape, "i2"), np.zeros(shape))
+
+
+class _Cells:
+    """Different rows of bins, the sessions that each stands for, and each model's score of them."""
+
+    def __init__(self, counts: np.ndarray, held_out: np.ndarray):
+        """``counts`` has the lines slot, cell (a byte for each feature's bin), fold, label, and sessions."""
+        slot, cell, fold, label, sessions = counts
+        cells, first, at = np.unique(cell, return_index=True, return_inverse=True)
+        order = np.argsort(slot[first], kind="stable")
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        self.slots, starts = np.unique(slot[first], return_counts=True)
+        self.ends = np.cumsum(starts)
+        self.bins = np.ascontiguousarray(cells[order].astype("<i8").view("u1").reshape(-1, 8).T)
+        self.folds = np.unique(fold)
+        self.sessions = np.zeros((len(self.folds), 2, len(cells)), "i8")
+        self.sessions[np.searchsorted(self.folds, fold), label, place[at]] = sessions
+        self.held_out = held_out
+        self.margin = np.zeros((len(held_out), len(cells)))
+
+    def draw(self, seed: int, share: float) -> None:
+        """Draw a share of the sessions for one round, and take each model's gradients of them."""
+        drawn, start = np.empty_like(self.sessions), 0
+        for slot, end in zip(self.slots, self.ends):
+            drawn[..., start:end] = np.random.default_rng([seed, slot]).binomial(self.sessions[..., start:end], share)
+            start = end
+        p = 1 / (1 + np.exp(-self.margin))
+        learned = (self.folds != self.held_out[:, None]).astype("f8")
+        buyers, rows = learned @ drawn[:, 1], learned @ drawn.sum(axis=1)
+        self.slope, self.curve = rows * p - buyers, rows * p * (1 - p)
+        self.node = np.zeros(p.shape, "i8")
+
+    def descend(self, trees: _Trees) -> None:
+        """Go one level down each model's tree; leaves are kept."""
+        tree, at = np.arange(len(self.node))[:, None], np.arange(self.node.shape[1])
+        f = trees.feature[tree, self.node]
+        below = 2 * self.node + 1 + (self.bins[f, at] > trees.cut[tree, self.node])
+        self.node = np.where(f < 0, self.node, below)
+
+    def sums(self, level: int, features: np.ndarray, bins: int) -> np.ndarray:
+        """Gradients and their derivatives, added up by feature, model, node of the level, and bin."""
+        models, width = len(self.node), 1 << level
+        size = models * width * bins
+        node = self.node - (width - 1)
+        model, cell = np.nonzero(node >= 0)
+        place = (model * width + node[model, cell]) * bins
+        slope, curve = self.slope[model, cell], self.curve[model, cell]
+        total = np.empty((2, len(features), size))
         for i, f in enumerate(features):
-            at = (place + binned[f])[used]
-            total[0, i] += np.bincount(at, slope, size)
-            total[1, i] += np.bincount(at, curve, size)
-    yield total.reshape(2, len(features), models, width, bins)
+            at = place + self.bins[f, cell]
+            total[0, i], total[1, i] = np.bincount(at, slope, size), np.bincount(at, curve, size)
+        return total.reshape(2, len(features), models, width, bins)
+
+    def rescore(self, trees: _Trees) -> None:
+        """Add the values of the leaves that were reached to the scores."""
+        self.margin = self.margin + trees.value[np.arange(len(self.node))[:, None], self.node]
+
+
+def _sums(parts, level: int, trees: _Trees, features: np.ndarray, bins: int, seed: int, share: float):
+    for cells in parts:
+        cells.draw(seed, share)
+        for _ in range(level):
+            cells.descend(trees)
+        yield cells.sums(level, features, bins)
 
 
-def _scored(blocks, trees: _Trees, depth: int):
-    """Add the newest trees' values to the scores."""
-    for b in blocks:
-        node = trees.nodes(b.bins, depth)
-        yield _Block(b.bins, b.label, b.fold, b.key, b.margin + trees.value[np.arange(len(node))[:, None], node].astype("f4"))
+def _scored(parts, trees: _Trees, depth: int):
+    for cells in parts:
+        cells.node = np.zeros(cells.margin.shape, "i8")
+        for _ in range(depth):
+            cells.descend(trees)
+        cells.rescore(trees)
+        cells.slope = cells.curve = cells.node = None
+        yield cells
 
 
 def _split(trees: _Trees, level: int, sums: np.ndarray, features: np.ndarray, min_child_weight: np.ndarray, step: float) -> bool:
@@ -194,57 +223,99 @@ def _edges(table: DataFrame, bins: int) -> list[np.ndarray]:
     return [np.unique(np.array(q, "f8")) for q in found]
 
 
-def _blocks(table: DataFrame, edges: list[np.ndarray], fold: str | None, models: int) -> RDD:
-    """The table in binned blocks, in partitions that are worth a task each."""
-    rows = table.count()
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    parts = max(min(cores, rows * models // TASK_SCORES), rows // PARTITION_ROWS, 1)
-
-    def pack(batches):
+def _counts(table: DataFrame, edges: list[np.ndarray], fold: str | None) -> DataFrame:
+    """Sessions by cell (a row of bins, one byte for each feature), fold and label."""
+    def binned(batches):
         for batch in batches:
-            key, label, fold, *values = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            binned = np.stack([np.searchsorted(e, v) for e, v in zip(edges, values)]).astype("u1")
-            columns = key.astype("i8"), label.astype("u1"), fold.astype("i1"), binned
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in columns], names=["key", "label", "fold", "bins"])
-
-    def unpack(row) -> _Block:
-        key = np.frombuffer(row.key, "u8")
-        return _Block(np.frombuffer(row.bins, "u1").reshape(-1, len(key)), np.frombuffer(row.label, "u1").astype("f4"),
-                      np.frombuffer(row.fold, "i1"), key, np.zeros((0, len(key)), "f4"))
+            label, held, *values = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            cell = np.zeros((len(label), 8), "u1")
+            for i, (e, v) in enumerate(zip(edges, values)):
+                cell[:, i] = np.searchsorted(e, v)
+            yield pa.RecordBatch.from_arrays([pa.array(cell.view("<i8").ravel()), pa.array(held), pa.array(label)], names=["cell", "fold", "label"])
 
     held = F.col(fold) if fold else F.lit(-1)
-    columns = [F.xxhash64(SESSION).alias("key"), "label", held.cast("int").alias("fold"), *[encode(c).alias(c) for c in SESSION_FEATURES]]
-    return (table.select(*columns).repartition(parts, "key")
-            .mapInArrow(pack, "key binary, label binary, fold binary, bins binary").rdd.map(unpack))
-
-
-def _grow_together(blocks: RDD, candidates: list[Candidate], rounds: int, subsample: float, n_features: int,
-                   step: float, bins: int, seed: int) -> list[_Trees]:
-    """The trees of candidates of one depth, round by round."""
-    depth = candidates[0].max_depth
-    held_out = np.array([-2 if c.held_out is None else c.held_out for c in candidates])
-    weight = np.array([float(c.min_child_weight) for c in candidates])
-    rng, shape, grown, before = np.random.default_rng(seed), (len(candidates), (2 << depth) - 1), [], None
-    state = blocks.map(lambda b: replace(b, margin=np.zeros((len(held_out), len(b.key)), "f4"))).persist(StorageLevel.MEMORY_AND_DISK)
-    for r in range(rounds):
-        trees = _Trees(np.full(shape, -1, "i2"), np.zeros(shape, "i2"), np.zeros(shape))
-        features = np.sort(rng.choice(len(SESSION_FEATURES), n_features, replace=False))
-        for level in range(depth):
-            sums = state.mapPartitions(partial(_sums, level=level, trees=trees, held_out=held_out, features=features,
-                                               bins=bins, seed=seed + r, share=subsample))
+    columns = [F.col("label").cast("int"), held.cast("int").alias("fold"), *[encode(c).alias(c) for c in SESSION_FEATURES]]
+    return (table.select(*columns).mapInArrow(binned, "cell long, fold int, label int")
+            .groupBy("cell", "fold", "label").agg(F.count(F.lit(1)).alias("sessions"))
+            .select(F.pmod(F.xxhash64("cell"), F.lit(SLOTS)).alias("slot"), "cell", "fold", "label", "sessions"))
+
+
+@dataclass
+class _Plan:
+    """How the trees of some candidates of one depth grow, round by round."""
+
+    candidates: list[Candidate]
+    rounds: int
+    subsample: float
+    n_features: int
+    step: float
+    bins: int
+    seed: int
+
+    def held_out(self) -> np.ndarray:
+        return np.array([-2 if c.held_out is None else c.held_out for c in self.candidates])
+
+    def grow(self, add_up, rescore) -> list[_Trees]:
+        """``add_up(round, level, trees, features)`` gives the sums that a level's splits are picked
+        by; ``rescore(round, trees)`` takes the finished trees of a round."""
+        depth, grown = self.candidates[0].max_depth, []
+        weight, rng = np.array([float(c.min_child_weight) for c in self.candidates]), np.random.default_rng(self.seed)
+        for r in range(self.rounds):
+            trees = _Trees.stumps(len(self.candidates), depth)
+            features = np.sort(rng.choice(len(SESSION_FEATURES), self.n_features, replace=False))
+            for level in range(depth):
+                if not _split(trees, level, add_up(r, level, trees, features), features, weight, self.step):
+                    break
+            rescore(r, trees)
+            grown.append(trees)
+        return grown
+
+    def by_one_task(self, counts: np.ndarray) -> list[_Trees]:
+        """Grow the trees here, from all counts."""
+        cells = _Cells(counts, self.held_out())
+
+        def add_up(r: int, level: int, trees: _Trees, features: np.ndarray) -> np.ndarray:
+            if level:
+                cells.descend(trees)
+            else:
+                cells.draw(self.seed + r, self.subsample)
+            return cells.sums(level, features, self.bins)
+
+        def rescore(r: int, trees: _Trees) -> None:
+            cells.descend(trees)
+            cells.rescore(trees)
+
+        return self.grow(add_up, rescore)
+
+    def by_many_tasks(self, counts: RDD) -> list[_Trees]:
+        """Grow the trees by one job for each level, from counts whose slots are kept together."""
+        held_out, depth = self.held_out(), self.candidates[0].max_depth
+        state = counts.map(lambda part: _Cells(part, held_out)).persist(StorageLevel.MEMORY_AND_DISK)
+        before: list[RDD] = []
+
+        def add_up(r: int, level: int, trees: _Trees, features: np.ndarray) -> np.ndarray:
+            sums = state.mapPartitions(partial(_sums, level=level, trees=trees, features=features, bins=self.bins,
+                                               seed=self.seed + r, share=self.subsample))
             total = sum(sums.collect()) if sums.getNumPartitions() <= DIRECT_SUMS else sums.treeReduce(np.add)
-            if before:
-                before.unpersist()
-                before = None
-            if not _split(trees, level, total, features, weight, step):
-                break
-        grown.append(trees)
-        before, state = state, state.mapPartitions(partial(_scored, trees=trees, depth=depth)).persist(StorageLevel.MEMORY_AND_DISK)
-        if r % CHECKPOINT_ROUNDS == CHECKPOINT_ROUNDS - 1:
-            state.checkpoint()
-    if before:
-        before.unpersist()
-    return grown
+            while before:
+                before.pop().unpersist()
+            return total
+
+        def rescore(r: int, trees: _Trees) -> None:
+            nonlocal state
+            before.append(state)
+            state = state.mapPartitions(partial(_scored, trees=trees, depth=depth)).persist(StorageLevel.MEMORY_AND_DISK)
+            if r % CHECKPOINT_ROUNDS == CHECKPOINT_ROUNDS - 1:
+                state.checkpoint()
+
+        grown = self.grow(add_up, rescore)
+        for old in (*before, state):
+            old.unpersist()
+        return grown
+
+
+def _columns(rows) -> np.ndarray:
+    return np.array([tuple(r) for r in rows], "i8").reshape(-1, 5).T
 
 
 def grow(table: DataFrame, candidates: list[Candidate], rounds: int = 500, subsample: float = 0.8, feature_fraction: float = 0.5,
@@ -252,23 +323,38 @@ def grow(table: DataFrame, candidates: list[Candidate], rounds: int = 500, subsa
     """Grow one model per candidate over ``table`` (session features and a 0/1 ``label``).
 
     All models draw the same rows and features in each round.  ``fold`` names the column that
-    candidates hold rows out by.  Candidates of different depth grow side by side.  Scores are
-    cached, and checkpointed every so often, so a lost executor costs some rounds at most.
+    candidates hold rows out by.  Where many tasks share the counts, candidates of different
+    depth grow side by side, and scores are cached, and checkpointed every so often, so a lost
+    executor costs some rounds at most.
     """
-    ensure_checkpoint_dir(table.sparkSession)
+    spark = table.sparkSession
+    ensure_checkpoint_dir(spark)
     edges = _edges(table, bins)
-    blocks = _blocks(table, edges, fold, len(candidates)).persist(StorageLevel.MEMORY_AND_DISK)
-    n_features = max(1, round(feature_fraction * len(SESSION_FEATURES)))
+    counts = _counts(table, edges, fold).checkpoint()
+    size = counts.count()
+    plan = partial(_Plan, rounds=rounds, subsample=subsample, n_features=max(1, round(feature_fraction * len(SESSION_FEATURES))),
+                   step=step, bins=bins, seed=seed)
     by_depth: dict[int, list[int]] = {}
     for i, c in enumerate(candidates):
         by_depth.setdefault(c.max_depth, []).append(i)
-    with ThreadPoolExecutor(len(by_depth)) as pool:
-        grown = list(pool.map(lambda group: _grow_together(
-            blocks, [candidates[i] for i in group], rounds, subsample, n_features, step, bins, seed), by_depth.values()))
-    blocks.unpersist()
+    groups, cores = list(by_depth.values()), spark.sparkContext.defaultParallelism
+    if size <= TASK_SCORES:
+        # Models that share a task share its draws; two tasks per core even out the depths.
+        most = min(-(-len(candidates) // (2 * cores)), TASK_SCORES // max(size, 1))
+        groups = [g[i:i + most] for g in reversed(groups) for i in range(0, len(g), most)]
+        shared = spark.sparkContext.broadcast(counts.toPandas().to_numpy("i8").T)
+        plans = [plan([candidates[i] for i in g]) for g in groups]
+        grown = spark.sparkContext.parallelize(plans, len(plans)).map(lambda p: p.by_one_task(shared.value)).collect()
+        shared.unpersist()
+    else:
+        parts = min(SLOTS, max(cores, size * len(candidates) // TASK_SCORES))
+        dealt = counts.repartition(parts, "slot").rdd.mapPartitions(lambda rows: [_columns(rows)]).persist(StorageLevel.MEMORY_AND_DISK)
+        with ThreadPoolExecutor(len(groups)) as pool:
+            grown = list(pool.map(lambda group: plan([candidates[i] for i in group]).by_many_tasks(dealt), groups))
+        dealt.unpersist()
     cuts = np.array([np.append(e, np.full(bins - len(e), np.inf)) for e in edges])
     models: list = [None] * len(candidates)
-    for group, trees in zip(by_depth.values(), grown):
+    for group, trees in zip(groups, grown):
         for m, i in enumerate(group):
             feature, cut, value = (np.stack([getattr(t, part)[m] for t in trees]) for part in ("feature", "cut", "value"))
             models[i] = BoostedTreesModel(feature, cuts[feature, cut], value)

@@ -51,6 +51,18 @@ def test_saved_models_and_checkpointed_scores(spark, scratch, monkeypatch):
     assert (loaded.feature == model.feature).all() and loaded.value == pytest.approx(model.value)
 
 
+def test_trees_grow_on_counts_of_alike_sessions(spark, monkeypatch):
+    """400 sessions of 7 kinds are a few counted rows, from which one task or many grow the same trees."""
+    table = table_of(spark, [(i, int(i % 7 > 4), float(i % 7), None) for i in range(400)]).withColumn("fold", F.col("session_id") % 2)
+    counts = boosting._counts(table, boosting._edges(table, 32), "fold").collect()
+    assert len(counts) == 14 and sum(r["sessions"] for r in counts) == 400
+    candidates = [boosting.Candidate(2, 1), boosting.Candidate(3, 1, held_out=0), boosting.Candidate(3, 2, held_out=1)]
+    alone = boosting.grow(table, candidates, rounds=3, fold="fold")
+    monkeypatch.setattr(boosting, "TASK_SCORES", 5)
+    for a, b in zip(alone, boosting.grow(table, candidates, rounds=3, fold="fold")):
+        assert (a.feature == b.feature).all() and a.value == pytest.approx(b.value)
+
+
 def test_session_models_rank_buyers_first(spark, data_root):
     table = catalog.training_table(spark, os.path.join(data_root, "sf0.01"))
     _, report, scored = models.train_boosted_trees(table, models.BoostedTreesParams(rounds=60))
