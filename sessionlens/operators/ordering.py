@@ -32,6 +32,9 @@ from ..session import ensure_checkpoint_dir
 #: Rows of one session that one task orders at most before the session is split.
 DEFAULT_ROWS_PER_CHUNK = 1 << 22
 
+#: Clicks that one task orders, about, once a log is large.
+ROWS_PER_TASK = 1 << 20
+
 #: Slots that sessions are counted by at first, for each chunk that the clicks would fill.
 SLOTS_PER_CHUNK = 16
 
@@ -62,6 +65,15 @@ def sessions_to_split(clicks: DataFrame, rows: int, rows_per_chunk: int, session
             .groupBy(session).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_chunk))
 
 
+def _dealt(clicks: DataFrame, rows: int, session: str) -> DataFrame:
+    """Deal the ``rows`` clicks out by session, so that a task's share doesn't grow with the log.
+
+    Small logs are left to the window's own shuffle.
+    """
+    tasks = -(-rows // ROWS_PER_TASK)
+    return clicks.repartition(tasks, session) if tasks > clicks.sparkSession.sparkContext.defaultParallelism else clicks
+
+
 def with_neighbours(clicks: DataFrame, *, session: str = SESSION, item: str = ITEM,
                     ts: str = TS, seq: str = SEQ,
                     rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
@@ -74,17 +86,18 @@ def with_neighbours(clicks: DataFrame, *, session: str = SESSION, item: str = IT
     """
     # No session can exceed rows_per_chunk when the whole input does not;
     # counting rows of a Parquet scan reads only the file footers.
-    if rows_per_chunk is not None and (total := clicks.count()) > rows_per_chunk:
+    total = 0 if rows_per_chunk is None else clicks.count()
+    if rows_per_chunk is not None and total > rows_per_chunk:
         hot = sessions_to_split(clicks, total, rows_per_chunk, session)
         sessions, rows = hot.agg(F.count(F.lit(1)), F.sum("_n")).first()
         if sessions:
             chunks = -(-rows // rows_per_chunk) + 1
             hot = _maybe_broadcast(hot.select(session), sessions)
             names = {"session": session, "item": item, "ts": ts, "seq": seq}
-            rest = _neighbours(clicks.join(hot, session, "left_anti"), **names)
+            rest = _neighbours(_dealt(clicks.join(hot, session, "left_anti"), total - rows, session), **names)
             return rest.unionByName(_chunked_neighbours(
                 clicks.join(hot, session, "left_semi"), chunks, sessions + chunks, **names))
-    return _neighbours(clicks, session=session, item=item, ts=ts, seq=seq)
+    return _neighbours(_dealt(clicks, total, session), session=session, item=item, ts=ts, seq=seq)
 
 
 def _neighbours(clicks: DataFrame, *, session: str, item: str, ts: str, seq: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The feature plan keeps one shuffle and stays in the JVM."""
 
+from sessionlens.operators import ordering
 from sessionlens.operators.features import session_features
 
 from .fixtures import golden_clicks
@@ -19,3 +20,14 @@ def test_window_is_partitioned_by_session(spark):
     plan = _plan(session_features(golden_clicks(spark), rows_per_chunk=None))
     assert "SinglePartition" not in plan
     assert "hashpartitioning(session_id" in plan
+
+
+def test_large_logs_are_dealt_to_more_tasks(spark, monkeypatch):
+    """One shuffle still, but into as many parts as the number of clicks asks for."""
+    clicks = golden_clicks(spark)
+    expected = sorted(session_features(clicks).collect())
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 1)
+    features = session_features(clicks)
+    assert _plan(features).count("Exchange") == 1
+    assert f", {clicks.count()}), REPARTITION_BY_NUM" in _plan(features)
+    assert sorted(features.collect()) == expected
