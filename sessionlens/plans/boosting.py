@@ -90,14 +90,28 @@ class BoostedTreesModel:
         return cls(*(rows[c].to_numpy().reshape(shape) for c in ("feature", "cut", "value")))
 
 
+def _alike(rows: np.ndarray, cuts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One row of each kind that no cut tells apart, and the kind of every row."""
+    kind = np.zeros(len(rows), "i8")
+    for values, between in zip(rows.T, cuts):
+        _, first, kind = np.unique(kind * (len(between) + 1) + np.searchsorted(between, values), return_index=True, return_inverse=True)
+    return first, kind
+
+
 def probabilities(models: list[BoostedTreesModel]) -> Column:
     """An array with each model's probability of the positive class."""
-    shared = SparkSession.active().sparkContext.broadcast(models)
+    cuts = [np.unique(np.concatenate([m.cut[m.feature == f] for m in models])) for f in range(len(models[0].names))]
+    shared = SparkSession.active().sparkContext.broadcast((models, cuts))
 
     @F.pandas_udf("array<double>")
     def predict(batches: pd.Series) -> pd.Series:
-        rows = np.stack(batches.to_numpy()) if len(batches) else np.zeros((0, 1))
-        return pd.Series(list(1 / (1 + np.exp(-np.stack([m._margins(rows) for m in shared.value], axis=1)))))
+        if not len(batches):
+            return pd.Series([], dtype=object)
+        models, cuts = shared.value
+        rows = np.stack(batches.to_numpy())
+        first, kind = _alike(rows, cuts)
+        found = 1 / (1 + np.exp(-np.stack([m._margins(rows[first]) for m in models], axis=1)))
+        return pd.Series(list(found[kind]))
 
     return predict(F.array(*[encode(c) for c in models[0].names]))
 

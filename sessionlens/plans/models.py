@@ -121,7 +121,7 @@ def train_boosted_trees(table: DataFrame, params: BoostedTreesParams | None = No
     ensure_checkpoint_dir(table.sparkSession)
     split = with_split(table).checkpoint()
     model = fit_boosted_trees(split.where(F.col("split") == "train").drop("split"), params)
-    scored = score(model, split.where(F.col("split") == "validation").drop("split"))
+    scored = score(model, split.where(F.col("split") == "validation").drop("split")).checkpoint()
     return model, holdout_report(scored), scored
 
 

@@ -63,6 +63,13 @@ def test_trees_grow_on_counts_of_alike_sessions(spark, monkeypatch):
         assert (a.feature == b.feature).all() and a.value == pytest.approx(b.value)
 
 
+def test_rows_that_no_cut_tells_apart_are_scored_once():
+    rows = np.array([[1.0, 5.0], [2.0, 5.0], [2.5, 5.0], [1.5, 9.0], [3.0, 9.0]])
+    first, kind = boosting._alike(rows, [np.array([2.0]), np.array([6.0])])
+    assert len(first) == 4 and kind[0] == kind[1] and len(set(kind)) == 4  # a value equal to a cut is not above it
+    assert all(kind[f] == k for k, f in enumerate(first))
+
+
 def test_session_models_rank_buyers_first(spark, data_root):
     table = catalog.training_table(spark, os.path.join(data_root, "sf0.01"))
     _, report, scored = models.train_boosted_trees(table, models.BoostedTreesParams(rounds=60))
