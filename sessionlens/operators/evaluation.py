@@ -36,17 +36,19 @@ def binary_metrics(scored: DataFrame, group: list[str] | None = None, label: str
 
 
 def roc_auc(scored: DataFrame, group: list[str] | None = None, label: str = "label",
-            score: str = "score") -> DataFrame:
+            score: str = "score", rows: str | None = None) -> DataFrame:
     """Exact, tie-aware area under the ROC curve per group.
 
     AUC is the chance that a positive row outscores a negative row, ties
     counting one half.  Rows are reduced to (group, score) counts before the
     negatives below each score are summed up.  The sum is kept in exact decimals
-    and divided once.  Also returns ``positives`` and ``negatives``.
+    and divided once.  Also returns ``positives`` and ``negatives``.  ``rows`` names a
+    column that tells how many alike rows each row stands for.
     """
     group = group or []
+    n = F.lit(1) if rows is None else F.col(rows)
     per_score = scored.groupBy(*group, F.col(score).cast("double").alias("_s")).agg(
-        F.count(F.when(F.col(label) == 1, 1)).alias("_pos"), F.count(F.when(F.col(label) != 1, 1)).alias("_neg"))
+        F.sum(F.when(F.col(label) == 1, n).otherwise(0)).alias("_pos"), F.sum(F.when(F.col(label) != 1, n).otherwise(0)).alias("_neg"))
     joined = running_totals(per_score, group, "_s", ["_neg"])
     below = F.col("_neg_below")
     totals = joined.groupBy(*group).agg(

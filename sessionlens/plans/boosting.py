@@ -4,6 +4,9 @@ Feature values are cut into bins first, so that rows with equal bins are alike t
 tree.  The table is therefore counted by bins, fold and label, and trees grow on these
 counts: they need as many steps as there are different rows of bins, not sessions.
 
+A tree sees only the features drawn for its round.  Rows that these don't tell apart are added up
+before it grows, so its levels pass over far fewer rows than there are counts.
+
 Each model is grown by a task of its own while the counts are few enough for one.  More
 are dealt out to many tasks, and every tree level takes one pass over them for all models
 of one depth.  Each task then adds up gradients by model, node, feature and bin; only these
@@ -35,7 +38,7 @@ CHECKPOINT_ROUNDS = 50
 #: Partitions whose sums are added up at once; more are combined by executors first.
 DIRECT_SUMS = 32
 #: Scores (counts times models) that one task keeps; more are shared out among tasks.
-TASK_SCORES = 1_000_000
+TASK_SCORES = 4_000_000
 #: Slots that the counts are dealt to by a hash; each draws its rows on its own, whichever task has it.
 SLOTS = 64
 #: L2 penalty on leaf values.
@@ -140,32 +143,49 @@ class _Cells:
         order = np.argsort(slot[first], kind="stable")
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
-        self.slots, starts = np.unique(slot[first], return_counts=True)
-        self.ends = np.cumsum(starts)
+        slots, sizes = np.unique(slot[first], return_counts=True)
         self.bins = np.ascontiguousarray(cells[order].astype("<i8").view("u1").reshape(-1, 8).T)
         self.folds = np.unique(fold)
         self.sessions = np.zeros((len(self.folds), 2, len(cells)), "i8")
         self.sessions[np.searchsorted(self.folds, fold), label, place[at]] = sessions
         self.held_out = held_out
         self.margin = np.zeros((len(held_out), len(cells)))
-
-    def draw(self, seed: int, share: float) -> None:
+        # Each slot's places that have sessions, and how many.
+        places, self.filled = np.arange(self.sessions.size).reshape(self.sessions.shape), []
+        for s, end, size in zip(slots, np.cumsum(sizes), sizes):
+            inside = self.sessions[..., end - size:end]
+            self.filled.append((s, places[..., end - size:end][inside > 0], inside[inside > 0]))
+        self.kinds: dict[tuple, tuple[np.ndarray, np.ndarray]] = {}
+
+    def group(self, features: np.ndarray) -> None:
+        """Take cells whose bins of ``features`` are equal together, until the next call."""
+        key = tuple(features)
+        if key not in self.kinds:
+            code = np.zeros((self.bins.shape[1], 8), "u1")
+            code[:, :len(key)] = self.bins[features].T
+            _, first, kind = np.unique(code.view("<u8").ravel(), return_index=True, return_inverse=True)
+            self.kinds[key] = np.ascontiguousarray(self.bins[:, first]), kind.astype("i4")
+        self.grouped, self.kind = self.kinds[key]
+        self.node = np.zeros((len(self.margin), self.grouped.shape[1]), "i8")
+
+    def draw(self, seed: int, share: float, features: np.ndarray) -> None:
         """Draw a share of the sessions for one round, and take each model's gradients of them."""
-        drawn, start = np.empty_like(self.sessions), 0
-        for slot, end in zip(self.slots, self.ends):
-            drawn[..., start:end] = np.random.default_rng([seed, slot]).binomial(self.sessions[..., start:end], share)
-            start = end
+        self.group(features)
+        drawn = np.zeros(self.sessions.shape)
+        for slot, at, sessions in self.filled:
+            drawn.reshape(-1)[at] = np.random.default_rng([seed, slot]).binomial(sessions, share)
         p = 1 / (1 + np.exp(-self.margin))
         learned = (self.folds != self.held_out[:, None]).astype("f8")
         buyers, rows = learned @ drawn[:, 1], learned @ drawn.sum(axis=1)
-        self.slope, self.curve = rows * p - buyers, rows * p * (1 - p)
-        self.node = np.zeros(p.shape, "i8")
+        rows *= p
+        self.slope, self.curve = (np.stack([np.bincount(self.kind, x, self.node.shape[1]) for x in each])
+                                  for each in (rows - buyers, rows * (1 - p)))
 
     def descend(self, trees: _Trees) -> None:
         """Go one level down each model's tree; leaves are kept."""
         tree, at = np.arange(len(self.node))[:, None], np.arange(self.node.shape[1])
         f = trees.feature[tree, self.node]
-        below = 2 * self.node + 1 + (self.bins[f, at] > trees.cut[tree, self.node])
+        below = 2 * self.node + 1 + (self.grouped[f, at] > trees.cut[tree, self.node])
         self.node = np.where(f < 0, self.node, below)
 
     def sums(self, level: int, features: np.ndarray, bins: int) -> np.ndarray:
@@ -178,30 +198,31 @@ class _Cells:
         slope, curve = self.slope[model, cell], self.curve[model, cell]
         total = np.empty((2, len(features), size))
         for i, f in enumerate(features):
-            at = place + self.bins[f, cell]
+            at = place + self.grouped[f, cell]
             total[0, i], total[1, i] = np.bincount(at, slope, size), np.bincount(at, curve, size)
         return total.reshape(2, len(features), models, width, bins)
 
     def rescore(self, trees: _Trees) -> None:
         """Add the values of the leaves that were reached to the scores."""
-        self.margin = self.margin + trees.value[np.arange(len(self.node))[:, None], self.node]
+        self.margin = self.margin + trees.value[np.arange(len(self.node))[:, None], self.node][:, self.kind]
 
 
 def _sums(parts, level: int, trees: _Trees, features: np.ndarray, bins: int, seed: int, share: float):
     for cells in parts:
-        cells.draw(seed, share)
+        cells.draw(seed, share, features)
         for _ in range(level):
             cells.descend(trees)
         yield cells.sums(level, features, bins)
 
 
-def _scored(parts, trees: _Trees, depth: int):
+def _scored(parts, trees: _Trees, depth: int, features: np.ndarray):
     for cells in parts:
-        cells.node = np.zeros(cells.margin.shape, "i8")
+        cells.group(features)
         for _ in range(depth):
             cells.descend(trees)
         cells.rescore(trees)
-        cells.slope = cells.curve = cells.node = None
+        cells.slope = cells.curve = cells.node = cells.grouped = cells.kind = None
+        cells.kinds = {}
         yield cells
 
 
@@ -254,6 +275,33 @@ def _counts(table: DataFrame, edges: list[np.ndarray], fold: str | None) -> Data
             .select(F.pmod(F.xxhash64("cell"), F.lit(SLOTS)).alias("slot"), "cell", "fold", "label", "sessions"))
 
 
+@dataclass
+class AlikeSessions:
+    """Sessions counted by what trees can tell apart: one row per cell, fold and label."""
+
+    edges: list[np.ndarray]
+    counts: DataFrame
+
+    @classmethod
+    def of(cls, table: DataFrame, bins: int, fold: str | None = None) -> AlikeSessions:
+        ensure_checkpoint_dir(table.sparkSession)
+        edges = _edges(table, bins)
+        return cls(edges, _counts(table, edges, fold).checkpoint())
+
+    def features(self) -> DataFrame:
+        """Each count's ``label``, ``fold`` and ``sessions``, with features that every tree grown
+        on these bins scores as it does the sessions': the upper edges of their bins."""
+        columns = []
+        for i, (name, edges) in enumerate(zip(SESSION_FEATURES, self.edges)):
+            at = F.shiftright("cell", 8 * i).bitwiseAND(F.lit(255))
+            columns.append(F.get(F.lit(edges.tolist()).cast("array<double>"), at.cast("int")).alias(name))
+        return self.counts.select("label", "fold", "sessions", *columns)
+
+    def gathered(self) -> np.ndarray:
+        """The counts as lines of slot, cell, fold, label, and sessions."""
+        return np.stack([c.to_numpy().astype("i8") for c in self.counts.toArrow().columns])
+
+
 @dataclass
 class _Plan:
     """How the trees of some candidates of one depth grow, round by round."""
@@ -271,7 +319,7 @@ class _Plan:
 
     def grow(self, add_up, rescore) -> list[_Trees]:
         """``add_up(round, level, trees, features)`` gives the sums that a level's splits are picked
-        by; ``rescore(round, trees)`` takes the finished trees of a round."""
+        by; by; ``rescore(round, trees, features)`` takes the finished trees of a round."""
         depth, grown = self.candidates[0].max_depth, []
         weight, rng = np.array([float(c.min_child_weight) for c in self.candidates]), np.random.default_rng(self.seed)
         for r in range(self.rounds):
@@ -280,7 +328,7 @@ class _Plan:
             for level in range(depth):
                 if not _split(trees, level, add_up(r, level, trees, features), features, weight, self.step):
                     break
-            rescore(r, trees)
+            rescore(r, trees, features)
             grown.append(trees)
         return grown
 
@@ -292,10 +340,10 @@ class _Plan:
             if level:
                 cells.descend(trees)
             else:
-                cells.draw(self.seed + r, self.subsample)
+                cells.draw(self.seed + r, self.subsample, features)
             return cells.sums(level, features, self.bins)
 
-        def rescore(r: int, trees: _Trees) -> None:
+        def rescore(r: int, trees: _Trees, features: np.ndarray) -> None:
             cells.descend(trees)
             cells.rescore(trees)
 
@@ -315,10 +363,10 @@ class _Plan:
                 before.pop().unpersist()
             return total
 
-        def rescore(r: int, trees: _Trees) -> None:
+        def rescore(r: int, trees: _Trees, features: np.ndarray) -> None:
             nonlocal state
             before.append(state)
-            state = state.mapPartitions(partial(_scored, trees=trees, depth=depth)).persist(StorageLevel.MEMORY_AND_DISK)
+            state = state.mapPartitions(partial(_scored, trees=trees, depth=depth, features=features)).persist(StorageLevel.MEMORY_AND_DISK)
             if r % CHECKPOINT_ROUNDS == CHECKPOINT_ROUNDS - 1:
                 state.checkpoint()
 
@@ -332,20 +380,18 @@ def _columns(rows) -> np.ndarray:
     return np.array([tuple(r) for r in rows], "i8").reshape(-1, 5).T
 
 
-def grow(table: DataFrame, candidates: list[Candidate], rounds: int = 500, subsample: float = 0.8, feature_fraction: float = 0.5,
+def grow(table: DataFrame | AlikeSessions, candidates: list[Candidate], rounds: int = 500, subsample: float = 0.8, feature_fraction: float = 0.5,
          step: float = 0.1, bins: int = 32, seed: int = 7, fold: str | None = None) -> list[BoostedTreesModel]:
-    """Grow one model per candidate over ``table`` (session features and a 0/1 ``label``).
+    """Grow one model per candidate over ``table`` (session features and a 0/1 ``label``, or their counts).
 
     All models draw the same rows and features in each round.  ``fold`` names the column that
     candidates hold rows out by.  Where many tasks share the counts, candidates of different
     depth grow side by side, and scores are cached, and checkpointed every so often, so a lost
     executor costs some rounds at most.
     """
-    spark = table.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = _edges(table, bins)
-    counts = _counts(table, edges, fold).checkpoint()
-    size = counts.count()
+    alike = table if isinstance(table, AlikeSessions) else AlikeSessions.of(table, bins, fold)
+    edges, counts = alike.edges, alike.counts
+    spark, size = counts.sparkSession, counts.count()
     plan = partial(_Plan, rounds=rounds, subsample=subsample, n_features=max(1, round(feature_fraction * len(SESSION_FEATURES))),
                    step=step, bins=bins, seed=seed)
     by_depth: dict[int, list[int]] = {}
@@ -353,10 +399,11 @@ def grow(table: DataFrame, candidates: list[Candidate], rounds: int = 500, subsa
         by_depth.setdefault(c.max_depth, []).append(i)
     groups, cores = list(by_depth.values()), spark.sparkContext.defaultParallelism
     if size <= TASK_SCORES:
-        # Models that share a task share its draws; two tasks per core even out the depths.
-        most = min(-(-len(candidates) // (2 * cores)), TASK_SCORES // max(size, 1))
+        # Models that share a task share its draws; all tasks run at once if the models' size allows.
+        most = next(n for n in range(1, len(candidates) + 1) if n == len(candidates) or sum(-(-len(g) // n) for g in groups) <= cores)
+        most = min(most, TASK_SCORES // max(size, 1))
         groups = [g[i:i + most] for g in reversed(groups) for i in range(0, len(g), most)]
-        shared = spark.sparkContext.broadcast(counts.toPandas().to_numpy("i8").T)
+        shared = spark.sparkContext.broadcast(alike.gathered())
         plans = [plan([candidates[i] for i in g]) for g in groups]
         grown = spark.sparkContext.parallelize(plans, len(plans)).map(lambda p: p.by_one_task(shared.value)).collect()
         shared.unpersist()

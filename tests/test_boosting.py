@@ -63,6 +63,32 @@ def test_trees_grow_on_counts_of_alike_sessions(spark, monkeypatch):
         assert (a.feature == b.feature).all() and a.value == pytest.approx(b.value)
 
 
+def test_levels_pass_over_rows_that_the_drawn_features_tell_apart():
+    """6 x 5 cells are 6 rows to a tree that only sees the first feature, with the same sums."""
+    cell = np.array([a + (b << 8) for a in range(6) for b in range(5)])
+    counts = np.stack([cell % 3, cell, 0 * cell, cell % 2, 1 + cell % 4])
+    cells = boosting._Cells(counts, np.array([-2, -2]))
+    cells.draw(1, 1.0, np.array([0]))
+    assert cells.node.shape == (2, 6)
+    slope, curve = cells.sums(0, np.array([0]), 8)[:, 0, 0, 0]
+    rows, buyers = (np.bincount(cell % 256, x, 8) for x in (counts[4], counts[4] * counts[3]))
+    assert slope == pytest.approx(rows / 2 - buyers) and curve == pytest.approx(rows / 4)
+
+
+def test_alike_sessions_are_scored_as_the_sessions_are(spark):
+    table = table_of(spark, [(i, int(i % 7 > 4), float(i % 7), None if i % 3 else 2.0) for i in range(400)])
+    alike = boosting.AlikeSessions.of(table, 32)
+    model, = boosting.grow(alike, [boosting.Candidate(3, 1)], rounds=5)
+    each = table.groupBy("label", model.probability().alias("p")).count().orderBy("label", "p").collect()
+    counted = alike.features()
+    assert counted.count() == 14
+    summed = counted.groupBy("label", model.probability().alias("p")).agg(F.sum("sessions").alias("count"))
+    assert summed.orderBy("label", "p").collect() == each
+    auc = [evaluation.roc_auc(t.withColumn("run", F.lit(1)).withColumn("score", model.probability()), ["run"], rows=n).first()
+           for t, n in ((table, None), (counted, "sessions"))]
+    assert auc[0] == auc[1] and auc[0]["positives"] + auc[0]["negatives"] == 400
+
+
 def test_rows_that_no_cut_tells_apart_are_scored_once():
     rows = np.array([[1.0, 5.0], [2.0, 5.0], [2.5, 5.0], [1.5, 9.0], [3.0, 9.0]])
     first, kind = boosting._alike(rows, [np.array([2.0]), np.array([6.0])])
