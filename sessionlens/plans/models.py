@@ -26,7 +26,7 @@ from ..operators import evaluation
 from ..operators.sampling import kfold_assignment, train_validation_split
 from ..schemas import SESSION, SESSION_FEATURES
 from ..session import ensure_checkpoint_dir
-from .boosting import BoostedTreesModel, Candidate, grow, probabilities
+from .boosting import AlikeSessions, BoostedTreesModel, Candidate, grow, probabilities
 
 FEATURES_COL = "features"
 RF_NUM_TREES_GRID = tuple(range(5, 56, 5))
@@ -46,7 +46,7 @@ class BoostedTreesParams:
     max_bins: int = 32
     seed: int = 7
 
-    def grow(self, table: DataFrame, candidates: list[Candidate], fold: str | None = None) -> list[BoostedTreesModel]:
+    def grow(self, table: DataFrame | AlikeSessions, candidates: list[Candidate], fold: str | None = None) -> list[BoostedTreesModel]:
         """Grow models that differ in nothing but what the candidates set."""
         return grow(table, candidates, self.rounds, self.subsample, self.feature_fraction, self.step_size,
                     self.max_bins, self.seed, fold)
@@ -183,19 +183,20 @@ def tune_boosted_trees(table: DataFrame, depths=GBT_DEPTH_GRID, min_child_weight
     each candidate's model of the whole table.
 
     All models of all folds grow together, those of the whole table among them, so the best
-    candidate needs no further fit.
+    candidate needs no further fit.  Sessions that no tree can tell apart are scored once.
     """
     ensure_checkpoint_dir(table.sparkSession)
     grid = [(d, w) for d in depths for w in min_child_weights]
-    folds = table.join(kfold_assignment(table), SESSION).checkpoint()
-    fitted = (base or BoostedTreesParams()).grow(
-        folds, [Candidate(d, w, f) for f in (None, 0, 1, 2, 3) for d, w in grid], fold="fold")
+    params = base or BoostedTreesParams()
+    alike = AlikeSessions.of(table.join(kfold_assignment(table), SESSION).checkpoint(), params.max_bins, "fold")
+    fitted = params.grow(alike, [Candidate(d, w, f) for f in (None, 0, 1, 2, 3) for d, w in grid])
     whole, *by_fold = [fitted[i:i + len(grid)] for i in range(0, len(fitted), len(grid))]
     scored = reduce(DataFrame.union, [
-        folds.where(F.col("fold") == f).select("label", "fold", F.posexplode(probabilities(group)).alias("candidate", "score"))
+        alike.features().where(F.col("fold") == f).select(
+            "label", "fold", "sessions", F.posexplode(probabilities(group)).alias("candidate", "score"))
         for f, group in enumerate(by_fold)])
     total = [0.0] * len(grid)
-    for r in evaluation.roc_auc(scored, ["fold", "candidate"]).collect():
+    for r in evaluation.roc_auc(scored, ["fold", "candidate"], rows="sessions").collect():
         total[r["candidate"]] += r["auc"] or 0.0
     return [(int(d), int(w), auc / 4) for (d, w), auc in zip(grid, total)], whole
 
