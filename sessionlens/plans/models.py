@@ -1,34 +1,30 @@
 """Purchase models: boosted trees and class-weighted random forests.
 
 Model input is the eight session features with undefined values encoded
-as the largest float32 value, assembled into one vector per session.
+as the largest float32 value.
 Training, scoring and cross-validation are Spark jobs; only the fitted models
 and the metric rows reach the driver.
 
 Boosted trees are grown by ``plans.boosting``, by default in 500 rounds of depth 4 with
-row subsample 0.8, half the features per tree and minimum child weight 3.
+row subsample 0.8, half the features per tree and minimum child weight 3.  Forests are
+grown by ``plans.forests``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.encoding import encode
 from ..operators import evaluation
 from ..operators.sampling import kfold_assignment, train_validation_split
 from ..schemas import SESSION, SESSION_FEATURES
 from ..session import ensure_checkpoint_dir
 from .boosting import AlikeSessions, BoostedTreesModel, Candidate, grow, probabilities
+from .forests import ForestModel, Growth, grow_forest, held_out_scores
 
-FEATURES_COL = "features"
 RF_NUM_TREES_GRID = tuple(range(5, 56, 5))
 RF_MIN_SPLIT_GRID = (4, 8, 16, 32, 64, 128, 256)
 GBT_DEPTH_GRID = (4, 5, 6)
@@ -62,19 +58,10 @@ class RandomForestParams:
     max_bins: int = 8
     seed: int = 7
 
-    def estimator(self) -> RandomForestClassifier:
-        return RandomForestClassifier(
-            featuresCol=FEATURES_COL, labelCol="label", weightCol="weight",
-            numTrees=self.num_trees, minInstancesPerNode=max(1, self.min_split // 2),
-            maxDepth=self.max_depth, maxBins=self.max_bins, seed=self.seed,
-            featureSubsetStrategy="sqrt", cacheNodeIds=True, checkpointInterval=10)
-
-
-def model_input(table: DataFrame) -> DataFrame:
-    """Encoded features assembled into one vector column, keys and label kept."""
-    encoded = table.select(*[encode(c).alias(c) if c in SESSION_FEATURES else F.col(c)
-                             for c in table.columns])
-    return VectorAssembler(inputCols=list(SESSION_FEATURES), outputCol=FEATURES_COL).transform(encoded)
+    def growth(self, weighted: DataFrame) -> Growth:
+        """How trees grow, with the class weights of ``weighted``."""
+        weights = dict(map(tuple, weighted.groupBy("label").agg(F.max("weight")).collect()))
+        return Growth(self.min_split, self.max_depth, self.max_bins, self.seed, (weights.get(0, 1.0), weights.get(1, 1.0)))
 
 
 def with_split(table: DataFrame) -> DataFrame:
@@ -87,25 +74,16 @@ def fit_boosted_trees(train: DataFrame, params: BoostedTreesParams | None = None
     return params.grow(train, [Candidate(params.max_depth, params.min_child_weight)])[0]
 
 
-def fit_random_forest(train: DataFrame, params: RandomForestParams | None = None) -> PipelineModel:
+def fit_random_forest(train: DataFrame, params: RandomForestParams | None = None) -> ForestModel:
     """Class-weighted forest; ``train`` must carry a ``weight`` column."""
-    ensure_checkpoint_dir(train.sparkSession)
     params = params or RandomForestParams()
-    assembler = VectorAssembler(inputCols=list(SESSION_FEATURES), outputCol=FEATURES_COL)
-    encoded = train.select(*[encode(c).alias(c) if c in SESSION_FEATURES else F.col(c)
-                             for c in train.columns])
-    return Pipeline(stages=[assembler, params.estimator()]).fit(encoded)
+    return grow_forest(AlikeSessions.of(train, params.max_bins), params.growth(train), params.num_trees)
 
 
-def score(model: BoostedTreesModel | PipelineModel, table: DataFrame) -> DataFrame:
+def score(model: BoostedTreesModel | ForestModel, table: DataFrame) -> DataFrame:
     """``probability`` of buying and ``prediction`` (probability >= 0.5) per session."""
     keep = [c for c in table.columns if c not in SESSION_FEATURES]
-    if isinstance(model, BoostedTreesModel):
-        out = table.select(*keep, model.probability().alias("probability"))
-    else:
-        encoded = table.select(*[encode(c).alias(c) if c in SESSION_FEATURES else F.col(c)
-                                 for c in table.columns])
-        out = model.transform(encoded).select(*keep, vector_to_array(F.col("probability"))[1].alias("probability"))
+    out = table.select(*keep, model.probability().alias("probability"))
     return out.withColumn("prediction", (F.col("probability") >= 0.5).cast("int"))
 
 
@@ -142,39 +120,18 @@ def tune_random_forest(table: DataFrame, num_trees=RF_NUM_TREES_GRID, min_split=
                        parallelism: int = 4, base: RandomForestParams | None = None):
     """Mean 4-fold AUC of every (num_trees, min_split) candidate, in grid order.
 
-    The first n trees of a forest are a forest of n trees, so one fit per
-    ``min_split`` and fold serves every ``num_trees``.
+    The first n trees of a forest are a forest of n trees, and trees are cut back to need more
+    rows to split, so one forest per fold serves every candidate.  ``parallelism`` folds grow at a time.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     ensure_checkpoint_dir(table.sparkSession)
-    weighted = evaluation.balanced_class_weights(table)
-    data = model_input(weighted.join(kfold_assignment(table), SESSION)).select(
-        FEATURES_COL, "label", "weight", "fold").checkpoint()
-
-    def one(task):
-        split, fold = task
-        params = replace(base or RandomForestParams(), num_trees=max(num_trees), min_split=split)
-        forest = params.estimator().fit(data.where(F.col("fold") != fold))
-        return {(n, split): auc for n, auc in _auc_by_size(forest, data.where(F.col("fold") == fold), num_trees)}
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(one, [(s, f) for s in min_split for f in range(4)]))
-    return [(int(n), int(s), sum(r.get((n, s), 0.0) for r in results) / 4) for n in num_trees for s in min_split]
-
-
-def _auc_by_size(forest, test: DataFrame, sizes) -> list[tuple[int, float]]:
-    """AUC of the forests that the first n trees of ``forest`` make, for each n."""
-    votes = test.select("label", FEATURES_COL)
-    for i, tree in enumerate(forest.trees):
-        tree = tree.copy({tree.rawPredictionCol: "", tree.predictionCol: "", tree.probabilityCol: f"_p{i}"})
-        votes = tree.transform(votes)
-    share = [vector_to_array(F.col(f"_p{i}"))[1] for i in range(len(forest.trees))]
-    rows = votes.select("label", F.array(*share).alias("share")).select(
-        "label", F.explode(F.array(*[F.lit(n) for n in sizes])).alias("size"), "share")
-    total = F.aggregate(F.slice("share", F.lit(1), F.col("size")), F.lit(0.0), lambda a, b: a + b)
-    scored = rows.select("label", "size", (total / F.col("size")).alias("score"))
-    return [(r["size"], r["auc"]) for r in evaluation.roc_auc(scored, ["size"]).collect()]
+    params = base or RandomForestParams()
+    weighted = evaluation.balanced_class_weights(table).checkpoint()
+    alike = AlikeSessions.of(weighted.join(kfold_assignment(table), SESSION).checkpoint(), params.max_bins, "fold")
+    scored = held_out_scores(alike, params.growth(weighted), tuple(num_trees), tuple(min_split), parallelism)
+    total = {(n, s): 0.0 for n in num_trees for s in min_split}
+    for r in evaluation.roc_auc(scored, ["fold", "num_trees", "min_split"], rows="sessions").collect():
+        total[r["num_trees"], r["min_split"]] += r["auc"] or 0.0
+    return [(int(n), int(s), auc / 4) for (n, s), auc in total.items()]
 
 
 def tune_boosted_trees(table: DataFrame, depths=GBT_DEPTH_GRID, min_child_weights=GBT_MIN_CHILD_WEIGHT_GRID,

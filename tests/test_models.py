@@ -1,11 +1,12 @@
 """Models learn a planted signal; splits and scores have the promised shape."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sessionlens.operators import labels
+from sessionlens.operators import evaluation, labels
 from sessionlens.operators.features import session_features
-from sessionlens.plans import jobs, models
+from sessionlens.plans import forests, jobs, models
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +40,27 @@ def test_forest_learns(planted):
     assert report.collect()[0]["auc"] > 0.95
 
 
+def test_forest_grows_on_counts_of_alike_sessions(planted, spark, scratch):
+    """2,000 sessions of a few kinds are a few rows to the forest, which is kept as it is."""
+    weighted = evaluation.balanced_class_weights(planted)
+    model = models.fit_random_forest(weighted, models.RandomForestParams(num_trees=6, min_split=300))
+    for tree in model.trees:
+        assert 1500 < tree.rows[0] < 2500 and (tree.rows[tree.feature >= 0] >= 300).all()
+        inner = np.flatnonzero(tree.feature >= 0)
+        assert (tree.rows[tree.below[inner]] + tree.rows[tree.below[inner] + 1] == tree.rows[inner]).all()
+    model.save(spark, f"{scratch}/forest")
+    again = forests.ForestModel.load(spark, f"{scratch}/forest")
+    scores = [models.score(m, planted).orderBy("session_id").collect() for m in (model, again)]
+    assert scores[0] == scores[1]
+
+
+def test_tree_cut_back_to_more_rows():
+    """Shares where nodes of fewer than 200 rows are leaves: the right half stays whole."""
+    tree = forests.Tree(*map(np.array, ([0, -1, 0, -1, -1], [1, 0, 2, 0, 0], [1, 0, 3, 0, 0], [.5, .1, .6, .2, .9], [300, 180, 120, 60, 60])))
+    values = np.array([[1.0], [2.0], [3.0]])
+    assert tree.shares(values, np.array([2, 200, 400])).tolist() == [[.1, .2, .9], [.1, .6, .6], [.5, .5, .5]]
+
+
 def test_split_is_disjoint(planted):
     s = models.with_split(planted)
     counts = {r["split"]: r["n"] for r in s.groupBy("split").agg(F.count("*").alias("n")).collect()}
