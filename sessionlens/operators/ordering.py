@@ -33,7 +33,7 @@ from ..session import ensure_checkpoint_dir
 DEFAULT_ROWS_PER_CHUNK = 1 << 22
 
 #: Clicks that one task orders, about, once a log is large.
-ROWS_PER_TASK = 1 << 20
+ROWS_PER_TASK = 1 << 18
 
 #: Slots that sessions are counted by at first, for each chunk that the clicks would fill.
 SLOTS_PER_CHUNK = 16

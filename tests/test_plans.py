@@ -31,3 +31,8 @@ def test_large_logs_are_dealt_to_more_tasks(spark, monkeypatch):
     assert _plan(features).count("Exchange") == 1
     assert f", {clicks.count()}), REPARTITION_BY_NUM" in _plan(features)
     assert sorted(features.collect()) == expected
+
+
+def test_tasks_of_a_large_log_have_a_quarter_million_clicks(spark):
+    """Eight million clicks are dealt out to 32 tasks, as many for each task as with any larger log."""
+    assert ordering._dealt(spark.range(10), 1 << 23, "id").rdd.getNumPartitions() == 32
