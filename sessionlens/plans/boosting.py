@@ -18,9 +18,11 @@ penalty on leaf values.  Undefined feature values sort above all others.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -165,8 +167,9 @@ class _Cells:
             code[:, :len(key)] = self.bins[features].T
             _, first, kind = np.unique(code.view("<u8").ravel(), return_index=True, return_inverse=True)
             self.kinds[key] = np.ascontiguousarray(self.bins[:, first]), kind.astype("i4")
-        self.grouped, self.kind = self.kinds[key]
-        self.node = np.zeros((len(self.margin), self.grouped.shape[1]), "i8")
+        grouped, kind = self.kinds[key]
+        self.grouped, self.kind = grouped.astype("i8"), kind.astype("i8")
+        self.node = np.zeros((len(self.margin), grouped.shape[1]), "i8")
 
     def draw(self, seed: int, share: float, features: np.ndarray) -> None:
         """Draw a share of the sessions for one round, and take each model's gradients of them."""
@@ -174,37 +177,54 @@ class _Cells:
         drawn = np.zeros(self.sessions.shape)
         for slot, at, sessions in self.filled:
             drawn.reshape(-1)[at] = np.random.default_rng([seed, slot]).binomial(sessions, share)
-        p = 1 / (1 + np.exp(-self.margin))
-        learned = (self.folds != self.held_out[:, None]).astype("f8")
-        buyers, rows = learned @ drawn[:, 1], learned @ drawn.sum(axis=1)
-        rows *= p
-        self.slope, self.curve = (np.stack([np.bincount(self.kind, x, self.node.shape[1]) for x in each])
-                                  for each in (rows - buyers, rows * (1 - p)))
+        every, learned = drawn.sum(axis=0), {}
+        for fold in set(self.held_out.tolist()):
+            others, buyers = every - drawn[self.folds == fold].sum(axis=0)
+            learned[fold] = buyers, others + buyers
+        # One model at a time: its numbers stay in the processor's cache.
+        self.slope, self.curve = np.empty((2, *self.node.shape))
+        p, rest = np.empty((2, self.margin.shape[1]))
+        for m, fold in enumerate(self.held_out.tolist()):
+            buyers, rows = learned[fold]
+            np.exp(np.negative(self.margin[m], out=p), out=p)
+            np.reciprocal(np.add(p, 1, out=p), out=p)
+            np.subtract(1, p, out=rest)
+            np.multiply(p, rows, out=p)
+            np.multiply(rest, p, out=rest)
+            self.curve[m] = np.bincount(self.kind, rest, self.node.shape[1])
+            self.slope[m] = np.bincount(self.kind, np.subtract(p, buyers, out=p), self.node.shape[1])
 
     def descend(self, trees: _Trees) -> None:
         """Go one level down each model's tree; leaves are kept."""
-        tree, at = np.arange(len(self.node))[:, None], np.arange(self.node.shape[1])
-        f = trees.feature[tree, self.node]
-        below = 2 * self.node + 1 + (self.grouped[f, at] > trees.cut[tree, self.node])
-        self.node = np.where(f < 0, self.node, below)
+        at = np.arange(self.node.shape[1])
+        for node, feature, cut in zip(self.node, trees.feature, trees.cut):
+            f = feature.astype("i8")[node]
+            below = 2 * node + 1 + (self.grouped.reshape(-1)[f * len(at) + at] > cut[node])
+            np.copyto(node, below, where=f >= 0)
 
     def sums(self, level: int, features: np.ndarray, bins: int) -> np.ndarray:
         """Gradients and their derivatives, added up by feature, model, node of the level, and bin."""
-        models, width = len(self.node), 1 << level
-        size = models * width * bins
-        node = self.node - (width - 1)
-        model, cell = np.nonzero(node >= 0)
-        place = (model * width + node[model, cell]) * bins
-        slope, curve = self.slope[model, cell], self.curve[model, cell]
-        total = np.empty((2, len(features), size))
-        for i, f in enumerate(features):
-            at = place + self.grouped[f, cell]
-            total[0, i], total[1, i] = np.bincount(at, slope, size), np.bincount(at, curve, size)
-        return total.reshape(2, len(features), models, width, bins)
+        first, size = (1 << level) - 1, bins << level
+        total = np.empty((2, len(features), len(self.node), size))
+        for m, (node, slope, curve) in enumerate(zip(self.node, self.slope, self.curve)):
+            grouped, here = self.grouped[features], node >= first
+            if not here.all():
+                node, slope, curve, grouped = node[here], slope[here], curve[here], grouped[:, here]
+            for i, at in enumerate((node - first) * bins + grouped):
+                total[0, i, m], total[1, i, m] = np.bincount(at, slope, size), np.bincount(at, curve, size)
+        return total.reshape(2, len(features), len(self.node), 1 << level, bins)
+
+    def held_out_scores(self, m: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Labels, model ``m``'s probabilities, and numbers of the alike sessions that it didn't learn from."""
+        sessions = self.sessions[self.folds == self.held_out[m]].sum(axis=0)
+        label, at = np.nonzero(sessions)
+        return label, 1 / (1 + np.exp(-self.margin[m, at])), sessions[label, at]
 
     def rescore(self, trees: _Trees) -> None:
         """Add the values of the leaves that were reached to the scores."""
-        self.margin = self.margin + trees.value[np.arange(len(self.node))[:, None], self.node][:, self.kind]
+        self.margin = self.margin.copy()
+        for margin, node, value in zip(self.margin, self.node, trees.value):
+            margin += value[node][self.kind]
 
 
 def _sums(parts, level: int, trees: _Trees, features: np.ndarray, bins: int, seed: int, share: float):
@@ -319,7 +339,7 @@ class _Plan:
 
     def grow(self, add_up, rescore) -> list[_Trees]:
         """``add_up(round, level, trees, features)`` gives the sums that a level's splits are picked
-        by; by; ``rescore(round, trees, features)`` takes the finished trees of a round."""
+        by; ``rescore(round, trees, features)`` takes the finished trees of a round."""
         depth, grown = self.candidates[0].max_depth, []
         weight, rng = np.array([float(c.min_child_weight) for c in self.candidates]), np.random.default_rng(self.seed)
         for r in range(self.rounds):
@@ -332,8 +352,8 @@ class _Plan:
             grown.append(trees)
         return grown
 
-    def by_one_task(self, counts: np.ndarray) -> list[_Trees]:
-        """Grow the trees here, from all counts."""
+    def by_one_task(self, counts: np.ndarray) -> tuple[list[_Trees], _Cells]:
+        """Grow the trees here, from all counts, and return the scored cells with them."""
         cells = _Cells(counts, self.held_out())
 
         def add_up(r: int, level: int, trees: _Trees, features: np.ndarray) -> np.ndarray:
@@ -347,7 +367,7 @@ class _Plan:
             cells.descend(trees)
             cells.rescore(trees)
 
-        return self.grow(add_up, rescore)
+        return self.grow(add_up, rescore), cells
 
     def by_many_tasks(self, counts: RDD) -> list[_Trees]:
         """Grow the trees by one job for each level, from counts whose slots are kept together."""
@@ -380,10 +400,47 @@ def _columns(rows) -> np.ndarray:
     return np.array([tuple(r) for r in rows], "i8").reshape(-1, 5).T
 
 
-def grow(table: DataFrame | AlikeSessions, candidates: list[Candidate], rounds: int = 500, subsample: float = 0.8, feature_fraction: float = 0.5,
-         step: float = 0.1, bins: int = 32, seed: int = 7, fold: str | None = None) -> list[BoostedTreesModel]:
+GROWN = "candidate int, label int, score double, sessions long, trees binary"
+
+
+def _by_single_tasks(alike: AlikeSessions, plans: list[_Plan], groups: list[list[int]]) -> tuple[list[list[_Trees]], DataFrame]:
+    """Grow each plan's trees by one task; also return what ``grow_and_score`` tells of the rows held out."""
+    spark = alike.counts.sparkSession
+    shared = spark.sparkContext.broadcast(alike.gathered())
+
+    def rows(candidate: int, label, score, sessions, trees) -> pa.RecordBatch:
+        columns = np.full(len(label), candidate), label, score, sessions, trees
+        types = pa.int32(), pa.int32(), pa.float64(), pa.int64(), pa.binary()
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["candidate", "label", "score", "sessions", "trees"])
+
+    def grown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (n for b in batches for n in b.column(0).to_pylist()):
+            trees, cells = plans[number].by_one_task(shared.value)
+            yield rows(number, [None], [None], [None], [pickle.dumps(trees)])
+            for m, candidate in enumerate(groups[number]):
+                if plans[number].candidates[m].held_out is not None:
+                    found = cells.held_out_scores(m)
+                    yield rows(candidate, *found, [None] * len(found[0]))
+
+    found = spark.range(0, len(plans), 1, len(plans)).mapInArrow(grown, GROWN).checkpoint()
+    trees = {r["candidate"]: pickle.loads(r["trees"]) for r in found.where("trees is not null").select("candidate", "trees").collect()}
+    shared.unpersist()
+    return [trees[n] for n in range(len(plans))], found.where("trees is null").drop("trees")
+
+
+def grow(table: DataFrame | AlikeSessions, candidates: list[Candidate], *args, **kw) -> list[BoostedTreesModel]:
+    """The models of :func:`grow_and_score`."""
+    return grow_and_score(table, candidates, *args, **kw)[0]
+
+
+def grow_and_score(table: DataFrame | AlikeSessions, candidates: list[Candidate], rounds: int = 500, subsample: float = 0.8,
+                   feature_fraction: float = 0.5, step: float = 0.1, bins: int = 32, seed: int = 7,
+                   fold: str | None = None) -> tuple[list[BoostedTreesModel], DataFrame]:
     """Grow one model per candidate over ``table`` (session features and a 0/1 ``label``, or their counts).
 
+    Also returns how each model scores the rows that it held out: (candidate, label, score, sessions),
+    with the candidate's place in the list, and one row for alike sessions.
+
     All models draw the same rows and features in each round.  ``fold`` names the column that
     candidates hold rows out by.  Where many tasks share the counts, candidates of different
     depth grow side by side, and scores are cached, and checkpointed every so often, so a lost
@@ -397,16 +454,13 @@ def grow(table: DataFrame | AlikeSessions, candidates: list[Candidate], rounds:
     by_depth: dict[int, list[int]] = {}
     for i, c in enumerate(candidates):
         by_depth.setdefault(c.max_depth, []).append(i)
-    groups, cores = list(by_depth.values()), spark.sparkContext.defaultParallelism
+    groups, cores, scored = list(by_depth.values()), spark.sparkContext.defaultParallelism, None
     if size <= TASK_SCORES:
         # Models that share a task share its draws; all tasks run at once if the models' size allows.
         most = next(n for n in range(1, len(candidates) + 1) if n == len(candidates) or sum(-(-len(g) // n) for g in groups) <= cores)
         most = min(most, TASK_SCORES // max(size, 1))
         groups = [g[i:i + most] for g in reversed(groups) for i in range(0, len(g), most)]
-        shared = spark.sparkContext.broadcast(alike.gathered())
-        plans = [plan([candidates[i] for i in g]) for g in groups]
-        grown = spark.sparkContext.parallelize(plans, len(plans)).map(lambda p: p.by_one_task(shared.value)).collect()
-        shared.unpersist()
+        grown, scored = _by_single_tasks(alike, [plan([candidates[i] for i in g]) for g in groups], groups)
     else:
         parts = min(SLOTS, max(cores, size * len(candidates) // TASK_SCORES))
         dealt = counts.repartition(parts, "slot").rdd.mapPartitions(lambda rows: [_columns(rows)]).persist(StorageLevel.MEMORY_AND_DISK)
@@ -419,4 +473,15 @@ def grow(table: DataFrame | AlikeSessions, candidates: list[Candidate], rounds:
         for m, i in enumerate(group):
             feature, cut, value = (np.stack([getattr(t, part)[m] for t in trees]) for part in ("feature", "cut", "value"))
             models[i] = BoostedTreesModel(feature, cuts[feature, cut], value)
-    return models
+    return models, _held_out(alike, candidates, models) if scored is None else scored
+
+
+def _held_out(alike: AlikeSessions, candidates: list[Candidate], models: list[BoostedTreesModel]) -> DataFrame:
+    """What ``grow_and_score`` tells of the rows held out, by scoring them again."""
+    parts = [alike.counts.sparkSession.createDataFrame([], GROWN).drop("trees")]
+    for f in sorted({c.held_out for c in candidates} - {None}):
+        own = [i for i, c in enumerate(candidates) if c.held_out == f]
+        parts.append(alike.features().where(F.col("fold") == f).repartition(SLOTS).select(
+            "label", "sessions", F.posexplode(probabilities([models[i] for i in own])).alias("_at", "score")).select(
+            F.get(F.lit(own), F.col("_at")).alias("candidate"), "label", "score", "sessions"))
+    return reduce(DataFrame.union, parts)

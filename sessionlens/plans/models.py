@@ -13,7 +13,6 @@ grown by ``plans.forests``.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from ..operators import evaluation
 from ..operators.sampling import kfold_assignment, train_validation_split
 from ..schemas import SESSION, SESSION_FEATURES
 from ..session import ensure_checkpoint_dir
-from .boosting import AlikeSessions, BoostedTreesModel, Candidate, grow, probabilities
+from .boosting import AlikeSessions, BoostedTreesModel, Candidate, grow_and_score
 from .forests import ForestModel, Growth, grow_forest, held_out_scores
 
 RF_NUM_TREES_GRID = tuple(range(5, 56, 5))
@@ -42,10 +41,11 @@ class BoostedTreesParams:
     max_bins: int = 32
     seed: int = 7
 
-    def grow(self, table: DataFrame | AlikeSessions, candidates: list[Candidate], fold: str | None = None) -> list[BoostedTreesModel]:
-        """Grow models that differ in nothing but what the candidates set."""
-        return grow(table, candidates, self.rounds, self.subsample, self.feature_fraction, self.step_size,
-                    self.max_bins, self.seed, fold)
+    def grow(self, table: DataFrame | AlikeSessions, candidates: list[Candidate],
+             fold: str | None = None) -> tuple[list[BoostedTreesModel], DataFrame]:
+        """Grow models that differ in nothing but what the candidates set, and score the rows that they hold out."""
+        return grow_and_score(table, candidates, self.rounds, self.subsample, self.feature_fraction, self.step_size,
+                              self.max_bins, self.seed, fold)
 
 
 @dataclass
@@ -71,7 +71,7 @@ def with_split(table: DataFrame) -> DataFrame:
 
 def fit_boosted_trees(train: DataFrame, params: BoostedTreesParams | None = None) -> BoostedTreesModel:
     params = params or BoostedTreesParams()
-    return params.grow(train, [Candidate(params.max_depth, params.min_child_weight)])[0]
+    return params.grow(train, [Candidate(params.max_depth, params.min_child_weight)])[0][0]
 
 
 def fit_random_forest(train: DataFrame, params: RandomForestParams | None = None) -> ForestModel:
@@ -140,22 +140,17 @@ def tune_boosted_trees(table: DataFrame, depths=GBT_DEPTH_GRID, min_child_weight
     each candidate's model of the whole table.
 
     All models of all folds grow together, those of the whole table among them, so the best
-    candidate needs no further fit.  Sessions that no tree can tell apart are scored once.
+    candidate needs no further fit.  Growing a model also scores the sessions that it holds out.
     """
     ensure_checkpoint_dir(table.sparkSession)
     grid = [(d, w) for d in depths for w in min_child_weights]
     params = base or BoostedTreesParams()
     alike = AlikeSessions.of(table.join(kfold_assignment(table), SESSION).checkpoint(), params.max_bins, "fold")
-    fitted = params.grow(alike, [Candidate(d, w, f) for f in (None, 0, 1, 2, 3) for d, w in grid])
-    whole, *by_fold = [fitted[i:i + len(grid)] for i in range(0, len(fitted), len(grid))]
-    scored = reduce(DataFrame.union, [
-        alike.features().where(F.col("fold") == f).select(
-            "label", "fold", "sessions", F.posexplode(probabilities(group)).alias("candidate", "score"))
-        for f, group in enumerate(by_fold)])
+    fitted, scored = params.grow(alike, [Candidate(d, w, f) for f in (None, 0, 1, 2, 3) for d, w in grid])
     total = [0.0] * len(grid)
-    for r in evaluation.roc_auc(scored, ["fold", "candidate"], rows="sessions").collect():
-        total[r["candidate"]] += r["auc"] or 0.0
-    return [(int(d), int(w), auc / 4) for (d, w), auc in zip(grid, total)], whole
+    for r in evaluation.roc_auc(scored, ["candidate"], rows="sessions").collect():
+        total[r["candidate"] % len(grid)] += r["auc"] or 0.0
+    return [(int(d), int(w), auc / 4) for (d, w), auc in zip(grid, total)], fitted[:len(grid)]
 
 
 def best_candidate(rows: list[tuple], names: tuple[str, str]) -> tuple[str, float]:

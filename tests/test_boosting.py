@@ -63,6 +63,23 @@ def test_trees_grow_on_counts_of_alike_sessions(spark, monkeypatch):
         assert (a.feature == b.feature).all() and a.value == pytest.approx(b.value)
 
 
+def test_growing_scores_the_sessions_held_out(spark, monkeypatch):
+    """Each model's scores of its own fold come with it, as if the sessions were scored by it again."""
+    table = table_of(spark, [(i, int(i % 7 > 4), float(i % 7), None) for i in range(400)]).withColumn("fold", F.col("session_id") % 2)
+    candidates = [boosting.Candidate(2, 1), boosting.Candidate(3, 1, held_out=0), boosting.Candidate(3, 2, held_out=1)]
+
+    def scored():
+        models, scores = boosting.grow_and_score(table, candidates, rounds=3, fold="fold")
+        return models, sorted((r["candidate"], r["label"], round(r["score"], 9), r["sessions"]) for r in scores.collect())
+
+    models, alone = scored()
+    again = [(i, r["label"], round(r["p"], 9), r["n"]) for i in (1, 2) for r in table.where(F.col("fold") == i - 1).groupBy(
+        "label", "p1", models[i].probability().alias("p")).agg(F.count("*").alias("n")).collect()]
+    assert alone == sorted(again) and sum(r[3] for r in alone) == 400
+    monkeypatch.setattr(boosting, "TASK_SCORES", 5)
+    assert scored()[1] == alone
+
+
 def test_levels_pass_over_rows_that_the_drawn_features_tell_apart():
     """6 x 5 cells are 6 rows to a tree that only sees the first feature, with the same sums."""
     cell = np.array([a + (b << 8) for a in range(6) for b in range(5)])
