@@ -96,7 +96,7 @@ class FeatureStore:
             return
         version, path = store.new_version_path(self.root)
         self._write_clicks(clicks, path)
-        (features.repartition(SESSION).sortWithinPartitions(SESSION)
+        (features.hint("rebalance", SESSION).sortWithinPartitions(SESSION)
          .write.mode("errorifexists").parquet(f"{path}/features"))
         store.commit(self.spark, self.root, version, tag=BASE_TAG)
 
@@ -119,6 +119,6 @@ class FeatureStore:
         touched_clicks = new if stored is None else \
             stored.join(touched, SESSION, "left_semi").select(*batch.columns).unionByName(new)
         refreshed = session_features(touched_clicks)
-        (refreshed.repartition(SESSION).sortWithinPartitions(SESSION)
+        (refreshed.hint("rebalance", SESSION).sortWithinPartitions(SESSION)
          .write.mode("errorifexists").parquet(f"{path}/features"))
         store.commit(self.spark, self.root, version, batch_id, MERGE_TAG, stream)

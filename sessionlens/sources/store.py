@@ -57,7 +57,8 @@ def write_version(df: DataFrame, root: str, key: str | None = SESSION,
     version = uuid.uuid4().hex
     out = df
     if key:
-        out = df.repartition(key).sortWithinPartitions(key)
+        # Rebalancing splits large partitions, so a task's share doesn't grow with the table.
+        out = df.hint("rebalance", key).sortWithinPartitions(key)
     out.write.mode("errorifexists").parquet(f"{root}/versions/{version}")
     commit(df.sparkSession, root, version, batch, tag, stream)
     return f"{root}/versions/{version}"

@@ -241,3 +241,19 @@ def test_each_stream_counts_its_own_batches(spark, scratch):
     second(clicks.where("line_no > 7"), 0)
     assert fs.parts() == 1 and store.last_batch(spark, fs.root, "two") == 0
     assert sorted(fs.features().collect()) == sorted(session_features(clicks).collect())
+
+
+def test_large_versions_are_written_by_more_tasks(spark, scratch):
+    """A version's parts have a bounded size, whatever the number of shuffle partitions."""
+    names = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    before = {n: spark.conf.get(n) for n in names}
+    try:
+        for n, v in names.items():
+            spark.conf.set(n, v)
+        path = store.write_version(spark.range(200_000).select(F.col("id").alias("session_id"), F.rand(1).alias("x")), scratch)
+    finally:
+        for n, v in before.items():
+            spark.conf.set(n, v)
+    written = spark.read.parquet(path)
+    assert written.count() == 200_000
+    assert written.select(F.input_file_name()).distinct().count() > 4
