@@ -35,6 +35,12 @@ DEFAULT_ROWS_PER_CHUNK = 1 << 22
 #: Clicks that one task orders, about, once a log is large.
 ROWS_PER_TASK = 1 << 18
 
+#: Parts that a task deals its rows out to without sorting them in memory first; more take memory for every row.
+UNSORTED_PARTS = 200
+
+#: Clicks that one task orders at most before there are more than ``UNSORTED_PARTS`` parts, about.
+MOST_ROWS_PER_TASK = 1 << 21
+
 #: Slots that sessions are counted by at first, for each chunk that the clicks would fill.
 SLOTS_PER_CHUNK = 16
 
@@ -65,13 +71,13 @@ def sessions_to_split(clicks: DataFrame, rows: int, rows_per_chunk: int, session
             .groupBy(session).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_chunk))
 
 
-def _dealt(clicks: DataFrame, rows: int, session: str) -> DataFrame:
-    """Deal the ``rows`` clicks out by session, so that a task's share doesn't grow with the log.
+def dealt(clicks: DataFrame, rows: int, key: str) -> DataFrame:
+    """Deal the ``rows`` clicks out by ``key``, so that a task's share is bounded however large the log.
 
-    Small logs are left to the window's own shuffle.
+    Small logs are left to the shuffle of the step that follows.
     """
-    tasks = -(-rows // ROWS_PER_TASK)
-    return clicks.repartition(tasks, session) if tasks > clicks.sparkSession.sparkContext.defaultParallelism else clicks
+    tasks = max(min(-(-rows // ROWS_PER_TASK), UNSORTED_PARTS), -(-rows // MOST_ROWS_PER_TASK))
+    return clicks.repartition(tasks, key) if tasks > clicks.sparkSession.sparkContext.defaultParallelism else clicks
 
 
 def with_neighbours(clicks: DataFrame, *, session: str = SESSION, item: str = ITEM,
@@ -94,10 +100,10 @@ def with_neighbours(clicks: DataFrame, *, session: str = SESSION, item: str = IT
             chunks = -(-rows // rows_per_chunk) + 1
             hot = _maybe_broadcast(hot.select(session), sessions)
             names = {"session": session, "item": item, "ts": ts, "seq": seq}
-            rest = _neighbours(_dealt(clicks.join(hot, session, "left_anti"), total - rows, session), **names)
+            rest = _neighbours(dealt(clicks.join(hot, session, "left_anti"), total - rows, session), **names)
             return rest.unionByName(_chunked_neighbours(
                 clicks.join(hot, session, "left_semi"), chunks, sessions + chunks, **names))
-    return _neighbours(_dealt(clicks, total, session), session=session, item=item, ts=ts, seq=seq)
+    return _neighbours(dealt(clicks, total, session), session=session, item=item, ts=ts, seq=seq)
 
 
 def _neighbours(clicks: DataFrame, *, session: str, item: str, ts: str, seq: str) -> DataFrame:

@@ -35,4 +35,10 @@ def test_large_logs_are_dealt_to_more_tasks(spark, monkeypatch):
 
 def test_tasks_of_a_large_log_have_a_quarter_million_clicks(spark):
     """Eight million clicks are dealt out to 32 tasks, as many for each task as with any larger log."""
-    assert ordering._dealt(spark.range(10), 1 << 23, "id").rdd.getNumPartitions() == 32
+    assert ordering.dealt(spark.range(10), 1 << 23, "id").rdd.getNumPartitions() == 32
+
+
+def test_few_parts_while_their_share_is_small(spark):
+    """A hundred million clicks make 200 parts, which need no sort to be written; a billion make more."""
+    assert ordering.dealt(spark.range(10), 100_000_000, "id").rdd.getNumPartitions() == 200
+    assert ordering.dealt(spark.range(10), 1 << 30, "id").rdd.getNumPartitions() == 512
