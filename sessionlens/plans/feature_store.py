@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.features import session_features
+from ..operators.ordering import dealt
 from ..schemas import SEQ, SESSION, SESSION_FEATURE_SCHEMA
 from ..sources import store
 
@@ -86,7 +87,7 @@ class FeatureStore:
             parts = part if parts is None else parts.unionByName(part)
         names = [c for c in SESSION_FEATURE_SCHEMA.fieldNames() if c != SESSION]
         newest = F.max_by(F.struct(*names), F.col("_part")).alias("_f")
-        return parts.groupBy(SESSION).agg(newest).select(SESSION, *[F.col(f"_f.{c}").alias(c) for c in names])
+        return dealt(parts, parts.count(), SESSION).groupBy(SESSION).agg(newest).select(SESSION, *[F.col(f"_f.{c}").alias(c) for c in names])
 
     def compact(self) -> None:
         """Fold every part into one base version (all clicks, newest features);
@@ -108,14 +109,17 @@ class FeatureStore:
         """Merge a batch of clicks: touched sessions are recomputed from all
         their clicks, untouched ones kept, new ones inserted."""
         stored = self.clicks([r[0] for r in batch.select(self._slice()).distinct().collect()])
-        new = batch if stored is None else batch.join(stored.select(SEQ), SEQ, "left_anti").select(*batch.columns)
+        # Both joins are dealt out by the rows that they read, however many a batch has.
+        rows = 0 if stored is None else stored.count() + batch.count()
+        new = batch if stored is None else \
+            batch.join(dealt(stored.select(SEQ), rows, SEQ), SEQ, "left_anti").select(*batch.columns)
         version, path = store.new_version_path(self.root)
         self._write_clicks(new, path)
         new = self.spark.read.schema(new.schema).parquet(f"{path}/clicks").select(*batch.columns)
         if new.isEmpty():
             store.commit(self.spark, self.root, version, batch_id, EMPTY_TAG, stream)
             return
-        touched = new.select(SESSION).distinct()
+        touched = dealt(new.select(SESSION), rows, SESSION).distinct()
         touched_clicks = new if stored is None else \
             stored.join(touched, SESSION, "left_semi").select(*batch.columns).unionByName(new)
         refreshed = session_features(touched_clicks)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionlens.functions.timefmt import elapsed_ms, format_log_ts, parse_log_ts
+from sessionlens.operators import ordering
 from sessionlens.operators.features import item_features, session_features
 from sessionlens.plans.feature_store import FeatureStore, load_or_compute_features
 from sessionlens.sources import csv_logs, exports, ingest, store
@@ -257,3 +258,15 @@ def test_large_versions_are_written_by_more_tasks(spark, scratch):
     written = spark.read.parquet(path)
     assert written.count() == 200_000
     assert written.select(F.input_file_name()).distinct().count() > 4
+
+
+def test_merges_are_dealt_out_by_their_rows(spark, scratch, monkeypatch):
+    """However few shuffle partitions the session has, a large store is read and merged by many tasks."""
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 1)
+    clicks = golden_clicks(spark)
+    fs = FeatureStore(spark, os.path.join(scratch, "dealt"))
+    fs.merge(clicks.where("line_no % 2 = 0"))
+    fs.merge(clicks)
+    features = fs.features()
+    assert "REPARTITION_BY_NUM" in features._jdf.queryExecution().executedPlan().toString()
+    assert sorted(features.collect()) == sorted(session_features(clicks).collect())
