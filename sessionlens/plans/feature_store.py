Join merged clicks only where their lines may be stored (streaming_session_features)

Symptom: Each merge into the feature store read the batch three times and joined it to the line numbers of all stored clicks.
Evidence: On 0.08 GB streaming_session_features read 99.2 million rows and wrote 923 MB of shuffle.
Fix: One pass over a batch gives its size, slices and range of line numbers; the join only reads stored clicks in that range and is left out if there are none.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1424 -> 1097 s, shuffle 10.00 -> 8.51 GB, spill 0.00 -> 0.00 GB, read 9.26 -> 7.41 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 199 -> 420 MB; at 6 GB of input CPU 5521 -> 3983 s, shuffle 61.94 -> 46.80 GB, spill 0.00 -> 0.00 GB, read 58.18 -> 42.59 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 436 -> 528 MB; with hot keys, at 1 GB of input CPU 2526 -> 1540 s, shuffle 14.78 -> 9.84 GB, spill 0.00 -> 0.00 GB, read 14.24 -> 15.60 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 418 -> 1112 MB.

@@ -60,12 +60,15 @@ class FeatureStore:
         start = max((i for i, r in enumerate(records) if r["tag"] == BASE_TAG), default=0)
         return [f"{self.root}/versions/{r['version']}" for r in records[start:]]
 
+    def _sliced_clicks(self) -> DataFrame | None:
+        parts = [self.spark.read.parquet(f"{v}/clicks") for v in self._versions()]
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
     def clicks(self, slices: list[int] | None = None) -> DataFrame | None:
         """All stored clicks, or those of some slices."""
-        parts = [self.spark.read.parquet(f"{v}/clicks") for v in self._versions()]
-        if not parts:
+        stored = self._sliced_clicks()
+        if stored is None:
             return None
-        stored = reduce(DataFrame.unionByName, parts)
         return (stored if slices is None else stored.where(F.col("slice").isin(slices))).drop("slice")
 
     def _write_clicks(self, clicks: DataFrame, path: str) -> None:
@@ -108,11 +111,20 @@ class FeatureStore:
     def merge(self, batch: DataFrame, batch_id: int | None = None, stream: str | None = None) -> None:
         """Merge a batch of clicks: touched sessions are recomputed from all
         their clicks, untouched ones kept, new ones inserted."""
-        stored = self.clicks([r[0] for r in batch.select(self._slice()).distinct().collect()])
-        # Both joins are dealt out by the rows that they read, however many a batch has.
-        rows = 0 if stored is None else stored.count() + batch.count()
-        new = batch if stored is None else \
-            batch.join(dealt(stored.select(SEQ), rows, SEQ), SEQ, "left_anti").select(*batch.columns)
+        new, rows, stored = batch, 0, self._sliced_clicks()
+        if stored is not None:
+            # One pass over the batch tells its size, its slices and the line numbers that they span.
+            spans = batch.groupBy(self._slice().alias("slice")).agg(
+                F.count(F.lit(1)).alias("rows"), F.min(SEQ).alias("first"), F.max(SEQ).alias("last")).collect()
+            stored = stored.where(F.col("slice").isin([r["slice"] for r in spans])).drop("slice")
+            # Both joins are dealt out by the rows that they read, however many a batch has.
+            rows = stored.count() + sum(r["rows"] for r in spans)
+            # Logs arrive in file order, so mostly no stored click is among the batch's line numbers:
+            # then the scan skips the stored files by their statistics, and the batch needs no join.
+            lines = [n for r in spans for n in (r["first"], r["last"]) if n is not None]
+            near = stored.where(F.col(SEQ).between(min(lines, default=None), max(lines, default=None))).select(SEQ)
+            if not near.isEmpty():
+                new = batch.join(dealt(near, rows, SEQ), SEQ, "left_anti").select(*batch.columns)
         version, path = store.new_version_path(self.root)
         self._write_clicks(new, path)
         new = self.spark.read.schema(new.schema).parquet(f"{path}/clicks").select(*batch.columns)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from sessionlens.functions.timefmt import elapsed_ms, format_log_ts, parse_log_ts
 from sessionlens.operators import ordering
 from sessionlens.operators.features import item_features, session_features
+from sessionlens.plans import feature_store
 from sessionlens.plans.feature_store import FeatureStore, load_or_compute_features
 from sessionlens.sources import csv_logs, exports, ingest, store
 
@@ -270,3 +271,23 @@ def test_merges_are_dealt_out_by_their_rows(spark, scratch, monkeypatch):
     features = fs.features()
     assert "REPARTITION_BY_NUM" in features._jdf.queryExecution().executedPlan().toString()
     assert sorted(features.collect()) == sorted(session_features(clicks).collect())
+
+
+def test_merges_join_only_line_numbers_that_may_be_stored(spark, scratch, monkeypatch):
+    joined = []
+    monkeypatch.setattr(feature_store, "dealt", lambda df, rows, key: joined.append(key) or ordering.dealt(df, rows, key))
+    clicks = golden_clicks(spark)
+    unnumbered = clicks.where("session_id = 5").withColumn("line_no", F.lit(None).cast("long"))
+    nobody = clicks.where("line_no > 12").withColumns({"session_id": F.lit(None).cast("long"), "line_no": F.col("line_no") + 100})
+    fs = FeatureStore(spark, os.path.join(scratch, "lines"))
+    fs.merge(clicks.where("line_no <= 7"))
+    later = clicks.where("line_no > 7 and line_no <= 12")
+    fs.merge(later.unionByName(later))  # repeated rows of one batch are separate clicks
+    fs.merge(unnumbered)  # clicks without a line number are always new
+    fs.merge(nobody)
+    assert "line_no" not in joined
+    fs.merge(clicks.where("line_no > 3 and line_no <= 12"))  # stored already
+    assert joined.count("line_no") == 1
+    want = clicks.where("line_no <= 7").unionByName(later).unionByName(later).unionByName(unnumbered).unionByName(nobody)
+    assert sorted(map(str, fs.clicks().select(want.columns).collect())) == sorted(map(str, want.collect()))
+    assert sorted(map(str, fs.features().collect())) == sorted(map(str, session_features(want).collect()))
