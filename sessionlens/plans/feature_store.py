Find the stored clicks of touched sessions once in a merge (session_feature_upsert)

Symptom: A merge joined all stored clicks to the touched sessions once to count the result and again to compute the features.
Evidence: On 0.01 GB session_feature_upsert read 5.82 million rows at 2934 task seconds a GB.
Fix: The joined clicks, without columns that features don't need, are kept on disk until the features are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 926 -> 715 s, shuffle 5.86 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 3.32 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3532 -> 2775 s, shuffle 36.12 -> 23.48 GB, spill 0.00 -> 0.00 GB, read 23.78 -> 18.53 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1422 -> 1123 s, shuffle 8.91 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 8.36 -> 8.21 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 707 -> 640 MB.

@@ -18,12 +18,13 @@ from __future__ import annotations
 import hashlib
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.features import session_features
 from ..operators.ordering import dealt
-from ..schemas import SEQ, SESSION, SESSION_FEATURE_SCHEMA
+from ..schemas import ITEM, SEQ, SESSION, SESSION_FEATURE_SCHEMA, TS
 from ..sources import store
 
 FEATURES_TAG = "session_features"
@@ -131,10 +132,17 @@ class FeatureStore:
         if new.isEmpty():
             store.commit(self.spark, self.root, version, batch_id, EMPTY_TAG, stream)
             return
-        touched = dealt(new.select(SESSION), rows, SESSION).distinct()
-        touched_clicks = new if stored is None else \
-            stored.join(touched, SESSION, "left_semi").select(*batch.columns).unionByName(new)
-        refreshed = session_features(touched_clicks)
-        (refreshed.hint("rebalance", SESSION).sortWithinPartitions(SESSION)
-         .write.mode("errorifexists").parquet(f"{path}/features"))
+        names = [SESSION, ITEM, TS, SEQ]
+        clicks, earlier = new.select(names), None
+        if stored is not None:
+            # Features take several passes over their clicks; the join for the stored ones runs once.
+            touched = dealt(new.select(SESSION), rows, SESSION).distinct()
+            earlier = stored.select(names).join(touched, SESSION, "left_semi").persist(StorageLevel.DISK_ONLY)
+            clicks = earlier.unionByName(clicks)
+        try:
+            (session_features(clicks).hint("rebalance", SESSION).sortWithinPartitions(SESSION)
+             .write.mode("errorifexists").parquet(f"{path}/features"))
+        finally:
+            if earlier is not None:
+                earlier.unpersist()
         store.commit(self.spark, self.root, version, batch_id, MERGE_TAG, stream)

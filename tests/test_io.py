@@ -291,3 +291,23 @@ def test_merges_join_only_line_numbers_that_may_be_stored(spark, scratch, monkey
     want = clicks.where("line_no <= 7").unionByName(later).unionByName(later).unionByName(unnumbered).unionByName(nobody)
     assert sorted(map(str, fs.clicks().select(want.columns).collect())) == sorted(map(str, want.collect()))
     assert sorted(map(str, fs.features().collect())) == sorted(map(str, session_features(want).collect()))
+
+
+def test_merges_find_the_stored_clicks_of_touched_sessions_once(spark, scratch, monkeypatch):
+    plans = []
+
+    def planned(clicks):
+        plans.append(clicks._jdf.queryExecution().executedPlan().toString())
+        return session_features(clicks)
+
+    monkeypatch.setattr(feature_store, "session_features", planned)
+    clicks = golden_clicks(spark)
+    nobody = clicks.where("line_no > 12").withColumns({"session_id": F.lit(None).cast("long"), "line_no": F.col("line_no") + 100})
+    fs = FeatureStore(spark, os.path.join(scratch, "once"))
+    fs.merge(clicks.where("line_no <= 10").unionByName(nobody.where("line_no <= 115")))
+    fs.merge(clicks.where("line_no > 10").unionByName(nobody.where("line_no > 115")))
+    assert ["InMemoryTableScan" in p for p in plans] == [False, True]
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    # Clicks without a session aren't matched with stored ones.
+    want = clicks.unionByName(nobody.where("line_no > 115"))
+    assert sorted(map(str, fs.features().collect())) == sorted(map(str, session_features(want).collect()))
